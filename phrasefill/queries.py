@@ -23,7 +23,7 @@ from phrasefill.plans.sentences import run_sentence_table_build
 from phrasefill.plans.upsert import newest_view, upsert_cells
 from phrasefill.session import new_run_dir
 from phrasefill.sources.kv import FileKeyValueStore, export_key_values
-from phrasefill.sources.sentence_text import malformed_sentence_lines, read_sentence_text
+from phrasefill.sources import sentence_text as sentence_export
 from phrasefill.sources.store import write_keyed_store
 from phrasefill.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def _records(spark, d):
 
 def _sentences(spark, d) -> DataFrame:
     """Well-formed sentences of the text export: ``sentence_id, salt, sentence``."""
-    return read_sentence_text(read_table(spark, d, "sentence_lines"))
+    return sentence_export.read_sentence_text(read_table(spark, d, "sentence_lines"))
 
 
 def _totals(spark, d) -> DataFrame:
@@ -131,10 +131,10 @@ def duplicate_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentences.duplicate_sentences(_paragraph_sentences(spark, data_dir))
 
 
-def read_sentence_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sentence_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed sentence export; malformed lines go to a quarantine table."""
     out = new_run_dir(spark, "sentence_text_quarantine")
-    malformed_sentence_lines(read_table(spark, data_dir, "sentence_lines")).write.parquet(out)
+    sentence_export.malformed_sentence_lines(read_table(spark, data_dir, "sentence_lines")).write.parquet(out)
     return _sentences(spark, data_dir).select("sentence_id", "salt", "sentence")
 
 
@@ -207,8 +207,8 @@ def weight_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build_store(spark, data_dir, out) -> DataFrame:
     lines = read_table(spark, data_dir, "sentence_lines")
-    malformed_sentence_lines(lines).write.parquet(f"{out}/quarantine")
-    return build_candidates(spark, read_sentence_text(lines), _totals(spark, data_dir),
+    sentence_export.malformed_sentence_lines(lines).write.parquet(f"{out}/quarantine")
+    return build_candidates(spark, sentence_export.read_sentence_text(lines), _totals(spark, data_dir),
                             f"{out}/work", f"{out}/store", f"{out}/scores")
 
 
