@@ -418,3 +418,17 @@ def approx_popular_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_query_keys(_valid(spark, data_dir))
+
+
+# Inputs of the serving jobs ----------------------------------------------------
+
+def serving_tables(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Save the parsed newest store view, the sentence ids and the sentence
+    scores once, for jobs (such as streaming lookups) that read them for every
+    batch. Returns the three tables read back."""
+    root = out.rstrip("/")
+    _parsed_cells(spark, data_dir).write.parquet(f"{root}/cells")
+    _sentences(spark, data_dir).select("sentence_id").write.parquet(f"{root}/sentence_ids")
+    _scores(spark, data_dir).write.parquet(f"{root}/scores")
+    return (spark.read.parquet(f"{root}/cells"), spark.read.parquet(f"{root}/sentence_ids"),
+            spark.read.parquet(f"{root}/scores"))
