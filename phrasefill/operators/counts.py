@@ -21,10 +21,13 @@ def _fields():
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record identity ``(shard, rec_key)``.
 
-    The shuffle is on the record identity, which is spread evenly even when a
-    single n-gram holds a large share of the records.
+    Rows are first hash-partitioned on the record identity, which spreads
+    evenly even when one n-gram holds a large share of the records, and the
+    de-duplication then runs after that shuffle. Copies of a record are rarely
+    in the same input split, so de-duplicating before the shuffle would only
+    add a sort of the raw input.
     """
-    return records.dropDuplicates(["shard", "rec_key"])
+    return records.repartition("shard", "rec_key").dropDuplicates(["shard", "rec_key"])
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def parse_ngram_records(records: DataFrame, on_error: str = "fail") -> DataFrame
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
     kept = classify_records(records).where(F.col("reason").isNull())
-    text = F.col("fields")[2]
+    text = F.get(F.col("fields"), 2)
     parsed = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
     if on_error == "fail":
         count = F.when(parsed.isNull(), F.raise_error(F.concat(
@@ -57,16 +60,21 @@ def parse_ngram_records(records: DataFrame, on_error: str = "fail") -> DataFrame
         count = parsed
     out = kept.select(
         "shard", "rec_key", "n",
-        F.col("fields")[0].alias("ngram"),
-        F.col("fields")[1].try_cast("int").alias("year"),
+        F.get(F.col("fields"), 0).alias("ngram"),
+        F.get(F.col("fields"), 1).try_cast("int").alias("year"),
         count.alias("count"))
     return out.where(F.col("count").isNotNull()) if on_error == "drop" else out
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Records the count job cannot use: ``shard, rec_key, value, reason``."""
-    return (classify_records(records).where(F.col("reason").isNotNull())
-            .select("shard", "rec_key", "value", "reason"))
+    """Records the count job cannot use: ``shard, rec_key, value, reason``.
+
+    Rejects are few, so they are filtered from the raw input first and only
+    they are de-duplicated.
+    """
+    rejected = (classify_records(records).where(F.col("reason").isNotNull())
+                .select("shard", "rec_key", "value", "reason"))
+    return rejected.dropDuplicates(["shard", "rec_key"])
 
 
 def sum_ngram_counts(parsed: DataFrame, by_n: bool = True) -> DataFrame:

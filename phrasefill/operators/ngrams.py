@@ -18,16 +18,16 @@ MAX_N = 5
 def explode_ngrams(tokenized: DataFrame, min_n: int = MIN_N, max_n: int = MAX_N) -> DataFrame:
     """``sentence_id, start, n, ngram``: one row per window.
 
-    Two generators (start position, then size) replace a nested loop; both
-    run inside whole-stage code generation. A sentence of t tokens gives
-    ``max(t - n + 1, 0)`` rows for each n.
+    Each token position is paired with every window size and windows running
+    past the end are dropped; both generators run inside whole-stage code
+    generation. A sentence of t tokens gives ``max(t - n + 1, 0)`` rows for
+    each n.
     """
-    t = F.size("tokens")
-    starts = F.when(t >= min_n, F.sequence(F.lit(0), t - min_n)).otherwise(
-        F.array().cast("array<int>"))
-    with_start = tokenized.select("sentence_id", "tokens", F.explode(starts).alias("start"))
-    sizes = F.sequence(F.lit(min_n), F.least(F.lit(max_n), F.size("tokens") - F.col("start")))
-    windows = with_start.select("sentence_id", "tokens", "start", F.explode(sizes).alias("n"))
+    sizes = F.array(*[F.lit(n) for n in range(min_n, max_n + 1)])
+    starts = tokenized.select("sentence_id", "tokens",
+                              F.posexplode("tokens").alias("start", "_token"))
+    windows = (starts.select("sentence_id", "tokens", "start", F.explode(sizes).alias("n"))
+               .where(F.col("start") + F.col("n") <= F.size("tokens")))
     return windows.select(
         "sentence_id", F.col("start").cast("int"), F.col("n").cast("int"),
         F.array_join(F.slice("tokens", F.col("start") + 1, F.col("n")), " ").alias("ngram"))

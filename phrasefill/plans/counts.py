@@ -34,7 +34,7 @@ def run_ngram_count_ingestion(spark: SparkSession, records, out_path: str, n: in
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(out_path)
     if quarantine_path:
-        rejected_records(df.dropDuplicates(["shard", "rec_key"])).write.mode("overwrite").parquet(
+        rejected_records(df).write.mode("overwrite").parquet(
             quarantine_path)
     return read_totals(spark, out_path)
 

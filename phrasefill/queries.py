@@ -100,7 +100,7 @@ def parse_ngram_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the count job cannot use, with the reason, saved as a table."""
     out = new_run_dir(spark, "raw_record_quarantine")
-    counts.rejected_records(counts.distinct_records(_records(spark, data_dir))).write.parquet(out)
+    counts.rejected_records(_records(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasefill.session import shuffle_partitions
+
 # A well-formed export line: '(' two digits ':' digits ',' any text ')'.
 LINE_PATTERN = r"(?s)\A\((\d{2}):(\d+),(.*)\)\z"
 
@@ -33,16 +35,19 @@ def parse_sentence_lines(lines: DataFrame) -> DataFrame:
 
 def read_sentence_text(lines: DataFrame) -> DataFrame:
     """Well-formed sentences: one row per sentence id (a line delivered twice
-    counts once). Columns ``sentence_id, salt, sentence``.
+    counts once; well-formed lines with one id are copies). Columns
+    ``sentence_id, salt, sentence``.
 
-    Grouping by id spreads the sentences evenly over tasks, which also readies
-    them for the n-gram fan-out that follows.
+    Hash-partitioning on the id spreads the sentences evenly over tasks, which
+    also readies them for the n-gram fan-out that follows; copies are dropped
+    after that shuffle.
     """
-    parsed = parse_sentence_lines(lines).where(F.col("reason").isNull())
-    best = F.min(F.struct("sentence", "salt"))
-    return (parsed.groupBy("sentence_id").agg(best.alias("s"))
-            .select("sentence_id", F.col("s.salt").alias("salt"),
-                    F.col("s.sentence").alias("sentence")))
+    parsed = (parse_sentence_lines(lines).where(F.col("reason").isNull())
+              .select("sentence_id", "salt", "sentence"))
+    # An explicit count keeps AQE from merging this shuffle's small output:
+    # the tasks after it fan each sentence out into dozens of n-grams.
+    parts = shuffle_partitions(lines.sparkSession)
+    return parsed.repartition(parts, "sentence_id").dropDuplicates(["sentence_id"])
 
 
 def malformed_sentence_lines(lines: DataFrame) -> DataFrame:
