@@ -48,3 +48,65 @@ def prune_example_lists(parsed_cells: DataFrame, keep: DataFrame) -> DataFrame:
                                 F.transform("idx", lambda i: F.element_at("fields", i + 2))
                                 ).alias("value"),
                     F.size("idx").cast("int").alias("n_ids")))
+
+
+COVER_BUFFER = 2000
+
+
+def greedy_cover(pairs: DataFrame, work_path: str, buffer: int = COVER_BUFFER) -> DataFrame:
+    """Greedy set cover of query keys by sentences, exactly as the sequential
+    rule picks: each step takes the sentence covering the most uncovered keys,
+    ties by the smaller id. Returns ``step, sentence_id, n_new, n_covered``.
+
+    Each round Spark computes every sentence's gain over the pairs still
+    uncovered and keeps the ``buffer`` best as candidates (ordered by gain,
+    then id), with their keys. The greedy steps are then replayed on those
+    candidates for as long as the best one still ranks at or above the last
+    candidate's original gain: no sentence outside the buffer can beat it, as
+    gains only shrink. Covered keys are removed and the remaining pairs are
+    checkpointed, so lineage stays one round long. Only the buffer's rows ever
+    reach the driver; picks are written out round by round.
+    """
+    from pyspark.sql import types as T
+
+    spark = pairs.sparkSession
+    from phrasefill.session import work_root
+
+    work_root(spark)
+    remaining = pairs.select("query_key", "sentence_id").distinct().checkpoint()
+    pick_schema = T.StructType([T.StructField("step", T.IntegerType()),
+                                T.StructField("sentence_id", T.LongType()),
+                                T.StructField("n_new", T.LongType()),
+                                T.StructField("n_covered", T.LongType())])
+    step, covered_total, round_no = 0, 0, 0
+    out = f"{work_path.rstrip('/')}/picks"
+    spark.createDataFrame([], pick_schema).write.mode("overwrite").parquet(f"{out}/round=0")
+    while True:
+        gains = remaining.groupBy("sentence_id").agg(F.count(F.lit(1)).alias("gain"))
+        top = gains.orderBy(F.desc("gain"), F.asc("sentence_id")).limit(buffer).collect()
+        if not top:
+            break
+        exhaustive = len(top) < buffer
+        last = (top[-1]["gain"], -top[-1]["sentence_id"])
+        top_df = spark.createDataFrame([(r["sentence_id"],) for r in top], "sentence_id bigint")
+        keys: dict[int, set] = {r["sentence_id"]: set() for r in top}
+        for r in remaining.join(F.broadcast(top_df), "sentence_id").collect():
+            keys[r["sentence_id"]].add(r["query_key"])
+        picks, newly = [], set()
+        while keys:
+            best = max(keys, key=lambda s: (len(keys[s]), -s))
+            gain = len(keys[best])
+            if gain == 0 or (not exhaustive and (gain, -best) < last):
+                break
+            taken = keys.pop(best)
+            newly |= taken
+            for other in keys.values():
+                other -= taken
+            step += 1
+            covered_total += gain
+            picks.append((step, best, gain, covered_total))
+        round_no += 1
+        spark.createDataFrame(picks, pick_schema).write.mode("overwrite").parquet(f"{out}/round={round_no}")
+        done = spark.createDataFrame([(k,) for k in newly], "query_key string")
+        remaining = remaining.join(F.broadcast(done), "query_key", "left_anti").checkpoint()
+    return spark.read.schema(pick_schema).parquet(out).select("step", "sentence_id", "n_new", "n_covered")

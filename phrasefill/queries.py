@@ -432,3 +432,24 @@ def serving_tables(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFr
     _scores(spark, data_dir).write.parquet(f"{root}/scores")
     return (spark.read.parquet(f"{root}/cells"), spark.read.parquet(f"{root}/sentence_ids"),
             spark.read.parquet(f"{root}/scores"))
+
+
+# Coverage and ranking ------------------------------------------------------------
+
+def greedy_sentence_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small set of example sentences, chosen greedily, that illustrates every
+    stored query key."""
+    from phrasefill.operators.coverage import greedy_cover
+
+    pairs = coverage.coverage_pairs(_parsed_cells(spark, data_dir), _sentences(spark, data_dir))
+    return greedy_cover(pairs, new_run_dir(spark, "greedy_cover"))
+
+
+def picked_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates ranked by a blend of pick rate and book frequency share, with
+    the smoothing chosen on held-out days; both ranks are reported."""
+    from phrasefill.operators import ranking
+
+    _, ranked = ranking.fit(_parsed_cells(spark, data_dir), _valid(spark, data_dir))
+    return ranked.select("query_key", "candidate", "freq", "share", "picks", "requests", "alpha",
+                         "score", "freq_rank", "model_rank")
