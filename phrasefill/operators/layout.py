@@ -20,59 +20,49 @@ def salt_keys(sentences: DataFrame, buckets: int = 70) -> DataFrame:
         (F.col("given") == F.col("salt_new")).alias("salt_ok"))
 
 
-def layout_buckets(layouts: DataFrame, store: str) -> DataFrame:
-    """The one-row bucket count of ``store`` from the layouts table."""
-    return layouts.where(F.col("store") == store).select("buckets")
-
-
-def salt_audit(cells: DataFrame, sentences: DataFrame, layouts: DataFrame,
-               candidate_store: str = "word_candidate",
-               sentence_store: str = "sentence_index2") -> DataFrame:
-    """Row keys and sentence lines whose written salt disagrees with their key.
-
-    Bucket counts come from the layouts table as scalar subqueries, so no
-    join or broadcast of the big side is needed.
-    """
-    cand_b = layout_buckets(layouts, candidate_store).scalar()
-    sent_b = layout_buckets(layouts, sentence_store).scalar()
+def salt_audit(cells: DataFrame, sentences: DataFrame, candidate_buckets: int,
+               sentence_buckets: int) -> DataFrame:
+    """Row keys and sentence lines whose written salt disagrees with their key."""
     keys = cells.select("row_key").distinct().select(
         F.substring_index("row_key", ":", 1).alias("given_salt"),
         F.expr("substr(row_key, instr(row_key, ':') + 1)").alias("key"))
-    store_bad = keys.select(F.lit("store").alias("source"), "key", "given_salt",
-                            salt(F.col("key"), cand_b).alias("expected_salt"))
-    sent_bad = sentences.select(F.lit("sentence").alias("source"),
-                                F.col("sentence_id").cast("string").alias("key"),
-                                F.col("salt").alias("given_salt"),
-                                salt(F.col("sentence_id"), sent_b).alias("expected_salt"))
-    both = store_bad.unionByName(sent_bad)
+    store_side = keys.select(F.lit("store").alias("source"), "key", "given_salt",
+                             salt(F.col("key"), candidate_buckets).alias("expected_salt"))
+    sentence_side = sentences.select(F.lit("sentence").alias("source"),
+                                     F.col("sentence_id").cast("string").alias("key"),
+                                     F.col("salt").alias("given_salt"),
+                                     salt(F.col("sentence_id"), sentence_buckets).alias("expected_salt"))
+    both = store_side.unionByName(sentence_side)
     return both.where(F.col("given_salt") != F.col("expected_salt"))
 
 
-def plan_buckets(sentences: DataFrame, target_bytes: int = TARGET_BUCKET_BYTES) -> DataFrame:
-    """Size the sentence store, derive its bucket count, and report every bucket.
-
-    Row bytes are the UTF-8 bytes of the id's decimal text plus the sentence's.
-    ``buckets = max(1, ceil(total / target_bytes))``; the count is a scalar
-    subquery, and the list of buckets is generated from it, so empty buckets
-    are reported too.
-    """
-    sized = sentences.select(
+def sentence_sizes(sentences: DataFrame) -> DataFrame:
+    """``sentence_id, bytes``: UTF-8 bytes of the id's decimal text plus the sentence's."""
+    return sentences.select(
         "sentence_id",
         (F.octet_length(F.col("sentence_id").cast("string")) + F.octet_length("sentence")).alias("bytes"))
-    total = sized.agg(F.coalesce(F.sum("bytes"), F.lit(0)).alias("t"))
-    buckets_col = F.greatest(F.lit(1), F.ceil(F.col("t") / F.lit(target_bytes))).cast("int")
-    buckets = total.select(buckets_col.alias("b")).scalar()
+
+
+def bucket_count(sizes: DataFrame, target_bytes: int = TARGET_BUCKET_BYTES) -> int:
+    """``max(1, ceil(total bytes / target_bytes))``, from one small aggregate."""
+    total = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0)).alias("t")).first()["t"]
+    return max(1, -(-int(total) // target_bytes))
+
+
+def plan_buckets(sizes: DataFrame, buckets: int) -> DataFrame:
+    """Rows, bytes and first row key of every bucket ``0..buckets-1`` (empty
+    ones included) when ``sizes`` (``sentence_id, bytes``) is salted into
+    ``buckets`` buckets."""
     s = salt(F.col("sentence_id"), buckets)
-    per = (sized.select(s.cast("int").alias("bucket"),
+    per = (sizes.select(s.cast("int").alias("bucket"),
                         F.concat(s, F.lit(":"), F.col("sentence_id").cast("string")).alias("row_key"),
                         "bytes")
            .groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                                   F.sum("bytes").cast("bigint").alias("n_bytes"),
                                   F.min("row_key").alias("first_key")))
-    all_buckets = total.select(buckets_col.alias("buckets")).select(
-        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"), "buckets")
+    all_buckets = sizes.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     return (all_buckets.join(per, "bucket", "left")
-            .select(F.col("bucket").cast("int"), F.col("buckets").cast("int"),
+            .select("bucket", F.lit(buckets).cast("int").alias("buckets"),
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                     F.coalesce("n_bytes", F.lit(0)).cast("bigint").alias("n_bytes"),
                     "first_key"))

@@ -30,13 +30,14 @@ def approx_distinct_query_keys(valid: DataFrame, rsd: float = 0.005) -> DataFram
 def heavy_ngrams(totals: DataFrame, share: float = 0.001) -> DataFrame:
     """N-grams carrying at least ``share`` of all counted occurrences.
 
-    Totals are exact sums with map-side combining; the grand total is a scalar
-    subquery, so the filter needs no join.
+    ``totals`` (``ngram, freq``, exact sums built with map-side combining)
+    should be a saved table: it is read once for the grand total and once
+    for the filter.
     """
-    t = totals.agg(F.sum("freq").cast("double").alias("t")).scalar()
-    return (totals.where(F.col("freq").cast("double") >= F.lit(share) * t)
+    t = float(totals.agg(F.sum("freq")).first()[0] or 0)
+    return (totals.where(F.col("freq").cast("double") >= F.lit(share * t))
             .select("ngram", F.col("freq").cast("double").alias("est_freq"),
-                    (F.col("freq").cast("double") / t).alias("share")))
+                    (F.col("freq").cast("double") / F.lit(t)).alias("share")))
 
 
 def popular_query_keys(valid: DataFrame, top: int = 20) -> DataFrame:

@@ -147,7 +147,11 @@ def salt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout.plan_buckets(_sentences(spark, data_dir))
+    """Bucket count for about 1 MiB per bucket, and each bucket's rows and bytes."""
+    out = new_run_dir(spark, "bucket_plan")
+    layout.sentence_sizes(_sentences(spark, data_dir)).write.parquet(out)
+    sizes = spark.read.parquet(out)
+    return layout.plan_buckets(sizes, layout.bucket_count(sizes))
 
 
 def sentence_kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,8 +318,10 @@ def cluster_by_salt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored row keys and sentence lines whose salt prefix is wrong for their key."""
     return layout.salt_audit(read_table(spark, data_dir, "store_cells"), _sentences(spark, data_dir),
-                             read_table(spark, data_dir, "store_layouts"))
+                             _bucket_count(spark, data_dir, "word_candidate"),
+                             _bucket_count(spark, data_dir, "sentence_index2"))
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,8 +414,10 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.heavy_ngrams(_totals(spark, data_dir).groupBy("ngram").agg(
-        F.sum("freq").alias("freq")))
+    """N-grams with at least a thousandth of all counted occurrences."""
+    out = new_run_dir(spark, "heavy_ngrams")
+    counts.ngram_totals(_records(spark, data_dir), by_n=False).write.parquet(out)
+    return sketches.heavy_ngrams(spark.read.parquet(out))
 
 
 def approx_popular_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
