@@ -38,6 +38,18 @@ def classify_records(records: DataFrame) -> DataFrame:
     return records.select("*", fields.alias("fields"), reason.alias("reason"))
 
 
+def _checked_count(text, on_error: str):
+    """The count field as bigint; a non-integer fails the job (``"fail"``) or
+    becomes null (``"drop"``)."""
+    parsed = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+    if on_error == "drop":
+        return parsed
+    return F.when(parsed.isNull(), F.raise_error(F.concat(
+        F.lit("bad match count in record "), F.col("shard"), F.lit("/"),
+        F.col("rec_key").cast("string"), F.lit(": "), F.coalesce(text, F.lit(""))))
+    ).otherwise(parsed)
+
+
 def parse_ngram_records(records: DataFrame, on_error: str = "fail") -> DataFrame:
     """Usable records as ``shard, rec_key, n, ngram, year, count``.
 
@@ -49,20 +61,11 @@ def parse_ngram_records(records: DataFrame, on_error: str = "fail") -> DataFrame
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
     kept = classify_records(records).where(F.col("reason").isNull())
-    text = F.get(F.col("fields"), 2)
-    parsed = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
-    if on_error == "fail":
-        count = F.when(parsed.isNull(), F.raise_error(F.concat(
-            F.lit("bad match count in record "), F.col("shard"), F.lit("/"),
-            F.col("rec_key").cast("string"), F.lit(": "), F.coalesce(text, F.lit("")))
-        )).otherwise(parsed)
-    else:
-        count = parsed
     out = kept.select(
         "shard", "rec_key", "n",
         F.get(F.col("fields"), 0).alias("ngram"),
         F.get(F.col("fields"), 1).try_cast("int").alias("year"),
-        count.alias("count"))
+        _checked_count(F.get(F.col("fields"), 2), on_error).alias("count"))
     return out.where(F.col("count").isNotNull()) if on_error == "drop" else out
 
 
@@ -109,16 +112,21 @@ def alpha_totals(records: DataFrame, strict: bool = False) -> DataFrame:
 
 def per_n_summary(records: DataFrame) -> DataFrame:
     """Per value of n: distinct records, rejected ones, distinct n-grams among
-    kept records and their total count."""
+    kept records and their total count, in one pass over the records.
+
+    Rejected records group under a null n-gram, so counting the non-null
+    n-gram groups gives the distinct kept n-grams."""
     classified = classify_records(distinct_records(records))
-    kept = parse_ngram_records(classified.select("shard", "rec_key", "n", "value"))
-    by_record = classified.groupBy("n").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count(F.col("reason")).alias("n_rejected"))
-    by_ngram = (kept.groupBy("n", "ngram").agg(F.sum("count").alias("freq"))
-                .groupBy("n").agg(F.count(F.lit(1)).alias("n_ngrams"),
-                                  F.sum("freq").alias("total_freq")))
-    return (by_record.join(by_ngram, "n", "left")
-            .select(F.col("n").cast("int"), "n_records", "n_rejected",
-                    F.coalesce("n_ngrams", F.lit(0)).cast("bigint").alias("n_ngrams"),
-                    F.coalesce("total_freq", F.lit(0)).cast("bigint").alias("total_freq")))
+    kept = F.col("reason").isNull()
+    rows = classified.select(
+        "n", "reason",
+        F.when(kept, F.get(F.col("fields"), 0)).alias("ngram"),
+        F.when(kept, _checked_count(F.get(F.col("fields"), 2), "fail")).alias("count"))
+    per_ngram = rows.groupBy("n", "ngram").agg(
+        F.count(F.lit(1)).alias("recs"), F.count("reason").alias("rej"), F.sum("count").alias("freq"))
+    return per_ngram.groupBy("n").agg(
+        F.sum("recs").cast("bigint").alias("n_records"),
+        F.sum("rej").cast("bigint").alias("n_rejected"),
+        F.count("ngram").cast("bigint").alias("n_ngrams"),
+        F.sum("freq").cast("bigint").alias("total_freq")).select(
+        F.col("n").cast("int"), "n_records", "n_rejected", "n_ngrams", "total_freq")

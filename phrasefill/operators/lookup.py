@@ -87,53 +87,60 @@ def nest_candidates(parsed_cells: DataFrame, k: int = TOP_K,
         "candidates", "n_candidates")
 
 
-def rank_examples(cell_ids: DataFrame, sentence_ids: DataFrame, scores: DataFrame,
-                  m: int = EXAMPLES_PER_CANDIDATE, cell_key=("query_key", "rank")) -> DataFrame:
-    """Keep each cell's ``m`` best example ids.
-
-    ``cell_ids`` has ``cell_key`` columns and ``sentence_id``. Ids without a
-    well-formed sentence are dropped; the rest rank by ``score_e12``
-    descending (unscored last), then id. Returns ``cell_key, ex_rank,
-    sentence_id``.
+def best_examples(cells: DataFrame, sentences: DataFrame, m: int = EXAMPLES_PER_CANDIDATE,
+                  cell_key=("query_key", "rank")) -> DataFrame:
+    """Each cell's ``m`` best example ids, in one pass over the cells.
+
+    ``cells`` has the ``cell_key`` columns, ``example_ids`` and any columns
+    to carry; ``sentences`` has ``sentence_id`` and ``score_e12`` (null when
+    unscored) for every known sentence. Ids with no known sentence are
+    dropped; the rest rank by ``score_e12`` descending (unscored last), then
+    id. Returns one row per cell (kept even when no id resolves) with the
+    carried columns and ``examples``, an array of up to ``m`` ids in rank
+    order.
     """
-    known = cell_ids.join(sentence_ids.select("sentence_id"), "sentence_id", "left_semi")
-    scored = known.join(scores.select("sentence_id", "score_e12"), "sentence_id", "left")
-    w = Window.partitionBy(*cell_key).orderBy(F.desc_nulls_last("score_e12"), F.asc("sentence_id"))
-    return (scored.withColumn("ex_rank", F.row_number().over(w).cast("int"))
-            .where(F.col("ex_rank") <= m).select(*cell_key, "ex_rank", "sentence_id"))
-
-
-def attach_examples(top: DataFrame, sentences: DataFrame, scores: DataFrame,
-                    m: int = EXAMPLES_PER_CANDIDATE) -> DataFrame:
+    carried = [c for c in cells.columns if c != "example_ids"]
+    ids = cells.select(*carried, F.explode_outer(F.array_distinct("example_ids")).alias("sentence_id"))
+    known = sentences.select("sentence_id", "score_e12", F.lit(True).alias("_known"))
+    scored = ids.join(known, "sentence_id", "left")
+    w = Window.partitionBy(*cell_key).orderBy(
+        F.col("_known").desc_nulls_last(), F.desc_nulls_last("score_e12"), F.asc("sentence_id"))
+    top = scored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
+    picked = F.array_sort(F.collect_list(F.when(F.col("_known"), F.struct("_rn", "sentence_id"))))
+    return (top.groupBy(*carried).agg(picked.alias("_ex"))
+            .withColumn("examples", F.col("_ex").getField("sentence_id")).drop("_ex"))
+
+
+def attach_examples(top: DataFrame, sentences: DataFrame, m: int = EXAMPLES_PER_CANDIDATE) -> DataFrame:
     """Top candidates with their ``m`` best example sentences as text.
 
-    ``top`` has ``query_key, rank, candidate, example_ids``.
+    ``top`` has ``query_key, rank, candidate, example_ids``; ``sentences``
+    has ``sentence_id, sentence, score_e12``.
     """
-    ids = top.select("query_key", "rank", F.explode(F.array_distinct("example_ids")).alias("sentence_id"))
-    best = rank_examples(ids, sentences, scores, m)
-    return (best.join(top.select("query_key", "rank", "candidate"), ["query_key", "rank"])
-            .join(sentences.select("sentence_id", "sentence"), "sentence_id")
-            .select("query_key", "rank", "ex_rank", "candidate", "sentence_id", "sentence"))
+    best = best_examples(top, sentences, m)
+    rows = best.select("query_key", "rank", "candidate",
+                       F.posexplode("examples").alias("i", "sentence_id"))
+    return (rows.join(sentences.select("sentence_id", "sentence"), "sentence_id")
+            .select("query_key", "rank", (F.col("i") + 1).cast("int").alias("ex_rank"), "candidate",
+                    "sentence_id", "sentence"))
 
 
 def answer_keys(keys: DataFrame, parsed_cells: DataFrame, sentences: DataFrame,
-                scores: DataFrame, k: int = TOP_K, m: int = EXAMPLES_PER_CANDIDATE) -> DataFrame:
+                k: int = TOP_K, m: int = EXAMPLES_PER_CANDIDATE) -> DataFrame:
     """Answers for a set of distinct query keys: ``query_key, rank, candidate,
     freq, examples`` where ``examples`` is up to ``m`` ids joined by ','.
 
     The answer depends only on the key, so it is computed once per distinct
-    key and later joined to the requests.
+    key and later joined to the requests. ``sentences`` has ``sentence_id``
+    and ``score_e12`` for every known sentence.
     """
     cells = parsed_cells.join(keys.select("query_key").distinct(), "query_key", "left_semi")
-    top = rank_candidates(cells, k)
-    ids = top.select("query_key", "rank", F.explode(F.array_distinct("example_ids")).alias("sentence_id"))
-    best = rank_examples(ids, sentences, scores, m)
-    ex = best.groupBy("query_key", "rank").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("ex_rank", "sentence_id"))),
-        lambda s: s["sentence_id"].cast("string")), ",").alias("examples"))
-    return (top.join(ex, ["query_key", "rank"], "left")
-            .select("query_key", "rank", F.col("qualifier").alias("candidate"), "freq",
-                    F.coalesce("examples", F.lit("")).alias("examples")))
+    top = rank_candidates(cells, k).select(
+        "query_key", "rank", F.col("qualifier").alias("candidate"), "freq", "example_ids")
+    best = best_examples(top, sentences, m)
+    return best.select("query_key", "rank", "candidate", "freq",
+                       F.array_join(F.transform("examples", lambda i: i.cast("string")), ",")
+                       .alias("examples"))
 
 
 def answer_requests(valid: DataFrame, answers: DataFrame) -> DataFrame:

@@ -254,9 +254,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unscored_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    toks = sentences.tokenize_sentences(_sentences(spark, data_dir))
-    return toks.join(_scores(spark, data_dir).select("sentence_id"), "sentence_id",
-                     "left_anti").select("sentence_id", "n_tokens")
+    """Sentences holding no counted letters-only n-gram, with their token count."""
+    return scoring.unscored_sentences(sentences.tokenize_sentences(_sentences(spark, data_dir)),
+                                      _alpha_totals(spark, data_dir))
 
 
 def full_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,10 +345,24 @@ def candidate_kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, pairs, "candidate_kv")
 
 
+def _scored_sentences(spark, d, out: str) -> DataFrame:
+    """Known sentences with their score, saved once under ``out``:
+    ``sentence_id, sentence, score_e12``. The parsed sentences are written
+    first, so the scores and the text are built from one read of the export."""
+    _sentences(spark, d).write.parquet(f"{out}/sentences")
+    sents = spark.read.parquet(f"{out}/sentences")
+    scores = scoring.score_sentences(scoring.weight_postings(joined_postings(sents, _totals(spark, d))))
+    (sents.join(scores.select("sentence_id", "score_e12"), "sentence_id", "left")
+     .select("sentence_id", "sentence", "score_e12").write.parquet(f"{out}/scored"))
+    return spark.read.parquet(f"{out}/scored")
+
+
 def attach_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best example sentences of every top candidate, as text."""
+    sents = _scored_sentences(spark, data_dir, new_run_dir(spark, "attach_examples"))
     top = lookup.rank_candidates(_parsed_cells(spark, data_dir)).select(
         "query_key", "rank", F.col("qualifier").alias("candidate"), "example_ids")
-    return lookup.attach_examples(top, _sentences(spark, data_dir), _scores(spark, data_dir))
+    return lookup.attach_examples(top, sents)
 
 
 def select_covering_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,8 +396,8 @@ def phrase_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     req = spark.read.parquet(f"{out}/requests")
     req.where(~F.col("valid")).select("lookup_id", "phrase", "reason").write.parquet(f"{out}/invalid")
     valid = req.where("valid")
-    answers = lookup.answer_keys(valid, _parsed_cells(spark, data_dir), _sentences(spark, data_dir),
-                                 _scores(spark, data_dir))
+    sents = _scored_sentences(spark, data_dir, out)
+    answers = lookup.answer_keys(valid, _parsed_cells(spark, data_dir), sents)
     return lookup.answer_requests(valid, answers)
 
 
@@ -430,16 +444,14 @@ def approx_distinct_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Inputs of the serving jobs ----------------------------------------------------
 
-def serving_tables(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Save the parsed newest store view, the sentence ids and the sentence
-    scores once, for jobs (such as streaming lookups) that read them for every
-    batch. Returns the three tables read back."""
+def serving_tables(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Save the parsed newest store view and the scored sentences once, for
+    jobs (such as streaming lookups) that read them for every batch. Returns
+    both tables read back."""
     root = out.rstrip("/")
     _parsed_cells(spark, data_dir).write.parquet(f"{root}/cells")
-    _sentences(spark, data_dir).select("sentence_id").write.parquet(f"{root}/sentence_ids")
-    _scores(spark, data_dir).write.parquet(f"{root}/scores")
-    return (spark.read.parquet(f"{root}/cells"), spark.read.parquet(f"{root}/sentence_ids"),
-            spark.read.parquet(f"{root}/scores"))
+    sents = _scored_sentences(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/cells"), sents
 
 
 # Coverage and ranking ------------------------------------------------------------
@@ -458,6 +470,9 @@ def picked_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     the smoothing chosen on held-out days; both ranks are reported."""
     from phrasefill.operators import ranking
 
-    _, ranked = ranking.fit(_parsed_cells(spark, data_dir), _valid(spark, data_dir))
+    out = new_run_dir(spark, "pick_model")
+    _parsed_cells(spark, data_dir).write.parquet(f"{out}/cells")
+    _valid(spark, data_dir).write.parquet(f"{out}/requests")
+    _, ranked = ranking.fit(spark.read.parquet(f"{out}/cells"), spark.read.parquet(f"{out}/requests"))
     return ranked.select("query_key", "candidate", "freq", "share", "picks", "requests", "alpha",
                          "score", "freq_rank", "model_rank")

@@ -34,13 +34,14 @@ def read_lookup_dedup(spark, out) -> DataFrame:
     return read_log(spark, out).drop("batch_id")
 
 
-def start_phrase_lookup(spark, source, parsed_cells: DataFrame, sentence_ids: DataFrame,
-                        scores: DataFrame, out, checkpoint, **kw):
+def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences: DataFrame,
+                        out, checkpoint, **kw):
     """Answer each new request against the static store.
 
-    The static sides are joined per micro-batch, only for the keys that batch
-    asks; invalid requests go to ``out/invalid``. Re-delivered requests are
-    dropped by the checkpointed seen-id state.
+    ``scored_sentences`` (``sentence_id, score_e12``) lists every known
+    sentence. The static sides are joined per micro-batch, only for the keys
+    that batch asks; invalid requests go to ``out/invalid``. Re-delivered
+    requests are dropped by the checkpointed seen-id state.
     """
     stream = _source(spark, source, PHRASE_LOOKUPS).dropDuplicates(["lookup_id"])
     root = out.rstrip("/")
@@ -51,7 +52,7 @@ def start_phrase_lookup(spark, source, parsed_cells: DataFrame, sentence_ids: Da
             checked.where(~F.col("valid")).select("lookup_id", "phrase", "reason").write.mode(
                 "overwrite").parquet(f"{root}/invalid/batch_id={batch_id}")
             valid = checked.where("valid")
-            answers = lookup.answer_keys(valid, parsed_cells, sentence_ids, scores)
+            answers = lookup.answer_keys(valid, parsed_cells, scored_sentences)
             lookup.answer_requests(valid, answers).write.mode("overwrite").parquet(
                 f"{root}/answers/batch_id={batch_id}")
         finally:
