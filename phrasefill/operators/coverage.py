@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from phrasefill.operators.store import cell_example_pairs
+from phrasefill.session import work_root
+from phrasefill.sources.commits import new_attempt
 
 
 def coverage_pairs(parsed_cells: DataFrame, sentence_ids: DataFrame) -> DataFrame:
@@ -67,11 +70,7 @@ def greedy_cover(pairs: DataFrame, work_path: str, buffer: int = COVER_BUFFER) -
     checkpointed, so lineage stays one round long. Only the buffer's rows ever
     reach the driver; picks are written out round by round.
     """
-    from pyspark.sql import types as T
-
     spark = pairs.sparkSession
-    from phrasefill.session import work_root
-
     work_root(spark)
     remaining = pairs.select("query_key", "sentence_id").distinct().checkpoint()
     pick_schema = T.StructType([T.StructField("step", T.IntegerType()),
@@ -79,8 +78,8 @@ def greedy_cover(pairs: DataFrame, work_path: str, buffer: int = COVER_BUFFER) -
                                 T.StructField("n_new", T.LongType()),
                                 T.StructField("n_covered", T.LongType())])
     step, covered_total, round_no = 0, 0, 0
-    out = f"{work_path.rstrip('/')}/picks"
-    spark.createDataFrame([], pick_schema).write.mode("overwrite").parquet(f"{out}/round=0")
+    out = new_attempt(work_path, "greedy_cover")
+    spark.createDataFrame([], pick_schema).write.parquet(f"{out}/round=0")
     while True:
         gains = remaining.groupBy("sentence_id").agg(F.count(F.lit(1)).alias("gain"))
         top = gains.orderBy(F.desc("gain"), F.asc("sentence_id")).limit(buffer).collect()
@@ -106,7 +105,7 @@ def greedy_cover(pairs: DataFrame, work_path: str, buffer: int = COVER_BUFFER) -
             covered_total += gain
             picks.append((step, best, gain, covered_total))
         round_no += 1
-        spark.createDataFrame(picks, pick_schema).write.mode("overwrite").parquet(f"{out}/round={round_no}")
+        spark.createDataFrame(picks, pick_schema).write.parquet(f"{out}/round={round_no}")
         done = spark.createDataFrame([(k,) for k in newly], "query_key string")
         remaining = remaining.join(F.broadcast(done), "query_key", "left_anti").checkpoint()
     return spark.read.schema(pick_schema).parquet(out).select("step", "sentence_id", "n_new", "n_covered")

@@ -19,6 +19,8 @@ from phrasefill.operators.counts import filter_alpha_ngrams
 from phrasefill.operators.ngrams import distinct_postings, explode_ngrams
 from phrasefill.operators.scoring import score_lines, score_sentences, weight_postings
 from phrasefill.operators.sentences import tokenize_sentences
+from phrasefill.sources.commits import mark_committed, new_attempt
+from phrasefill.sources.fs import require_absent
 from phrasefill.sources.sentence_text import malformed_sentence_lines, read_sentence_text
 from phrasefill.sources.store import read_store, write_keyed_store
 from phrasefill.sources.tables import SENTENCE_LINES
@@ -45,28 +47,31 @@ def joined_postings(sentences: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def write_scores(scores: DataFrame, text_path: str, table_path: str | None = None) -> None:
-    """Scores as ``(id,score)`` text lines in at most 256 files (and Parquet)."""
+    """Scores as ``(id,score)`` text lines in at most 256 files (and Parquet).
+    Both paths must be new."""
     lines = score_lines(scores)
     if lines.rdd.getNumPartitions() > MAX_SCORE_FILES:
         lines = lines.coalesce(MAX_SCORE_FILES)
-    lines.write.mode("overwrite").text(text_path)
+    lines.write.text(text_path)
     if table_path:
-        scores.write.mode("overwrite").parquet(table_path)
+        scores.write.parquet(table_path)
 
 
 def build_candidates(spark: SparkSession, sentences: DataFrame, totals: DataFrame,
                      work_path: str, store_path: str, scores_path: str | None = None,
-                     buckets: int = CANDIDATE_BUCKETS, store_mode: str = "errorifexists") -> DataFrame:
+                     buckets: int = CANDIDATE_BUCKETS) -> DataFrame:
     """Join, save the joined postings once, write the store and the scores.
 
-    Returns the store's cells read back.
+    The joined postings go to a fresh attempt folder under ``work_path``; the
+    store and score paths must not exist yet. Returns the store's cells read
+    back.
     """
-    joined_path = f"{work_path.rstrip('/')}/joined_postings"
-    joined_postings(sentences, totals).write.mode("overwrite").parquet(joined_path)
+    joined_path = new_attempt(work_path, "joined_postings")
+    joined_postings(sentences, totals).write.parquet(joined_path)
     saved = spark.read.parquet(joined_path)
     cells = candidate_cells(joined_ngrams(saved), buckets)
     write_keyed_store(cells, store_path, buckets, "query_key",
-                      sort_by=("row_key", "qualifier"), family="a", mode=store_mode)
+                      sort_by=("row_key", "qualifier"), family="a")
     if scores_path:
         scores = score_sentences(weight_postings(saved))
         write_scores(scores, f"{scores_path.rstrip('/')}/lines", f"{scores_path.rstrip('/')}/table")
@@ -79,10 +84,13 @@ def run_candidate_store_build(spark: SparkSession, sentences_path: str, counts_p
                               buckets: int = CANDIDATE_BUCKETS) -> DataFrame:
     """Entry point with named paths: sentence export lines (Parquet of
     ``file, line``), totals (Parquet of ``ngram, freq`` [, ``n``]), store and
-    scores outputs, and a work folder for the saved joined table."""
+    scores outputs (new paths), and a work folder for the saved joined table."""
+    require_absent(spark, store_path, scores_path)
     lines = spark.read.schema(SENTENCE_LINES).parquet(sentences_path)
     if quarantine_path:
-        malformed_sentence_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+        attempt = new_attempt(quarantine_path, "sentence_lines")
+        malformed_sentence_lines(lines).write.parquet(attempt)
+        mark_committed(spark, attempt)
     totals = spark.read.parquet(counts_path)
     return build_candidates(spark, read_sentence_text(lines), totals, work_path, store_path,
                             scores_path, buckets)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasefill.operators.counts import ngram_totals, rejected_records
+from phrasefill.sources.commits import committed, mark_committed, new_attempt
 from phrasefill.sources.tables import NGRAM_RECORDS
 
+ALL = "all"
+
 
 def load_records(spark: SparkSession, records) -> DataFrame:
     if isinstance(records, DataFrame):
@@ -19,28 +22,48 @@ def load_records(spark: SparkSession, records) -> DataFrame:
 
 def run_ngram_count_ingestion(spark: SparkSession, records, out_path: str, n: int | None = None,
                               quarantine_path: str | None = None) -> DataFrame:
-    """Total the records of every shard (or of size ``n`` only) into
-    ``out_path``, partitioned by n.
+    """Total the records of every shard (or of size ``n`` only) into a new
+    committed attempt under ``out_path``, partitioned by n.
 
-    A rerun replaces the output whole; with ``n`` set, only that n's partition
-    is replaced. Unusable records go to ``quarantine_path`` when given.
+    Nothing is overwritten: a rerun writes a new attempt, and readers
+    (``read_totals``) see the newest committed totals for each n, so a rerun
+    replaces the output whole and a stopped run is never half-visible.
+    Unusable records go to ``quarantine_path`` when given.
     """
     df = load_records(spark, records)
     if n is not None:
         df = df.where(F.col("n") == n)
-    totals = ngram_totals(df)
-    writer = totals.write.mode("overwrite").partitionBy("n")
-    if n is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(out_path)
+    tag = ALL if n is None else f"n={n}"
+    attempt = new_attempt(out_path, tag)
+    ngram_totals(df).write.partitionBy("n").parquet(attempt)
     if quarantine_path:
-        rejected_records(df).write.mode("overwrite").parquet(
-            quarantine_path)
+        q_attempt = new_attempt(quarantine_path, tag)
+        rejected_records(df).write.parquet(q_attempt)
+        mark_committed(spark, q_attempt)
+    mark_committed(spark, attempt)
     return read_totals(spark, out_path)
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("n").cast("int"), "ngram", "freq")
+    """The current totals: the newest full run, with any newer single-n runs
+    replacing their n."""
+    base, single = None, {}
+    for tag, attempt in committed(spark, path):
+        if tag == ALL:
+            base, single = attempt, {}
+        else:
+            single[int(tag.split("=", 1)[1])] = attempt
+    parts = []
+    if base is not None:
+        full = spark.read.parquet(base)
+        parts.append(full.where(~F.col("n").isin(list(single))) if single else full)
+    parts.extend(spark.read.parquet(a) for a in single.values())
+    if not parts:
+        raise FileNotFoundError(f"no committed totals under {path}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("n").cast("int"), "ngram", "freq")
 
 
 def main(argv=None):

@@ -1,66 +1,55 @@
 """Incremental n-gram totals: fold newly arrived shards into saved totals.
 
-The totals live as numbered snapshots ``v=<k>/`` under one root, each with the
-totals and the list of shards they include, committed by a marker written
-last. A merge reads the newest committed snapshot, skips shards it already
-holds, adds the counts of the new ones and commits snapshot ``k + 1``. A merge
-stopped midway leaves no marker, so readers keep using snapshot ``k``.
+The totals live as snapshots, each a committed attempt folder holding the
+totals and the list of shards they include. A merge reads the newest
+committed snapshot, skips shards it already holds, adds the counts of the new
+ones and commits a new snapshot. A merge stopped midway never commits, so
+readers keep using the previous snapshot; nothing is overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phrasefill.operators.counts import ngram_totals
-from phrasefill.sources.fs import exists
+from phrasefill.sources.commits import committed, mark_committed, new_attempt, newest
 
-COMMIT_SCHEMA = T.StructType([T.StructField("version", T.IntegerType())])
+TAG = "snapshot"
 
 
-def _snap(root: str, k: int) -> str:
-    return f"{root.rstrip('/')}/v={k}"
-
-
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Newest committed snapshot number, or 0 when there is none."""
-    if not exists(spark, root):
-        return 0
-    marks = spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/v=*/_commit")
-    top = marks.agg(F.max("version")).first()[0]
-    return int(top or 0)
+def snapshot_count(spark: SparkSession, root: str) -> int:
+    """Number of committed snapshots."""
+    return len(committed(spark, root, TAG))
 
 
 def read_merged_totals(spark: SparkSession, root: str) -> DataFrame:
-    k = latest_version(spark, root)
-    if k == 0:
+    snap = newest(spark, root, TAG)
+    if snap is None:
         raise FileNotFoundError(f"no committed totals under {root}")
-    return spark.read.parquet(f"{_snap(root, k)}/totals").select(
-        F.col("n").cast("int"), "ngram", "freq")
+    return spark.read.parquet(f"{snap}/totals").select(F.col("n").cast("int"), "ngram", "freq")
 
 
 def merge_shards(spark: SparkSession, records: DataFrame, root: str) -> int:
-    """Add the shards of ``records`` not yet loaded; returns the committed
-    snapshot number (unchanged when nothing was new)."""
-    k = latest_version(spark, root)
-    if k:
-        loaded = spark.read.parquet(f"{_snap(root, k)}/shards")
-        prev = spark.read.parquet(f"{_snap(root, k)}/totals")
+    """Add the shards of ``records`` not yet loaded; returns the number of
+    committed snapshots afterwards (unchanged when nothing was new)."""
+    snap = newest(spark, root, TAG)
+    if snap:
+        loaded = spark.read.parquet(f"{snap}/shards")
+        prev = spark.read.parquet(f"{snap}/totals")
     else:
         loaded = spark.createDataFrame([], "shard string")
         prev = None
     new_records = records.join(loaded, "shard", "left_anti")
     new_shards = new_records.select("shard").distinct()
     if new_shards.isEmpty():
-        return k
+        return snapshot_count(spark, root)
     added = ngram_totals(new_records)
     merged = added if prev is None else (
         prev.select("n", "ngram", "freq").unionByName(added)
         .groupBy("n", "ngram").agg(F.sum("freq").alias("freq")))
-    nxt = _snap(root, k + 1)
-    loaded.unionByName(new_shards).write.mode("overwrite").parquet(f"{nxt}/shards")
-    merged.write.mode("overwrite").parquet(f"{nxt}/totals")
-    spark.createDataFrame([(k + 1,)], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        f"{nxt}/_commit")
-    return k + 1
+    attempt = new_attempt(root, TAG)
+    loaded.unionByName(new_shards).write.parquet(f"{attempt}/shards")
+    merged.write.parquet(f"{attempt}/totals")
+    mark_committed(spark, attempt)
+    return snapshot_count(spark, root)

@@ -1,9 +1,10 @@
 """Upsert of freshly built cells into an existing versioned candidate store.
 
-New cells are appended as a new version batch under ``versions_root``, stamped
-one microsecond after the newest existing version; old versions are never
-rewritten. A batch is named, and a batch that already committed is not
-written again, so a rerun after a stop adds no second version of a cell.
+New cells are appended as a named version batch under ``versions_root``,
+stamped one microsecond after the newest existing version; old versions are
+never rewritten. A batch is written to a fresh attempt folder and committed;
+once a batch has a committed attempt it is never written again, so a rerun
+after a stop adds no second version of a cell.
 """
 
 from __future__ import annotations
@@ -12,40 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasefill.operators.store import CELL_KEY
-from phrasefill.sources.fs import exists, is_complete
+from phrasefill.sources.commits import mark_committed, new_attempt, newest_per_tag
 
 VERSION_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 
 
-def _batches(spark: SparkSession, versions_root: str) -> DataFrame | None:
-    if not exists(spark, versions_root):
-        return None
-    return spark.read.parquet(versions_root)
+def _batch_tag(batch: str) -> str:
+    return f"batch={batch}"
 
 
 def all_versions(spark: SparkSession, base: DataFrame, versions_root: str) -> DataFrame:
     """Every cell version: the base table plus committed batches, with ``batch``
     (null for base rows)."""
-    base = base.select(*VERSION_COLUMNS, F.lit(None).cast("string").alias("batch"))
-    added = _batches(spark, versions_root)
-    if added is None:
-        return base
-    return base.unionByName(added.select(*VERSION_COLUMNS, F.col("batch").cast("string")))
+    out = base.select(*VERSION_COLUMNS, F.lit(None).cast("string").alias("batch"))
+    attempts = newest_per_tag(spark, versions_root)
+    if attempts:
+        added = spark.read.parquet(*attempts.values())
+        out = out.unionByName(added.select(*VERSION_COLUMNS, F.col("batch").cast("string")))
+    return out
 
 
 def upsert_cells(spark: SparkSession, base: DataFrame, new_cells: DataFrame, versions_root: str,
                  batch: str) -> None:
     """Append ``new_cells`` (``row_key, family, qualifier, value``) as batch ``batch``."""
-    target = f"{versions_root.rstrip('/')}/batch={batch}"
-    if is_complete(spark, target):
+    if _batch_tag(batch) in newest_per_tag(spark, versions_root):
         return
-    others = all_versions(spark, base, versions_root).where(
-        F.col("batch").isNull() | (F.col("batch") != batch))
-    newest = others.agg(F.max(F.unix_micros("version"))).first()[0]
-    version = (F.timestamp_micros(F.lit(newest + 1)) if newest is not None
+    others = all_versions(spark, base, versions_root)
+    newest_micros = others.agg(F.max(F.unix_micros("version"))).first()[0]
+    version = (F.timestamp_micros(F.lit(newest_micros + 1)) if newest_micros is not None
                else F.current_timestamp())
+    attempt = new_attempt(versions_root, _batch_tag(batch))
     (new_cells.select(*CELL_KEY, "value").withColumn("version", version)
-     .write.mode("overwrite").parquet(target))
+     .withColumn("batch", F.lit(batch)).write.parquet(attempt))
+    mark_committed(spark, attempt)
 
 
 def newest_view(spark: SparkSession, base: DataFrame, versions_root: str, batch: str) -> DataFrame:

@@ -18,13 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work if an output path already exists."""
     for p in paths:
         if exists(spark, p):
             raise FileExistsError(f"output path already exists: {p}")
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (an empty list when none)."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    statuses = fs.globStatus(hpath)
+    if statuses is None:
+        return []
+    return sorted(str(st.getPath().toString()) for st in statuses)

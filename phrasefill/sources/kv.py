@@ -6,7 +6,7 @@ with back-off, and closes the client. Because a set of the same pair is a no-op,
 a rerun after a stop simply resends everything.
 
 The default client writes batches as JSON-lines files in a folder, named by a
-hash of their content, so resending a batch rewrites the same file. It serves
+hash of their content, so resending a batch finds its file already there. It serves
 tests and local runs; on a cluster, pass a factory for the real store's client
 (for example a Redis pipeline), which must have ``set_many(pairs)`` and
 ``close()``.
@@ -19,6 +19,7 @@ import json
 import os
 import sys
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark import cloudpickle
@@ -42,10 +43,18 @@ class FileKeyValueClient:
     def set_many(self, pairs: list[tuple[str, str]]) -> None:
         body = "".join(json.dumps({"key": k, "value": v}) + "\n" for k, v in pairs)
         name = hashlib.sha1(body.encode("utf-8")).hexdigest() + ".json"
-        tmp = os.path.join(self.root, "." + name + ".tmp")
+        target = os.path.join(self.root, name)
+        if os.path.exists(target):
+            return  # the same batch was sent before; its file already holds these pairs
+        tmp = os.path.join(self.root, f".{name}.{uuid.uuid4().hex}.tmp")
         with open(tmp, "w", encoding="utf-8") as fh:
             fh.write(body)
-        os.replace(tmp, os.path.join(self.root, name))
+        try:
+            os.link(tmp, target)  # atomic, and never replaces an existing file
+        except FileExistsError:
+            pass
+        finally:
+            os.remove(tmp)  # the temporary file this call just made
 
     def close(self) -> None:
         pass

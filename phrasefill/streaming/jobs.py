@@ -11,7 +11,8 @@ from phrasefill.operators import counts, lookup, sentences
 from phrasefill.sources.sentence_text import format_sentence_line
 from phrasefill.sources.store import cluster_by_salt
 from phrasefill.sources.tables import NGRAM_RECORDS, PARAGRAPHS, PHRASE_LOOKUPS, STORE_CELLS
-from phrasefill.streaming.sinks import current_view, read_log, start
+from phrasefill.sources.commits import mark_committed
+from phrasefill.streaming.sinks import batch_attempt, current_view, read_log, start, start_foreach
 
 FILES_PER_BATCH = 1
 
@@ -34,39 +35,41 @@ def read_lookup_dedup(spark, out) -> DataFrame:
     return read_log(spark, out).drop("batch_id")
 
 
+
 def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences: DataFrame,
                         out, checkpoint, **kw):
     """Answer each new request against the static store.
 
     ``scored_sentences`` (``sentence_id, score_e12``) lists every known
     sentence. The static sides are joined per micro-batch, only for the keys
-    that batch asks; invalid requests go to ``out/invalid``. Re-delivered
-    requests are dropped by the checkpointed seen-id state.
+    that batch asks; each batch commits its answers and its invalid requests
+    together. Re-delivered requests are dropped by the checkpointed seen-id
+    state.
     """
     stream = _source(spark, source, PHRASE_LOOKUPS).dropDuplicates(["lookup_id"])
-    root = out.rstrip("/")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        attempt = batch_attempt(out, batch_id)
         checked = lookup.validate_phrases(batch).persist()
         try:
-            checked.where(~F.col("valid")).select("lookup_id", "phrase", "reason").write.mode(
-                "overwrite").parquet(f"{root}/invalid/batch_id={batch_id}")
+            checked.where(~F.col("valid")).select("lookup_id", "phrase", "reason").write.parquet(
+                f"{attempt}/invalid")
             valid = checked.where("valid")
             answers = lookup.answer_keys(valid, parsed_cells, scored_sentences)
-            lookup.answer_requests(valid, answers).write.mode("overwrite").parquet(
-                f"{root}/answers/batch_id={batch_id}")
+            lookup.answer_requests(valid, answers).write.parquet(f"{attempt}/answers")
         finally:
             checked.unpersist()
+        mark_committed(batch.sparkSession, attempt)
 
-    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(answer))
-    writer = writer.trigger(processingTime=kw["processing_time"]) if kw.get("processing_time") \
-        else writer.trigger(availableNow=True)
-    return [writer.start()]
+    return [start_foreach(stream, answer, checkpoint, "append", **kw)]
 
 
 def read_phrase_lookup(spark, out) -> DataFrame:
-    return read_log(spark, f"{out.rstrip('/')}/answers").drop("batch_id")
+    return read_log(spark, out, "answers")
+
+
+def read_invalid_lookups(spark, out) -> DataFrame:
+    return read_log(spark, out, "invalid")
 
 
 def _valid_stream(spark, source):
@@ -139,27 +142,26 @@ def read_ngram_totals(spark, out) -> DataFrame:
 def start_sentence_ingest(spark, source, out, checkpoint, buckets: int = 70, **kw):
     """Append the sentences of newly crawled paragraphs to the sentence table
     and its text export. Ids come from (para_id, pos), so a replayed batch
-    rewrites the same rows with the same ids."""
+    writes the same rows with the same ids, and only one attempt per batch is
+    ever read."""
     stream = _source(spark, source, PARAGRAPHS)
     table = sentences.sentence_table(stream, buckets)
-    root = out.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/table/batch_id={batch_id}")
-        lines = batch.select("salt", "row_key",
+        attempt = batch_attempt(out, batch_id)
+        batch.write.parquet(f"{attempt}/table")
+        saved = batch.sparkSession.read.parquet(f"{attempt}/table")
+        lines = saved.select("salt", "row_key",
                              format_sentence_line(F.col("row_key"), F.col("sentence")).alias("value"))
-        (cluster_by_salt(lines, buckets).select("salt", "value").write.mode("overwrite")
-         .partitionBy("salt").text(f"{root}/text/batch_id={batch_id}"))
+        (cluster_by_salt(lines, buckets).select("salt", "value").write
+         .partitionBy("salt").text(f"{attempt}/text"))
+        mark_committed(batch.sparkSession, attempt)
 
-    writer = (table.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
-    writer = writer.trigger(processingTime=kw["processing_time"]) if kw.get("processing_time") \
-        else writer.trigger(availableNow=True)
-    return [writer.start()]
+    return [start_foreach(table, write, checkpoint, "append", **kw)]
 
 
 def read_sentence_ingest(spark, out) -> DataFrame:
-    return read_log(spark, f"{out.rstrip('/')}/table").select(
+    return read_log(spark, out, "table").select(
         "para_id", "pos", "sentence_id", "salt", "row_key", "sentence")
 
 

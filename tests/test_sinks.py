@@ -60,7 +60,28 @@ def test_counts_output_partitioned_by_n_and_rerun_replaces(spark, tmp_path):
     first = sorted(map(tuple, run_ngram_count_ingestion(spark, recs, out).collect()))
     again = sorted(map(tuple, run_ngram_count_ingestion(spark, recs, out).collect()))
     assert first == again
-    assert os.path.isdir(f"{out}/n=2")
+    attempts = sorted(glob.glob(f"{out}/all/attempt=*"))
+    assert len(attempts) == 2 and all(os.path.isdir(f"{a}/n=2") for a in attempts)
+    # a run limited to one n replaces only that n
+    only = fx.records_df(spark, ["bright sunshine\t2000\t1"], "2gram-z")
+    got = {r["ngram"]: r["freq"] for r in run_ngram_count_ingestion(spark, only, out, n=2).collect()}
+    assert got == {"bright sunshine": 1}
+    extra = fx.records_df(spark, ["a b c\t2000\t5"], "3gram-z").withColumn("n", F.lit(3))
+    run_ngram_count_ingestion(spark, extra, out, n=3)
+    from phrasefill.plans.counts import read_totals
+    assert {(r["n"], r["ngram"]) for r in read_totals(spark, out).collect()} == {(2, "bright sunshine"), (3, "a b c")}
+
+
+def test_stopped_count_run_is_invisible(spark, tmp_path):
+    from phrasefill.plans.counts import read_totals
+    from phrasefill.sources.commits import new_attempt
+
+    out = f"{tmp_path}/totals"
+    run_ngram_count_ingestion(spark, fx.records_df(spark), out)
+    # a later run that wrote its files but stopped before committing
+    fx.records_df(spark).limit(1).write.parquet(new_attempt(out, "all"))
+    got = {r["ngram"]: r["freq"] for r in read_totals(spark, out).collect()}
+    assert got == fx.EXPECTED_TOTALS
 
 
 def test_key_value_export_is_idempotent(spark, tmp_path):
@@ -118,7 +139,8 @@ def test_upsert_adds_versions_once(spark, tmp_path):
     root = f"{tmp_path}/versions"
     upsert_cells(spark, base, new, root, "b1")
     upsert_cells(spark, base, new, root, "b1")
-    assert spark.read.parquet(root).count() == 2
+    from phrasefill.plans.upsert import all_versions
+    assert all_versions(spark, base, root).where("batch = 'b1'").count() == 2
     view = {(r["qualifier"]): (r["value"], r["source"]) for r in newest_view(spark, base, root, "b1").collect()}
     assert view == {"x": ("6,00:1", "new"), "y": ("3,00:2", "kept"), "z": ("1,00:3", "new")}
 
