@@ -4,6 +4,7 @@ from phrasefill.functions.text import (
     BLANK_TOKEN,
     SENTENCE_BREAKS,
     WORD_PATTERN,
+    UNICODE_WORD_PATTERN,
     fragments,
     is_alpha_ngram,
     strip_ascii_controls,

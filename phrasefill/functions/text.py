@@ -42,9 +42,14 @@ def strip_ascii_controls(c) -> Column:
     return F.regexp_replace(_col(c), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
-def tokens(c) -> Column:
-    """Word tokens of a text, in order; an empty array when there are none."""
-    return F.regexp_extract_all(_col(c), F.lit(WORD_PATTERN), 0)
+# Unicode-aware alternative: letters and digits of any script.
+UNICODE_WORD_PATTERN = r"[\p{L}\p{N}_]+"
+
+
+def tokens(c, pattern: str = WORD_PATTERN) -> Column:
+    """Word tokens of a text, in order; an empty array when there are none.
+    ``pattern`` selects what a token is (ASCII words by default)."""
+    return F.regexp_extract_all(_col(c), F.lit(pattern), 0)
 
 
 def is_alpha_ngram(c, strict: bool = False) -> Column:

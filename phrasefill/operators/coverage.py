@@ -26,8 +26,14 @@ def sentence_coverage(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("sentence_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_queries"))
 
 
-def select_covering_sentences(pairs: DataFrame, min_queries: int = 2) -> DataFrame:
-    return sentence_coverage(pairs).where(F.col("n_queries") >= min_queries)
+def select_covering_sentences(pairs: DataFrame, min_queries: int = 2,
+                              top: int | None = None) -> DataFrame:
+    """Sentences illustrating at least ``min_queries`` keys; with ``top``,
+    only the widest ``top`` of them (ties by the smaller id)."""
+    kept = sentence_coverage(pairs).where(F.col("n_queries") >= min_queries)
+    if top is not None:
+        kept = kept.orderBy(F.desc("n_queries"), F.asc("sentence_id")).limit(top)
+    return kept
 
 
 def prune_example_lists(parsed_cells: DataFrame, keep: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasefill.functions import fragments, salt, strip_ascii_controls, tokens
+from phrasefill.functions import WORD_PATTERN, fragments, salt, strip_ascii_controls, tokens
 from phrasefill.session import spread_if_narrow
 
 SENTENCE_BUCKETS = 70
@@ -64,9 +64,10 @@ def sentence_table(paragraphs: DataFrame, buckets: int = SENTENCE_BUCKETS) -> Da
         "para_id", "pos", "sentence_id", "salt", "row_key", "sentence")
 
 
-def tokenize_sentences(sentences: DataFrame) -> DataFrame:
-    """``sentence_id, tokens, n_tokens``; a sentence without words keeps an empty array."""
-    toks = tokens(F.col("sentence"))
+def tokenize_sentences(sentences: DataFrame, pattern: str = WORD_PATTERN) -> DataFrame:
+    """``sentence_id, tokens, n_tokens``; a sentence without words keeps an
+    empty array. ``pattern`` selects what a token is (ASCII words by default)."""
+    toks = tokens(F.col("sentence"), pattern)
     return sentences.select("sentence_id", toks.alias("tokens")).withColumn(
         "n_tokens", F.size("tokens").cast("int"))
 

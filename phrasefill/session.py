@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: event days are UTC, AQE re-plans joins and
-# splits skewed partitions at run time, and the web UI stays off.
+# splits skewed partitions at run time, streaming state (seen request ids,
+# open hours) lives in RocksDB on local disk instead of the JVM heap, and the
+# web UI stays off.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -55,3 +55,17 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def lookup_salts(store: DataFrame, salts: list[str]) -> DataFrame:
     """Restrict a store read to some buckets; prunes to those folders."""
     return store.where(F.col("salt").isin(salts))
+
+
+def scan_store(store: DataFrame) -> DataFrame:
+    """Each row key of a store once. Every bucket is scanned in parallel and
+    the keys are de-duplicated by a distributed aggregate; none reaches the
+    driver."""
+    return store.select("row_key").distinct()
+
+
+def count_store_rows(store: DataFrame) -> DataFrame:
+    """Rows (distinct row keys) and cells of a store, as one aggregate row."""
+    per_row = store.groupBy("row_key").agg(F.count(F.lit(1)).alias("cells"))
+    return per_row.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+                       F.coalesce(F.sum("cells"), F.lit(0)).cast("bigint").alias("n_cells"))
