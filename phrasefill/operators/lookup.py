@@ -195,3 +195,30 @@ def lookup_lateness(requests: DataFrame) -> DataFrame:
         F.count(F.when(F.col("d") > 3_600_000_000, True)).cast("bigint").alias("n_late_1h"),
         F.count(F.when(F.col("d") > 86_400_000_000, True)).cast("bigint").alias("n_late_1d"),
         F.floor(F.max("d").cast("decimal(20,0)") / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"))
+
+
+def answer_coverage(valid: DataFrame, existing_keys: DataFrame, fresh_keys: DataFrame) -> DataFrame:
+    """Per UTC day: valid requests, how many the existing store answers, how
+    many a fresh build would answer, and the requests gained and lost by
+    reloading.
+
+    Requests are first counted per (day, query key), so a popular key is one
+    row per day before it meets the key tables.
+    """
+    per_key = valid.groupBy(utc_day("asked_at").alias("day"), "query_key").agg(
+        F.count(F.lit(1)).alias("c"))
+    old = existing_keys.select("query_key").distinct().withColumn("old", F.lit(True))
+    new = fresh_keys.select("query_key").distinct().withColumn("new", F.lit(True))
+    both = per_key.join(old, "query_key", "left").join(new, "query_key", "left")
+    hit_old = F.col("old").isNotNull()
+    hit_new = F.col("new").isNotNull()
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("c"))), F.lit(0)).cast("bigint")
+
+    return both.groupBy("day").agg(
+        F.sum("c").cast("bigint").alias("n_valid"),
+        total(hit_old).alias("n_answered_existing"),
+        total(hit_new).alias("n_answered_fresh"),
+        total(hit_new & ~hit_old).alias("n_gained"),
+        total(hit_old & ~hit_new).alias("n_lost"))

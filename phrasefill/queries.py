@@ -476,3 +476,12 @@ def picked_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     _, ranked = ranking.fit(spark.read.parquet(f"{out}/cells"), spark.read.parquet(f"{out}/requests"))
     return ranked.select("query_key", "candidate", "freq", "share", "picks", "requests", "alpha",
                          "score", "freq_rank", "model_rank")
+
+
+def reload_answer_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, requests answered by the existing store and by a fresh build,
+    and what a reload would gain or lose; only the fresh build's query keys
+    are computed, not its id lists."""
+    ng = _joined(spark, data_dir).select("ngram").distinct()
+    fresh_keys = candidates.expand_candidates(ng).select("query_key")
+    return lookup.answer_coverage(_valid(spark, data_dir), _parsed_cells(spark, data_dir), fresh_keys)

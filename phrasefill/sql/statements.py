@@ -336,4 +336,18 @@ REFERENCE_SQL = {
         FROM b, LATERAL (SELECT unnest(generate_series(0, b.buckets - 1)) AS bucket) g
         LEFT JOIN keyed k ON k.bucket = g.bucket
         GROUP BY g.bucket, b.buckets""",
+    "reload_answer_gain": _with(R, S, N, C, ST, RQ) + """,
+        per_key AS (SELECT day, query_key, count(*) AS c FROM valid GROUP BY day, query_key),
+        old AS (SELECT DISTINCT query_key FROM parsed),
+        new AS (SELECT DISTINCT query_key FROM expanded)
+        SELECT day, sum(c)::BIGINT AS n_valid,
+               coalesce(sum(c) FILTER (WHERE o.query_key IS NOT NULL), 0)::BIGINT AS n_answered_existing,
+               coalesce(sum(c) FILTER (WHERE n.query_key IS NOT NULL), 0)::BIGINT AS n_answered_fresh,
+               coalesce(sum(c) FILTER (WHERE n.query_key IS NOT NULL AND o.query_key IS NULL), 0)::BIGINT
+                 AS n_gained,
+               coalesce(sum(c) FILTER (WHERE o.query_key IS NOT NULL AND n.query_key IS NULL), 0)::BIGINT
+                 AS n_lost
+        FROM per_key p LEFT JOIN old o ON p.query_key = o.query_key
+        LEFT JOIN new n ON p.query_key = n.query_key
+        GROUP BY day""",
 }

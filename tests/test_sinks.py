@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from phrasefill.operators import sentences
 from phrasefill.plans.counts import run_ngram_count_ingestion
 from phrasefill.plans.merge import merge_shards, read_merged_totals
 from phrasefill.plans.sentences import run_sentence_table_build
