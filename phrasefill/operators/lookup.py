@@ -26,27 +26,31 @@ def distinct_requests(lookups: DataFrame) -> DataFrame:
     return lookups.dropDuplicates(["lookup_id"])
 
 
+# A blank: a token made only of underscores, i.e. a run of '_' with no word
+# character on either side.
+BLANK_PATTERN = r"(?<![A-Za-z0-9_])_+(?![A-Za-z0-9_])"
+
+
 def validate_phrases(requests: DataFrame) -> DataFrame:
     """Adds ``valid, reason, query_key, n_tokens`` to each request.
 
     Reasons, checked in order: 'null', 'no_blank', 'many_blanks',
-    'too_short' (under 2 tokens), 'too_long' (over 5 tokens).
+    'too_short' (under 2 tokens), 'too_long' (over 5 tokens). All built-in
+    expressions, so validation stays inside whole-stage code generation.
     """
-    toks = tokens(F.col("phrase"))
-    blank = F.transform(toks, lambda t: t.rlike(r"\A_+\z"))
-    n_blanks = F.size(F.filter(blank, lambda b: b))
-    n_tok = F.when(F.col("phrase").isNull(), F.lit(0)).otherwise(F.size(toks))
-    reason = (F.when(F.col("phrase").isNull(), F.lit("null"))
+    phrase = F.col("phrase")
+    toks = tokens(phrase)
+    n_blanks = F.size(F.regexp_extract_all(phrase, F.lit(BLANK_PATTERN), 0))
+    reason = (F.when(phrase.isNull(), F.lit("null"))
               .when(n_blanks == 0, F.lit("no_blank"))
               .when(n_blanks >= 2, F.lit("many_blanks"))
               .when(F.size(toks) < MIN_TOKENS, F.lit("too_short"))
               .when(F.size(toks) > MAX_TOKENS, F.lit("too_long")))
-    key = F.array_join(F.transform(toks, lambda t: F.when(t.rlike(r"\A_+\z"), F.lit("_"))
-                                   .otherwise(t)), ",")
+    key = F.regexp_replace(F.array_join(toks, ","), r"(?<=^|,)_+(?=,|$)", "_")
     return (requests.withColumn("reason", reason)
             .withColumn("valid", F.col("reason").isNull())
             .withColumn("query_key", F.when(F.col("valid"), key))
-            .withColumn("n_tokens", n_tok.cast("int")))
+            .withColumn("n_tokens", F.when(phrase.isNull(), F.lit(0)).otherwise(F.size(toks)).cast("int")))
 
 
 def valid_requests(lookups: DataFrame) -> DataFrame:
