@@ -46,15 +46,17 @@ def joined_postings(sentences: DataFrame, totals: DataFrame) -> DataFrame:
     return join_counts_postings(sentence_postings(sentences), alpha)
 
 
-def write_scores(scores: DataFrame, text_path: str, table_path: str | None = None) -> None:
-    """Scores as ``(id,score)`` text lines in at most 256 files (and Parquet).
-    Both paths must be new."""
-    lines = score_lines(scores)
+def write_scores(scores: DataFrame, text_path: str, table_path: str) -> DataFrame:
+    """Save scores as a Parquet table, then as ``(id,score)`` text lines in at
+    most 256 files derived from the saved table, so the scores are computed
+    once. Both paths must be new. Returns the saved table."""
+    scores.write.parquet(table_path)
+    saved = scores.sparkSession.read.parquet(table_path)
+    lines = score_lines(saved)
     if lines.rdd.getNumPartitions() > MAX_SCORE_FILES:
         lines = lines.coalesce(MAX_SCORE_FILES)
     lines.write.text(text_path)
-    if table_path:
-        scores.write.parquet(table_path)
+    return saved
 
 
 def build_candidates(spark: SparkSession, sentences: DataFrame, totals: DataFrame,

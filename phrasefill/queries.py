@@ -228,8 +228,7 @@ def sentence_score_build(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "sentence_scores")
     _joined(spark, data_dir).write.parquet(f"{out}/joined")
     scores = scoring.score_sentences(scoring.weight_postings(spark.read.parquet(f"{out}/joined")))
-    write_scores(scores, f"{out}/lines", f"{out}/table")
-    return spark.read.parquet(f"{out}/table")
+    return write_scores(scores, f"{out}/lines", f"{out}/table")
 
 
 def _export(spark, pairs: DataFrame, name: str) -> DataFrame:
