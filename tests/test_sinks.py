@@ -160,3 +160,23 @@ def test_store_lookup_prunes_to_one_bucket(spark, tmp_path):
     assert st.count() == 12
     lines = spark.read.text(f"{out}/scores/lines").collect()
     assert len(lines) == 4 and all(r["value"].startswith("(") for r in lines)
+
+
+def test_full_refresh_resumes_after_stop(spark, tmp_path):
+    from phrasefill.plans.refresh import run_full_index_refresh, stage_outputs
+
+    root = f"{tmp_path}/refresh"
+    recs, paras = fx.records_df(spark), fx.paragraphs_df(spark)
+    assert run_full_index_refresh(spark, recs, paras, root, stop_after="sentences") is None
+    first = stage_outputs(spark, root)
+    assert first["counts"] and first["sentences"] and first["candidates"] is None
+    ids_before = sorted(r["sentence_id"] for r in spark.read.parquet(f"{first['sentences']}/table").collect())
+    # a candidates stage that stopped midway leaves an uncommitted attempt behind
+    from phrasefill.sources.commits import new_attempt
+    spark.createDataFrame([(1,)], "x int").write.parquet(new_attempt(root, "candidates") + "/work")
+    store = run_full_index_refresh(spark, recs, paras, root)
+    after = stage_outputs(spark, root)
+    assert after["counts"] == first["counts"] and after["sentences"] == first["sentences"]
+    assert len(glob.glob(f"{root}/counts/attempt=*")) == 1
+    assert sorted(r["sentence_id"] for r in spark.read.parquet(f"{after['sentences']}/table").collect()) == ids_before
+    assert {(r["query_key"], r["qualifier"]) for r in store.collect()} == set(fx.EXPECTED_CELLS)
