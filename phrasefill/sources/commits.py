@@ -2,7 +2,7 @@
 
 Outputs that a rerun must replace are never deleted or overwritten. Each run
 writes a fresh attempt folder ``<root>/<tag>/attempt=<utc time>-<id>/`` and,
-once everything in it is written, a ``_committed`` marker inside it. Readers
+once everything in it is written, a ``_COMMITTED`` marker file inside it. Readers
 take the newest committed attempt of each tag, so a stopped run (no marker)
 is invisible and a rerun replaces the output for every reader. Superseded
 attempts stay on storage until an operator's retention job removes them.
@@ -11,11 +11,12 @@ attempts stay on storage until an operator's retention job removes them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import SparkSession
 
-from phrasefill.sources.fs import glob
+from phrasefill.sources.fs import glob, write_text_file
 
 
 def new_attempt(root: str, tag: str) -> str:
@@ -24,17 +25,21 @@ def new_attempt(root: str, tag: str) -> str:
     return f"{root.rstrip('/')}/{tag}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+MARKER = "_COMMITTED"
+
+
 def mark_committed(spark: SparkSession, attempt: str) -> None:
-    """Record that every output inside ``attempt`` is complete."""
-    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(
-        f"{attempt}/_committed")
+    """Record that every output inside ``attempt`` is complete: a small marker
+    file, created last, that can only be created once."""
+    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
+    write_text_file(spark, f"{attempt}/{MARKER}", json.dumps({"committed_at": stamp}))
 
 
 def committed(spark: SparkSession, root: str, tag: str = "*") -> list[tuple[str, str]]:
     """``(tag, attempt)`` of every committed attempt under ``root``, oldest first."""
     found = []
-    for marker in glob(spark, f"{root.rstrip('/')}/{tag}/attempt=*/_committed/_SUCCESS"):
-        attempt = marker.rsplit("/_committed/", 1)[0]
+    for marker in glob(spark, f"{root.rstrip('/')}/{tag}/attempt=*/{MARKER}"):
+        attempt = marker.rsplit("/", 1)[0]
         found.append((attempt.rsplit("/", 2)[-2], attempt))
     return sorted(found, key=lambda t: t[1].rsplit("/", 1)[-1])
 

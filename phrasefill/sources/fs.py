@@ -1,5 +1,7 @@
-"""Small file-system checks through the session's Hadoop configuration, so they
-work for any store the cluster mounts (HDFS, object stores, local disk)."""
+"""Small file-system operations through the session's Hadoop configuration, so
+they work for any store the cluster mounts (HDFS, object stores, local disk):
+existence checks, globbing, and writing or reading a small metadata file
+without launching a Spark job."""
 
 from __future__ import annotations
 
@@ -32,3 +34,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     if statuses is None:
         return []
     return sorted(str(st.getPath().toString()) for st in statuses)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file holding ``text``; fails if the file exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
