@@ -46,3 +46,14 @@ def test_store_scan_and_count(spark):
 def test_unicode_tokens(spark):
     df = spark.createDataFrame([("café don't",)], "s string")
     assert df.select(tokens(F.col("s"), UNICODE_WORD_PATTERN).alias("t")).first()["t"] == ["café", "don", "t"]
+
+
+def test_plain_text_corpus(spark, tmp_path):
+    from phrasefill.operators.sentences import sentence_table
+    from phrasefill.sources.tables import read_corpus_text
+
+    p = f"{tmp_path}/corpus"
+    spark.createDataFrame([(t,) for _, t in fx.CORPUS[:1]], "value string").coalesce(1).write.text(p)
+    corpus = read_corpus_text(spark, p)
+    got = [r["sentence"] for r in sentence_table(corpus).collect()]
+    assert got == ["We walked home in the bright sunshine and then sat in the bright sunshine"]

@@ -35,3 +35,28 @@ def test_store_updates_keep_newest(spark, tmp_path):
     run_until_done(*jobs.start_store_updates(spark, src, out, cp))
     got = [(r["value"], r["version"]) for r in jobs.read_store_updates(spark, out).collect()]
     assert got == [("9,00:1", newer)]
+
+
+def test_streaming_lookups_answer_once_and_quarantine(spark, tmp_path):
+    import datetime as dt
+
+    from phrasefill.sources.tables import PHRASE_LOOKUPS, STORE_CELLS
+    from phrasefill.operators import store
+
+    src, out, cp = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/cp"
+    t = dt.datetime(2026, 3, 1)
+    cells = spark.createDataFrame([("97:different,_,them", "a", "from", "100,44:2000000", t),
+                                   ("97:different,_,them", "a", "to", "10,12:3000000", t)], STORE_CELLS)
+    parsed = store.parse_cells(store.latest_cells(cells))
+    scored = spark.createDataFrame([(2000000, 5), (3000000, None)], "sentence_id bigint, score_e12 bigint")
+    # Requests made up for the test; request 1 arrives twice, request 2 has no blank.
+    rows = [(1, "s1", "different ___ them", t, t, None), (2, "s1", "no blank", t, t, None)]
+    spark.createDataFrame(rows, PHRASE_LOOKUPS).write.mode("append").parquet(src)
+    run_until_done(*jobs.start_phrase_lookup(spark, src, parsed, scored, out, cp))
+    spark.createDataFrame(rows[:1], PHRASE_LOOKUPS).write.mode("append").parquet(src)
+    run_until_done(*jobs.start_phrase_lookup(spark, src, parsed, scored, out, cp))
+    got = sorted((r["lookup_id"], r["rank"], r["candidate"], r["examples"])
+                 for r in jobs.read_phrase_lookup(spark, out).collect())
+    assert got == [(1, 1, "from", "2000000"), (1, 2, "to", "3000000")]
+    assert [(r["lookup_id"], r["reason"]) for r in jobs.read_invalid_lookups(spark, out).collect()] == [
+        (2, "no_blank")]
