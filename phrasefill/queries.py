@@ -105,6 +105,7 @@ def raw_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_n_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per n-gram size: distinct records, rejected ones, distinct n-grams kept and their total count."""
     return counts.per_n_summary(_records(spark, data_dir))
 
 
@@ -116,6 +117,7 @@ def filter_alpha_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sentences ------------------------------------------------------------------
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sentence fragments of every paragraph with their position, before trimming."""
     return sentences.split_sentences(read_table(spark, data_dir, "paragraphs"))
 
 
@@ -128,6 +130,7 @@ def sentence_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentence texts found at two or more paragraph positions, with copy and paragraph counts."""
     return sentences.duplicate_sentences(_paragraph_sentences(spark, data_dir))
 
 
@@ -139,10 +142,13 @@ def read_sentence_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens of every example sentence, the unit of every n-gram."""
     return sentences.tokenize_sentences(_sentences(spark, data_dir))
 
 
 def salt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salt and row key of every sentence id for the 70-bucket sentence
+    store, and whether the exported salt agrees."""
     return layout.salt_keys(_sentences(spark, data_dir), SENTENCE_BUCKETS)
 
 
@@ -166,14 +172,17 @@ def sentence_kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # N-grams and the index ------------------------------------------------------
 
 def explode_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 2- to 5-word window of every example sentence, with its start position."""
     return ngrams.explode_ngrams(sentences.tokenize_sentences(_sentences(spark, data_dir)))
 
 
 def build_ngram_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverted index: each n-gram with the ascending ids of the sentences holding it and its repeat count."""
     return ngrams.build_ngram_index(_postings(spark, data_dir))
 
 
 def hot_ngram_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred n-grams found in the most sentences: the hot keys that skew indexing and candidate rows."""
     return ngrams.hot_ngrams(ngrams.ngram_stats(_postings(spark, data_dir)), 100)
 
 
@@ -193,17 +202,21 @@ def unattested_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each joined n-gram with every word blanked in turn, before key collisions are resolved."""
     ng = candidates.joined_ngrams(_joined(spark, data_dir)).select("ngram", "freq", "n_sentences")
     return candidates.expand_candidates(ng).select(
         "ngram", "blank_pos", "query_key", "candidate", "freq", "n_sentences")
 
 
 def blank_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query key and candidate pairs made by several n-grams (a literal '_'
+    word), and the one the store keeps."""
     ng = candidates.joined_ngrams(_joined(spark, data_dir)).select("ngram", "freq")
     return candidates.blank_collisions(candidates.expand_candidates(ng))
 
 
 def weight_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sentence holding a counted n-gram, with weight 1/freq and its exact integer form."""
     return scoring.weight_postings(_joined(spark, data_dir))
 
 
@@ -249,6 +262,7 @@ def sentence_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of sentence scores, for an example-quality cut-off."""
     return scoring.score_quantiles(_scores(spark, data_dir))
 
 
@@ -285,22 +299,27 @@ def candidate_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # The existing store ----------------------------------------------------------
 
 def store_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The existing store as clients see it: newest version of each cell, frequency and example ids parsed."""
     return store.store_latest_cells(read_table(spark, data_dir, "store_cells"))
 
 
 def store_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct row keys, cells and versions of the existing store, counted in parallel."""
     return store.store_row_count(read_table(spark, data_dir, "store_cells"))
 
 
 def store_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row key of the existing store once, with its cells, versions and newest version."""
     return store.store_row_keys(read_table(spark, data_dir, "store_cells"))
 
 
 def query_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored query key: candidates, total frequency, example ids and value bytes, to find hot rows."""
     return store.query_key_fanout(_parsed_cells(spark, data_dir))
 
 
 def dangling_example_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example ids in the existing store that point to no sentence in the sentence export."""
     return store.dangling_example_ids(_parsed_cells(spark, data_dir), _sentences(spark, data_dir))
 
 
@@ -324,6 +343,7 @@ def salt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent candidates of every stored query key (ties by candidate text)."""
     return lookup.top_candidates(_parsed_cells(spark, data_dir))
 
 
@@ -401,28 +421,35 @@ def phrase_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored candidate of every validly requested query key, with the key's request count."""
     return lookup.lookup_candidates(_valid(spark, data_dir), _parsed_cells(spark, data_dir))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validly requested query keys the existing store cannot answer, with counts and first request time."""
     return lookup.lookup_misses(_valid(spark, data_dir), _parsed_cells(spark, data_dir))
 
 
 def query_popularity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, sessions and picks per query key and UTC event day."""
     return lookup.query_popularity_daily(_valid(spark, data_dir))
 
 
 def pick_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how often the word users picked is the store's first or a top-ten candidate."""
     return lookup.pick_agreement(_valid(spark, data_dir), _parsed_cells(spark, data_dir))
 
 
 def lookup_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day, how late requests reached the service: counts
+    over an hour and over a day, and the largest delay."""
     return lookup.lookup_lateness(_requests(spark, data_dir))
 
 
 # Estimates -------------------------------------------------------------------
 
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct n-gram texts per n-gram size (HyperLogLog++)."""
     return sketches.approx_distinct_ngrams(parse_ngram_records(spark, data_dir))
 
 
@@ -434,10 +461,12 @@ def approx_heavy_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_popular_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most requested query keys, ranked."""
     return sketches.popular_query_keys(_valid(spark, data_dir))
 
 
 def approx_distinct_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct query keys asked per UTC day (HyperLogLog++)."""
     return sketches.approx_distinct_query_keys(_valid(spark, data_dir))
 
 
