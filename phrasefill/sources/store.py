@@ -16,30 +16,53 @@ from pyspark.sql import functions as F
 from phrasefill.sources.layout import write_layout
 
 
-def cluster_by_salt(df: DataFrame, buckets: int, salt_col: str = "salt",
-                    sort_by: tuple[str, ...] = ("row_key",)) -> DataFrame:
-    """Send salt ``i`` to partition ``i`` and sort each partition.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
 
-    ``repartitionById`` routes on the bucket number itself, so no two salts
-    share a partition and none is empty by accident of hashing. The salt
-    leads the sort so a partitioned writer keeps the row order.
+def cluster_by_salt(df: DataFrame, buckets: int, salt_col: str = "salt",
+                    sort_by: tuple[str, ...] = ("row_key",), files_per_bucket: int = 1) -> DataFrame:
+    """Route each salt bucket to its own task(s) and sort the rows.
+
+    With one file per bucket, ``repartitionById`` sends salt ``i`` to
+    partition ``i``, so no two salts share a task and none is empty by accident
+    of hashing. With more, the rows are range-partitioned on (salt, sort
+    columns) into ``buckets * files_per_bucket`` tasks: every bucket is split
+    into sorted, non-overlapping files, and all rows of one row key (the first
+    sort column) land in the same file, so a hot row key stays whole. The salt leads the sort so a
+    partitioned writer keeps the row order.
     """
-    bucket = F.col(salt_col).cast("int")
-    return (df.repartitionById(buckets, bucket)
-            .sortWithinPartitions(salt_col, *sort_by))
+    if files_per_bucket <= 1:
+        routed = df.repartitionById(buckets, F.col(salt_col).cast("int"))
+    else:
+        # Ranges are cut on (salt, row key) only, so one row key never spans files.
+        routed = df.repartitionByRange(buckets * files_per_bucket, F.col(salt_col), F.col(sort_by[0]))
+    return routed.sortWithinPartitions(salt_col, *sort_by)
+
+
+def files_for_size(df: DataFrame, buckets: int, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Files per bucket so that files hold about ``target_file_bytes``,
+    estimated from the UTF-8 size of the rows' string columns."""
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields
+             if f.dataType.simpleString() == "string"]
+    total = df.agg(F.sum(sum(sizes[1:], sizes[0]) if sizes else F.lit(0))).first()[0] or 0
+    return max(1, -(-int(total) // (buckets * target_file_bytes)))
 
 
 def write_keyed_store(df: DataFrame, path: str, buckets: int, key_column: str,
                       sort_by: tuple[str, ...] = ("row_key",), salt_col: str = "salt",
                       family: str | None = None, qualifier: str | None = None,
-                      mode: str = "errorifexists", options: dict | None = None) -> None:
+                      mode: str = "errorifexists", options: dict | None = None,
+                      files_per_bucket=1) -> None:
     """Write ``df`` (which already has ``salt`` and ``row_key``) as a store.
 
-    ``options`` pass straight to the Parquet writer, e.g. ``compression``,
-    ``parquet.bloom.filter.enabled#row_key``, ``parquet.page.size`` or
-    ``maxRecordsPerFile``.
+    ``files_per_bucket`` is a number or ``"auto"`` (sized from the data, about
+    256 MiB per file). ``options`` pass straight to the Parquet writer, e.g.
+    ``compression``, ``parquet.bloom.filter.enabled#row_key``,
+    ``parquet.page.size`` or ``maxRecordsPerFile``.
     """
-    writer = cluster_by_salt(df, buckets, salt_col, sort_by).write.mode(mode)
+    if files_per_bucket == "auto":
+        files_per_bucket = files_for_size(df, buckets)
+    writer = cluster_by_salt(df, buckets, salt_col, sort_by, int(files_per_bucket)).write.mode(mode)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.partitionBy(salt_col).parquet(path)

@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from phrasefill.plans.counts import run_ngram_count_ingestion
@@ -180,3 +182,36 @@ def test_full_refresh_resumes_after_stop(spark, tmp_path):
     assert len(glob.glob(f"{root}/counts/attempt=*")) == 1
     assert sorted(r["sentence_id"] for r in spark.read.parquet(f"{after['sentences']}/table").collect()) == ids_before
     assert {(r["query_key"], r["qualifier"]) for r in store.collect()} == set(fx.EXPECTED_CELLS)
+
+
+@pytest.mark.parametrize("files_per_bucket", [1, 3])
+def test_store_buckets_sorted_and_whole(spark, tmp_path, files_per_bucket):
+    import pyarrow.parquet as pq
+
+    from phrasefill.functions import salt
+    from phrasefill.sources.store import write_keyed_store
+
+    # a hot row key with many cells next to many small keys
+    rows = [("hot,_", f"q{i:04d}") for i in range(300)] + [(f"k{i},_", "x") for i in range(400)]
+    df = spark.createDataFrame(rows, "query_key string, qualifier string")
+    df = df.withColumn("salt", salt(F.col("query_key"), 4)).withColumn(
+        "row_key", F.concat("salt", F.lit(":"), "query_key"))
+    out = f"{tmp_path}/store"
+    write_keyed_store(df, out, 4, "query_key", sort_by=("row_key", "qualifier"),
+                      files_per_bucket=files_per_bucket)
+    assert read_layout(spark, out)["buckets"] == 4
+    hot_files = 0
+    for folder in sorted(glob.glob(f"{out}/salt=*")):
+        files = sorted(glob.glob(f"{folder}/part-*.parquet"))
+        assert 1 <= len(files) <= (1 if files_per_bucket == 1 else 3 * 4)
+        ranges = []
+        for f in files:
+            t = pq.read_table(f).to_pydict()
+            keys = list(zip(t["row_key"], t["qualifier"]))
+            assert keys == sorted(keys)
+            ranges.append((keys[0], keys[-1]))
+            hot_files += any(k[0].endswith(":hot,_") for k in keys)
+        ranges.sort()
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert hot_files == 1
+    assert read_store(spark, out).count() == 700
