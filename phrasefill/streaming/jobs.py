@@ -17,9 +17,11 @@ from phrasefill.streaming.sinks import batch_attempt, current_view, read_log, st
 FILES_PER_BATCH = 1
 
 
-def _source(spark: SparkSession, path: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def _source(spark: SparkSession, path: str, schema, kw: dict) -> DataFrame:
+    """The source folder as a stream; ``files_per_batch`` in ``kw`` (taken out
+    of it) caps the files read per micro-batch."""
+    files = kw.pop("files_per_batch", FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
 
 
 # Requests ---------------------------------------------------------------------
@@ -27,7 +29,7 @@ def _source(spark: SparkSession, path: str, schema, files_per_batch: int = FILES
 def start_lookup_dedup(spark, source, out, checkpoint, **kw):
     """Keep each request once. Seen ids live in the checkpointed state, so a
     copy arriving days later (or after a restart) is still dropped."""
-    stream = _source(spark, source, PHRASE_LOOKUPS).dropDuplicates(["lookup_id"])
+    stream = _source(spark, source, PHRASE_LOOKUPS, kw).dropDuplicates(["lookup_id"])
     return [start(stream, out, checkpoint, "append", **kw)]
 
 
@@ -46,7 +48,7 @@ def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences
     together. Re-delivered requests are dropped by the checkpointed seen-id
     state.
     """
-    stream = _source(spark, source, PHRASE_LOOKUPS).dropDuplicates(["lookup_id"])
+    stream = _source(spark, source, PHRASE_LOOKUPS, kw).dropDuplicates(["lookup_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         attempt = batch_attempt(out, batch_id)
@@ -72,8 +74,8 @@ def read_invalid_lookups(spark, out) -> DataFrame:
     return read_log(spark, out, "invalid")
 
 
-def _valid_stream(spark, source):
-    stream = _source(spark, source, PHRASE_LOOKUPS)
+def _valid_stream(spark, source, kw):
+    stream = _source(spark, source, PHRASE_LOOKUPS, kw)
     return lookup.validate_phrases(stream).where("valid")
 
 
@@ -86,7 +88,7 @@ def start_query_popularity(spark, source, out, checkpoint, watermark: str | None
     Structured Streaming supports in update mode. Without ``watermark``
     every hour stays open for late requests.
     """
-    base = _valid_stream(spark, source).withColumn(
+    base = _valid_stream(spark, source, kw).withColumn(
         "window_start", F.window("asked_at", "1 hour").start)
     if watermark:
         base = base.withWatermark("asked_at", watermark)
@@ -112,7 +114,7 @@ def read_query_popularity(spark, out) -> DataFrame:
 
 def start_lookup_misses(spark, source, stored_keys: DataFrame, out, checkpoint, **kw):
     """Requested keys missing from the static store, with counts kept current."""
-    stream = (_valid_stream(spark, source).dropDuplicates(["lookup_id"])
+    stream = (_valid_stream(spark, source, kw).dropDuplicates(["lookup_id"])
               .join(stored_keys.select("query_key").distinct(), "query_key", "left_anti")
               .groupBy("query_key").agg(F.count(F.lit(1)).alias("n_requests"),
                                         F.min("asked_at").alias("first_asked_at")))
@@ -129,7 +131,7 @@ def read_lookup_misses(spark, out) -> DataFrame:
 def start_ngram_totals(spark, source, out, checkpoint, **kw):
     """Totals per (n, ngram) kept current as record shards arrive; a record
     delivered twice (same shard and rec_key) counts once."""
-    stream = _source(spark, source, NGRAM_RECORDS).dropDuplicates(["shard", "rec_key"])
+    stream = _source(spark, source, NGRAM_RECORDS, kw).dropDuplicates(["shard", "rec_key"])
     totals = counts.sum_ngram_counts(counts.parse_ngram_records(stream))
     return [start(totals, out, checkpoint, "update", **kw)]
 
@@ -144,7 +146,7 @@ def start_sentence_ingest(spark, source, out, checkpoint, buckets: int = 70, **k
     and its text export. Ids come from (para_id, pos), so a replayed batch
     writes the same rows with the same ids, and only one attempt per batch is
     ever read."""
-    stream = _source(spark, source, PARAGRAPHS)
+    stream = _source(spark, source, PARAGRAPHS, kw)
     table = sentences.sentence_table(stream, buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -168,7 +170,7 @@ def read_sentence_ingest(spark, out) -> DataFrame:
 def start_store_updates(spark, source, out, checkpoint, **kw):
     """Keep the newest version of every cell; an older version arriving late
     never replaces a newer one."""
-    stream = (_source(spark, source, STORE_CELLS)
+    stream = (_source(spark, source, STORE_CELLS, kw)
               .groupBy("row_key", "family", "qualifier")
               .agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version")))
     return [start(stream, out, checkpoint, "update", **kw)]
