@@ -55,3 +55,26 @@ def test_pick_model_beats_frequency_on_held_out_days(spark, data_root):
     assert best["model_top1"] >= best["freq_top1"]
     ranked = queries.picked_word_model(spark, d)
     assert ranked.where("model_rank = 1").count() == cells.select("query_key").distinct().count()
+
+
+def test_pruned_example_lists_keep_every_candidate(spark):
+    import datetime as dt
+
+    from phrasefill.operators import store
+    from phrasefill.sources.tables import STORE_CELLS
+
+    t = dt.datetime(2026, 1, 1)
+    cells = spark.createDataFrame([("01:a,_", "a", "x", "5,10:1,11:2,12:3", t),
+                                   ("02:b,_", "a", "y", "7,10:1,13:4", t),
+                                   ("03:c,_", "a", "z", "2,13:4", t),
+                                   ("04:d,_", "a", "w", "9,14:5", t)], STORE_CELLS)
+    parsed = store.parse_cells(store.latest_cells(cells))
+    sentences = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "sentence_id bigint")
+    keep = coverage.select_covering_sentences(coverage.coverage_pairs(parsed, sentences))
+    assert sorted(map(tuple, keep.collect())) == [(1, 2), (4, 2)]
+    pruned = {r["qualifier"]: (r["freq"], r["value"], r["n_ids"])
+              for r in coverage.prune_example_lists(parsed, keep).collect()}
+    assert pruned == {"x": (5, "5,10:1", 1), "y": (7, "7,10:1,13:4", 2), "z": (2, "2,13:4", 1),
+                      "w": (9, "9", 0)}
+    only_top = coverage.select_covering_sentences(coverage.coverage_pairs(parsed, sentences), top=1)
+    assert [tuple(r) for r in only_top.collect()] == [(1, 2)]
