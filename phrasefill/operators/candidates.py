@@ -22,11 +22,14 @@ FAMILY = "a"
 def join_counts_postings(postings: DataFrame, totals: DataFrame) -> DataFrame:
     """Inner join on exact n-gram text: ``ngram, sentence_id, n, freq``.
 
-    Both sides grow with the data, so no broadcast; the postings side may be
-    skewed on a common n-gram, which AQE's skew join splits.
+    Both sides grow with the data, so the join is pinned to a sort-merge
+    join: runtime statistics measure compressed shuffle bytes, and postings of
+    a common n-gram compress so well that a broadcast chosen from them can
+    exhaust memory. The postings side may be skewed on a common n-gram, which
+    AQE's skew join splits.
     """
     return postings.select("ngram", "sentence_id", "n").join(
-        totals.select("ngram", "freq"), "ngram", "inner")
+        totals.select("ngram", "freq").hint("merge"), "ngram", "inner")
 
 
 def joined_ngrams(joined_postings: DataFrame, sentence_buckets: int = SENTENCE_BUCKETS) -> DataFrame:
@@ -51,12 +54,13 @@ def joined_ngrams(joined_postings: DataFrame, sentence_buckets: int = SENTENCE_B
 
 def expand_candidates(ngrams: DataFrame) -> DataFrame:
     """One row per (ngram, blank_pos): the word there becomes ``candidate`` and
-    ``query_key`` is the words with it replaced by '_', joined by ','.
+    ``query_key`` is the words (runs of non-white-space) with it replaced by
+    '_', joined by ','.
 
     Every position is blanked, first and last included. Extra columns of
     ``ngrams`` are carried along.
     """
-    words = F.split(F.col("ngram"), r"\s+")
+    words = F.regexp_extract_all(F.col("ngram"), F.lit(r"\S+"), 0)
     with_words = ngrams.withColumn("_words", words)
     exploded = with_words.select("*", F.posexplode("_words").alias("blank_pos", "candidate"))
     pos = F.col("blank_pos")

@@ -15,7 +15,15 @@ from phrasefill.functions import is_alpha_ngram
 
 
 def _fields():
-    return F.split(F.regexp_replace(F.col("value"), r"\t+\z", ""), r"\t+")
+    """The value's fields: trailing tabs dropped, runs of tabs collapsed.
+
+    Splitting on a single tab takes Java's fast path (no regular expression
+    per row); dropping the empty strings collapses runs and removes trailing
+    tabs, and a leading tab keeps its empty first field.
+    """
+    value = F.col("value")
+    parts = F.array_remove(F.split(value, "\t"), "")
+    return F.when(value.startswith("\t"), F.concat(F.array(F.lit("")), parts)).otherwise(parts)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

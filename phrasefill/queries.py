@@ -196,7 +196,7 @@ def join_counts_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unattested_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted letters-only n-grams that no example sentence contains."""
-    in_sentences = _postings(spark, data_dir).select("ngram")
+    in_sentences = _postings(spark, data_dir).select("ngram").hint("merge")
     return (_alpha_totals(spark, data_dir).join(in_sentences, "ngram", "left_anti")
             .select("ngram", "freq", word_count(F.col("ngram")).cast("int").alias("n")))
 

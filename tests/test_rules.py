@@ -128,3 +128,20 @@ def test_phrase_validation(spark):
            for r in lookup.validate_phrases(df).collect()}
     for i, _, reason, key, n in PHRASES:
         assert got[i] == (reason, key, n, reason is None)
+
+
+@pytest.mark.parametrize("value", ["a b\t2000\t\t7", "\tx\t2000\t5", "a\t\t\t1999\t3\t\t", "\t\t", "",
+                                   "only\t2000", "a b\t2000\t12\t\t\t"])
+def test_field_split_matches_regex_rule(spark, value):
+    import re
+
+    body = re.sub(r"\t+\Z", "", value)
+    want = re.split(r"\t+", body)
+    from phrasefill.operators import counts as c
+
+    df = spark.createDataFrame([("s", 0, 2, value)], "shard string, rec_key bigint, n int, value string")
+    row = c.classify_records(df).first()
+    if len(want) >= 3:
+        assert row["reason"] is None and row["fields"] == want
+    else:
+        assert row["reason"] == "short" and len(row["fields"]) < 3
