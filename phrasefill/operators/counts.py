@@ -30,12 +30,13 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record identity ``(shard, rec_key)``.
 
     Rows are first hash-partitioned on the record identity, which spreads
-    evenly even when one n-gram holds a large share of the records, and the
-    de-duplication then runs after that shuffle. Copies of a record are rarely
-    in the same input split, so de-duplicating before the shuffle would only
-    add a sort of the raw input.
+    evenly even when one n-gram holds a large share of the records; the
+    de-duplication then runs after that shuffle, as a hash aggregate over the
+    whole row (a record delivered twice arrives as identical rows). Copies are
+    rarely in the same input split, so de-duplicating before the shuffle would
+    only add work.
     """
-    return records.repartition("shard", "rec_key").dropDuplicates(["shard", "rec_key"])
+    return records.select("shard", "rec_key", "n", "value").repartition("shard", "rec_key").distinct()
 
 
 def classify_records(records: DataFrame) -> DataFrame:
