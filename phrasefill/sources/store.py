@@ -32,7 +32,10 @@ def cluster_by_salt(df: DataFrame, buckets: int, salt_col: str = "salt",
     partitioned writer keeps the row order.
     """
     if files_per_bucket <= 1:
-        routed = df.repartitionById(buckets, F.col(salt_col).cast("int"))
+        # A salt outside 0..buckets-1 (say, from an older bucket count) or not
+        # a number is still routed somewhere; its folder keeps the salt it has.
+        bucket = F.pmod(F.coalesce(F.col(salt_col).try_cast("int"), F.lit(0)), F.lit(buckets))
+        routed = df.repartitionById(buckets, bucket)
     else:
         # Ranges are cut on (salt, row key) only, so one row key never spans files.
         routed = df.repartitionByRange(buckets * files_per_bucket, F.col(salt_col), F.col(sort_by[0]))

@@ -215,3 +215,13 @@ def test_store_buckets_sorted_and_whole(spark, tmp_path, files_per_bucket):
         assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert hot_files == 1
     assert read_store(spark, out).count() == 700
+
+
+def test_store_write_tolerates_foreign_salts(spark, tmp_path):
+    from phrasefill.sources.store import write_keyed_store
+
+    df = spark.createDataFrame([("3", "3:a", "x"), ("97", "97:b", "y"), ("zz", "zz:c", "z")],
+                               "salt string, row_key string, qualifier string")
+    write_keyed_store(df, f"{tmp_path}/s", 4, "query_key", sort_by=("row_key", "qualifier"))
+    back = read_store(spark, f"{tmp_path}/s")
+    assert sorted((r["salt"], r["qualifier"]) for r in back.collect()) == [("3", "x"), ("97", "y"), ("zz", "z")]
