@@ -474,12 +474,24 @@ def approx_distinct_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_tables(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Save the parsed newest store view and the scored sentences once, for
-    jobs (such as streaming lookups) that read them for every batch. Returns
-    both tables read back."""
+    jobs (such as streaming lookups) that read them for every batch.
+
+    Cells are partitioned by ``key_salt`` (the salt of their query key for
+    98 buckets) and sentences by ``id_salt`` (the salt of their id for 70), so
+    a batch of requests reads only the buckets its keys and example ids fall
+    in. Returns both tables read back.
+    """
     root = out.rstrip("/")
-    _parsed_cells(spark, data_dir).write.parquet(f"{root}/cells")
-    sents = _scored_sentences(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/cells"), sents
+    cells = _parsed_cells(spark, data_dir).withColumn(
+        "key_salt", salt(F.col("query_key"), CANDIDATE_BUCKETS))
+    cells.write.partitionBy("key_salt").parquet(f"{root}/cells")
+    sents = _scored_sentences(spark, data_dir, root).withColumn(
+        "id_salt", salt(F.col("sentence_id"), SENTENCE_BUCKETS))
+    sents.write.partitionBy("id_salt").parquet(f"{root}/scored_by_salt")
+    # Declared schemas keep the zero-padded salts as text (inference would
+    # read '07' as the number 7).
+    return (spark.read.schema(cells.schema).parquet(f"{root}/cells"),
+            spark.read.schema(sents.schema).parquet(f"{root}/scored_by_salt"))
 
 
 # Coverage and ranking ------------------------------------------------------------

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasefill.functions import salt
 from phrasefill.operators import counts, lookup, sentences
 from phrasefill.sources.sentence_text import format_sentence_line
 from phrasefill.sources.store import cluster_by_salt
@@ -15,6 +16,8 @@ from phrasefill.sources.commits import mark_committed
 from phrasefill.streaming.sinks import batch_attempt, current_view, read_log, start, start_foreach
 
 FILES_PER_BATCH = 1
+CANDIDATE_BUCKETS = 98
+SENTENCE_BUCKETS = 70
 
 
 def _source(spark: SparkSession, path: str, schema, kw: dict) -> DataFrame:
@@ -38,15 +41,24 @@ def read_lookup_dedup(spark, out) -> DataFrame:
 
 
 
+def prune_to_salts(df: DataFrame, salt_col: str, keys: DataFrame, key_col: str, buckets: int) -> DataFrame:
+    """Keep the partitions of ``df`` (partitioned by ``salt_col``) that the
+    distinct ``keys`` fall in. At most ``buckets`` salt values reach the
+    driver, and the filter on the partition column prunes whole folders."""
+    wanted = [r[0] for r in keys.select(salt(F.col(key_col), buckets)).distinct().collect()]
+    return df.where(F.col(salt_col).isin(wanted))
+
+
 def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences: DataFrame,
                         out, checkpoint, **kw):
     """Answer each new request against the static store.
 
-    ``scored_sentences`` (``sentence_id, score_e12``) lists every known
-    sentence. The static sides are joined per micro-batch, only for the keys
-    that batch asks; each batch commits its answers and its invalid requests
-    together. Re-delivered requests are dropped by the checkpointed seen-id
-    state.
+    ``parsed_cells`` and ``scored_sentences`` (``sentence_id, score_e12`` for
+    every known sentence) may carry salt partition columns ``key_salt`` and
+    ``id_salt`` (see ``queries.serving_tables``); then each micro-batch reads
+    only the buckets of the keys it asks and of their example ids. Each batch
+    commits its answers and its invalid requests together. Re-delivered
+    requests are dropped by the checkpointed seen-id state.
     """
     stream = _source(spark, source, PHRASE_LOOKUPS, kw).dropDuplicates(["lookup_id"])
 
@@ -57,7 +69,14 @@ def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences
             checked.where(~F.col("valid")).select("lookup_id", "phrase", "reason").write.parquet(
                 f"{attempt}/invalid")
             valid = checked.where("valid")
-            answers = lookup.answer_keys(valid, parsed_cells, scored_sentences)
+            cells, sents = parsed_cells, scored_sentences
+            if "key_salt" in cells.columns:
+                cells = prune_to_salts(cells, "key_salt", valid, "query_key", CANDIDATE_BUCKETS)
+            if "id_salt" in sents.columns:
+                asked = cells.join(valid.select("query_key").distinct(), "query_key", "left_semi")
+                ids = asked.select(F.explode("example_ids").alias("sentence_id"))
+                sents = prune_to_salts(sents, "id_salt", ids, "sentence_id", SENTENCE_BUCKETS)
+            answers = lookup.answer_keys(valid, cells, sents)
             lookup.answer_requests(valid, answers).write.parquet(f"{attempt}/answers")
         finally:
             checked.unpersist()
