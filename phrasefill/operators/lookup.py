@@ -19,6 +19,9 @@ EXAMPLES_PER_CANDIDATE = 3
 CANDIDATE_BUCKETS = 98
 MIN_TOKENS = 2
 MAX_TOKENS = 5
+# A blank: a token made only of underscores, i.e. a run of '_' with no word
+# character on either side.
+BLANK_PATTERN = r"(?<![A-Za-z0-9_])_+(?![A-Za-z0-9_])"
 
 
 def distinct_requests(lookups: DataFrame) -> DataFrame:
@@ -26,11 +29,6 @@ def distinct_requests(lookups: DataFrame) -> DataFrame:
     return lookups.dropDuplicates(["lookup_id"])
 
 
-# A blank: a token made only of underscores, i.e. a run of '_' with no word
-# character on either side.
-BLANK_PATTERN = r"(?<![A-Za-z0-9_])_+(?![A-Za-z0-9_])"
-
-
 def validate_phrases(requests: DataFrame) -> DataFrame:
     """Adds ``valid, reason, query_key, n_tokens`` to each request.
 
@@ -71,11 +69,13 @@ def rank_candidates(parsed_cells: DataFrame, k: int | None = TOP_K) -> DataFrame
 
 
 def top_candidates(parsed_cells: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``query_key, rank, candidate, freq`` for ranks 1 to ``k``."""
     return rank_candidates(parsed_cells, k).select(
         "query_key", "rank", F.col("qualifier").alias("candidate"), "freq")
 
 
 def candidate_counts(parsed_cells: DataFrame) -> DataFrame:
+    """Number of stored candidates of every query key, before any cut."""
     return parsed_cells.groupBy("query_key").agg(F.count(F.lit(1)).cast("int").alias("n_candidates"))
 
 
