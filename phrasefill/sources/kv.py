@@ -20,6 +20,7 @@ import os
 import sys
 import time
 import uuid
+from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 
 from pyspark import cloudpickle
@@ -37,8 +38,9 @@ class FileKeyValueClient:
     """Keeps pairs as JSON-lines batch files under ``root``."""
 
     def __init__(self, root: str):
-        self.root = root
-        os.makedirs(root, exist_ok=True)
+        # Spark paths may carry a file: scheme; the client writes local files.
+        self.root = urlparse(root).path if root.startswith("file:") else root
+        os.makedirs(self.root, exist_ok=True)
 
     def set_many(self, pairs: list[tuple[str, str]]) -> None:
         body = "".join(json.dumps({"key": k, "value": v}) + "\n" for k, v in pairs)

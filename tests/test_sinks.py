@@ -225,3 +225,9 @@ def test_store_write_tolerates_foreign_salts(spark, tmp_path):
     write_keyed_store(df, f"{tmp_path}/s", 4, "query_key", sort_by=("row_key", "qualifier"))
     back = read_store(spark, f"{tmp_path}/s")
     assert sorted((r["salt"], r["qualifier"]) for r in back.collect()) == [("3", "x"), ("97", "y"), ("zz", "z")]
+
+
+def test_file_store_accepts_file_scheme(spark, tmp_path):
+    pairs = spark.createDataFrame([("k", "v")], "key string, value string")
+    export_key_values(pairs, FileKeyValueStore(f"file:{tmp_path}/kv"))
+    assert [tuple(r) for r in read_file_store(spark, f"file:{tmp_path}/kv").collect()] == [("k", "v")]
