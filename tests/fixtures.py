@@ -4,7 +4,8 @@ from pyspark.sql import types as T
 
 from phrasefill.sources.tables import NGRAM_RECORDS, PARAGRAPHS
 
-# Raw yearly records: n-gram, year, match count, page count, volume count.
+# Raw yearly records, made up for the tests (the last three are unusable on
+# purpose): n-gram, year, match count, page count, volume count.
 RAW_VALUES = [
     "bright sunshine\t1999\t30\t28\t20",
     "bright sunshine\t2000\t10\t9\t8",
@@ -24,6 +25,7 @@ EXPECTED_TOTALS = {
     "different from them": 100, "different to them": 10, "brilliant sunshine": 5, "in 1999": 7,
 }
 
+# Paragraphs made up for the tests.
 CORPUS = [
     (1, "We walked home in the bright sunshine and then sat in the bright sunshine. Too short."),
     (2, "Bright sunshine in 1999 felt different from them, like warm sunshine does...\n"
