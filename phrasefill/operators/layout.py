@@ -77,3 +77,28 @@ def salt_summary(clustered: DataFrame) -> DataFrame:
         F.min("row_key").alias("first_row_key"),
         F.max("row_key").alias("last_row_key")).select(
         F.col("salt").cast("int").alias("salt"), "n_cells", "n_rows", "first_row_key", "last_row_key")
+
+
+def store_bucket_sizes(cells: DataFrame, buckets: int, target_file_bytes: int) -> DataFrame:
+    """Rows, cells and bytes of every salt bucket ``0..buckets-1`` of a store
+    (empty ones included), and the files of about ``target_file_bytes`` each
+    bucket needs. A cell's bytes are the UTF-8 bytes of its row key,
+    qualifier and value."""
+    sized = cells.select(
+        F.col("salt").cast("int").alias("bucket"), "row_key",
+        (F.octet_length("row_key") + F.octet_length("qualifier") + F.octet_length("value")).alias("bytes"))
+    per_row = sized.groupBy("bucket", "row_key").agg(F.count(F.lit(1)).alias("c"), F.sum("bytes").alias("b"))
+    per = per_row.groupBy("bucket").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.sum("c").cast("bigint").alias("n_cells"),
+        F.sum("b").cast("bigint").alias("n_bytes"),
+        F.max("b").cast("bigint").alias("max_row_bytes"))
+    all_buckets = cells.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    n_bytes = F.coalesce("n_bytes", F.lit(0))
+    return (all_buckets.join(per, "bucket", "left")
+            .select("bucket", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+                    F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
+                    n_bytes.cast("bigint").alias("n_bytes"),
+                    F.coalesce("max_row_bytes", F.lit(0)).cast("bigint").alias("max_row_bytes"),
+                    F.greatest(F.lit(1), F.ceil(n_bytes / F.lit(target_file_bytes))).cast("int")
+                    .alias("files_needed")))

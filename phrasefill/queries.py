@@ -525,3 +525,13 @@ def reload_answer_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     ng = _joined(spark, data_dir).select("ngram").distinct()
     fresh_keys = candidates.expand_candidates(ng).select("query_key")
     return lookup.answer_coverage(_valid(spark, data_dir), _parsed_cells(spark, data_dir), fresh_keys)
+
+
+def candidate_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, cells and bytes of every salt bucket of a fresh candidate build,
+    its largest row, and the files of about 256 MiB each bucket needs: the
+    sizing behind splitting buckets into several files as the corpus grows."""
+    from phrasefill.sources.store import TARGET_FILE_BYTES
+
+    cells = candidates.candidate_cells(candidates.joined_ngrams(_joined(spark, data_dir)), CANDIDATE_BUCKETS)
+    return layout.store_bucket_sizes(cells, CANDIDATE_BUCKETS, TARGET_FILE_BYTES)

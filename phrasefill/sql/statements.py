@@ -350,4 +350,17 @@ REFERENCE_SQL = {
         FROM per_key p LEFT JOIN old o ON p.query_key = o.query_key
         LEFT JOIN new n ON p.query_key = n.query_key
         GROUP BY day""",
+    "candidate_bucket_sizes": _with(R, S, N, C) + """,
+        per_row AS (
+          SELECT CAST(split_part(row_key, ':', 1) AS INTEGER) AS bucket, row_key, count(*) AS c,
+                 sum(octet_length(encode(row_key)) + octet_length(encode(qualifier))
+                     + octet_length(encode(value))) AS b
+          FROM cells GROUP BY 1, 2),
+        per AS (SELECT bucket, count(*) AS n_rows, sum(c) AS n_cells, sum(b) AS n_bytes,
+                       max(b) AS max_row_bytes FROM per_row GROUP BY bucket)
+        SELECT g.bucket::INTEGER AS bucket, coalesce(n_rows, 0)::BIGINT AS n_rows,
+               coalesce(n_cells, 0)::BIGINT AS n_cells, coalesce(n_bytes, 0)::BIGINT AS n_bytes,
+               coalesce(max_row_bytes, 0)::BIGINT AS max_row_bytes,
+               greatest(1, ceil(coalesce(n_bytes, 0) / 268435456))::INTEGER AS files_needed
+        FROM (SELECT unnest(generate_series(0, 97)) AS bucket) g LEFT JOIN per ON per.bucket = g.bucket""",
 }
