@@ -364,11 +364,20 @@ def candidate_kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, pairs, "candidate_kv")
 
 
-def _scored_sentences(spark, d, out: str) -> DataFrame:
+def _scored_sentences(spark, d, out: str, ids: DataFrame | None = None) -> DataFrame:
     """Known sentences with their score, saved once under ``out``:
-    ``sentence_id, sentence, score_e12``. The parsed sentences are written
-    first, so the scores and the text are built from one read of the export."""
-    _sentences(spark, d).write.parquet(f"{out}/sentences")
+    ``sentence_id, sentence, score_e12``.
+
+    A sentence's score depends only on its own n-grams, so when ``ids``
+    (``sentence_id``) is given only those sentences are tokenized and scored;
+    the sentence table is already partitioned by id, so the restriction is
+    cheap and the n-gram fan-out is skipped for every other sentence. The
+    parsed sentences are written first, so the scores and the text come from
+    one read of the export."""
+    sents = _sentences(spark, d)
+    if ids is not None:
+        sents = sents.join(ids.select("sentence_id").distinct(), "sentence_id", "left_semi")
+    sents.write.parquet(f"{out}/sentences")
     sents = spark.read.parquet(f"{out}/sentences")
     scores = scoring.score_sentences(scoring.weight_postings(joined_postings(sents, _totals(spark, d))))
     (sents.join(scores.select("sentence_id", "score_e12"), "sentence_id", "left")
@@ -376,12 +385,27 @@ def _scored_sentences(spark, d, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scored")
 
 
+def _top_cells(spark, d, out: str, keys: DataFrame | None = None) -> DataFrame:
+    """The top ten cells of every stored key (or of ``keys`` only), saved:
+    ``query_key, rank, candidate, freq, example_ids``."""
+    cells = _parsed_cells(spark, d)
+    if keys is not None:
+        cells = cells.join(keys.select("query_key").distinct(), "query_key", "left_semi")
+    (lookup.rank_candidates(cells).select("query_key", "rank", F.col("qualifier").alias("candidate"),
+                                          "freq", "example_ids").write.parquet(f"{out}/top"))
+    return spark.read.parquet(f"{out}/top")
+
+
+def _example_ids(top: DataFrame) -> DataFrame:
+    return top.select(F.explode("example_ids").alias("sentence_id"))
+
+
 def attach_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best example sentences of every top candidate, as text."""
-    sents = _scored_sentences(spark, data_dir, new_run_dir(spark, "attach_examples"))
-    top = lookup.rank_candidates(_parsed_cells(spark, data_dir)).select(
-        "query_key", "rank", F.col("qualifier").alias("candidate"), "example_ids")
-    return lookup.attach_examples(top, sents)
+    out = new_run_dir(spark, "attach_examples")
+    top = _top_cells(spark, data_dir, out)
+    sents = _scored_sentences(spark, data_dir, out, _example_ids(top))
+    return lookup.attach_examples(top.drop("freq"), sents)
 
 
 def select_covering_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,8 +439,11 @@ def phrase_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     req = spark.read.parquet(f"{out}/requests")
     req.where(~F.col("valid")).select("lookup_id", "phrase", "reason").write.parquet(f"{out}/invalid")
     valid = req.where("valid")
-    sents = _scored_sentences(spark, data_dir, out)
-    answers = lookup.answer_keys(valid, _parsed_cells(spark, data_dir), sents)
+    top = _top_cells(spark, data_dir, out, valid)
+    sents = _scored_sentences(spark, data_dir, out, _example_ids(top))
+    answers = lookup.best_examples(top, sents).select(
+        "query_key", "rank", "candidate", "freq",
+        F.array_join(F.transform("examples", lambda i: i.cast("string")), ",").alias("examples"))
     return lookup.answer_requests(valid, answers)
 
 
