@@ -17,10 +17,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +64,12 @@ def distinct_words(text: str | None) -> set[str]:
 
 def _feature_counts(batches):
     counts = {0: Counter(), 1: Counter()}
-    for pdf in batches:
-        for text, toxic in zip(pdf["text"], pdf["toxic"]):
-            counts[toxic].update(text_features(distinct_words(text)).keys())
-    names = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"feature": names, "clean": [counts[0][f] for f in names],
-                        "toxic": [counts[1][f] for f in names]})
+    for batch in batches:
+        for row in batch.to_pylist():
+            counts[row["toxic"]].update(text_features(distinct_words(row["text"])).keys())
+    for names in batched(counts[0].keys() | counts[1].keys(), 50_000):
+        yield pa.RecordBatch.from_pydict({"feature": names, "clean": [counts[0][f] for f in names],
+                                          "toxic": [counts[1][f] for f in names]})
 
 
 def _vectors(names: list[str]):
@@ -118,14 +120,14 @@ def _descend(x: _Rows, change: _Rows, y: np.ndarray, penalty: float, ridge: floa
     weight = np.where(y == 1, n / (2 * max(y.sum(), 1)), n / (2 * max(n - y.sum(), 1))) ** 0.5
     for t in range(1, steps + 1):
         r = weight * (1 / (1 + np.exp(-np.clip(x.times(w[:-1]) + w[-1], -30, 30))) - y) / n
-        g = np.append(x.back(r) + change.back(change.times(w[:-1])) * 2 * penalty / n + ridge * w[:-1], r.sum())
+        g = np.append(x.back(r) + change.back(change.times(w[:-1])) * 2 * penalty / n + ridge / n * w[:-1], r.sum())
         first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
         w -= 0.05 * (first / (1 - 0.9 ** t)) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-8)
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_features: int = 4_000,
-                 penalty: float = 10.0, ridge: float = 1e-4, steps: int = 300) -> Model:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_features: int = 1_000,
+                 penalty: float = 10.0, ridge: float = 1.0, steps: int = 300) -> Model:
     """A model from at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id, toxic``. The ``max_features`` features that tell
@@ -144,7 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max
     n = clean + toxic
     a, b = F.col("toxic").cast("double"), F.col("clean").cast("double")
     chi = n * (a * (clean - b) - b * (toxic - a)) ** 2 / ((a + b) * (n - a - b + 1) * clean * toxic)
-    counted = rows.mapInPandas(_feature_counts, "feature string, clean long, toxic long")
+    counted = rows.mapInArrow(_feature_counts, "feature string, clean long, toxic long")
     names = [r["feature"] for r in counted.groupBy("feature").agg(F.sum("clean").alias("clean"),
                                                                    F.sum("toxic").alias("toxic"))
              .where("clean + toxic >= 5").orderBy(chi.desc(), "feature").limit(max_features).select("feature").collect()]
