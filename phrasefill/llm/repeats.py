@@ -10,8 +10,8 @@ occurrences are compared by what stands before them. Where that differs, the
 repeat cannot be extended for all, and each occurrence keeps the longest
 extension it shares with any other. Every occurrence gets its own spans.
 
-Equal surroundings are merged before they are gathered, so a passage copied
-many thousand times costs a group as much as one copy.
+A task passes on equal surroundings twice at most, so a passage copied many
+thousand times costs a group little more than one copy.
 
 Defined cases: a null text is empty. Matches never cross documents. Rows that
 repeat id and text count as further occurrences, so long texts among them are
@@ -22,10 +22,12 @@ columns are ignored.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,24 +83,49 @@ def _grams(batches):
         yield pd.DataFrame({"gram": np.concatenate(found) if found else np.empty(0, np.int64)})
 
 
+def context_id(before: bytes, after: bytes) -> int:
+    """A signed 64-bit hash of an anchor's surroundings."""
+    return xxhash.xxh64_intdigest(before + after, len(before)) - (1 << 63)
+
+
+def _passing_anchors(text: str | None, bits: np.ndarray):
+    """``place, gram, before, after`` of a text's anchors that pass the filter: the
+    bytes before the anchor (backwards) and those from it on."""
+    data = (text or "").encode()
+    at, grams = anchors(data)
+    slot = grams.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+    kept = (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)) != 0
+    for place, gram in zip(at[kept].tolist(), grams[kept].tolist()):
+        yield place, gram, data[max(0, place - BEFORE):place][::-1], data[place:place + LENGTH]
+
+
 def _surroundings(passing):
-    """Anchors whose gram passes the filter, with the bytes before them (backwards) and from them on."""
+    """The surroundings of repeated grams. A task passes equal ones on twice at most,
+    which is enough to tell that they occur more than once."""
     def run(batches):
-        bits = passing.value
+        times: dict[int, int] = {}
         for pdf in batches:
             rows = []
-            for doc_id, text_hash, text in zip(pdf["doc_id"], pdf["text_hash"], pdf["text"]):
-                data = (text or "").encode()
-                at, grams = anchors(data)
-                slot = grams.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
-                kept = (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)) != 0
-                rows += [(None if pd.isna(doc_id) else int(doc_id), text_hash, p, g,
-                          data[max(0, p - BEFORE):p][::-1], data[p:p + LENGTH])
-                         for p, g in zip(at[kept].tolist(), grams[kept].tolist())]
-                if len(rows) > 20_000:
-                    yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "gram", "before", "after"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "gram", "before", "after"])
+            for text in pdf["text"]:
+                for _, gram, before, after in _passing_anchors(text, passing.value):
+                    context = context_id(before, after)
+                    times[context] = n = times.get(context, 0) + 1
+                    if n < 3:
+                        rows.append((gram, before, after))
+                if len(times) > 1_000_000:
+                    times.clear()
+            yield pd.DataFrame(rows, columns=["gram", "before", "after"])
+    return run
+
+
+def _occurrences(passing):
+    """Where each of the surroundings occurs."""
+    def run(batches):
+        for pdf in batches:
+            rows = [(None if pd.isna(doc_id) else int(doc_id), text_hash, place, gram, context_id(before, after))
+                    for doc_id, text_hash, text in zip(pdf["doc_id"], pdf["text_hash"], pdf["text"])
+                    for place, gram, before, after in _passing_anchors(text, passing.value)]
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "gram", "context"])
     return run
 
 
@@ -123,42 +150,37 @@ def prefix_intervals(common: list[int]) -> list[tuple[int, int, int]]:
     return found
 
 
-def repeat_spans(group: list[tuple[bytes, bytes, int]]) -> list[set[tuple[int, int]]]:
-    """For surroundings ``(before, after, occurrences)`` of one gram: the bytes before
-    and from the gram on that each shares with another occurrence, if long enough."""
-    spans: list[set[tuple[int, int]]] = [
-        {(len(before), len(after))} if n > 1 and len(before) + len(after) >= LENGTH else set()
-        for before, after, n in group]
+def repeat_spans(group: list[tuple[bytes, bytes, int]]) -> list[tuple[int, int]]:
+    """For surroundings ``(before, after, occurrences)`` of one gram: how many bytes before
+    and from the gram on lie in strings of ``LENGTH`` bytes that another occurrence has too.
+
+    All these strings hold the gram, so together they are one span.
+    """
+    spans = [(len(before), len(after)) if n > 1 and len(before) + len(after) >= LENGTH else (0, 0)
+             for before, after, n in group]
     order = sorted(range(len(group)), key=lambda i: group[i][1])
     common = [common_prefix(group[i][1], group[j][1]) for i, j in zip(order, order[1:])]
-    by_before = sorted(range(len(group)), key=lambda i: group[i][0])
-    rank = [0] * len(group)
-    for r, i in enumerate(by_before):
-        rank[i] = r
+    rank = {i: r for r, i in enumerate(sorted(range(len(group)), key=lambda i: group[i][0]))}
     for length, first, last in prefix_intervals(common):
         if length + BEFORE < LENGTH:
             continue
         members = sorted(order[first:last + 1], key=rank.__getitem__)
         shared = [common_prefix(group[i][0], group[j][0]) for i, j in zip(members, members[1:])]
         for i, left, right in zip(members, [0, *shared], [*shared, 0]):
-            if max(left, right) + length >= LENGTH:
-                spans[i].add((max(left, right), length))
+            if (most := max(left, right)) + length >= LENGTH:
+                spans[i] = max(spans[i][0], most), max(spans[i][1], length)
     return spans
 
 
 def _spans(batches):
     """``repeat_spans`` over rows sorted by gram."""
-    def rows():
-        for pdf in batches:
-            yield from zip(pdf["gram"], pdf["context"], pdf["before"], pdf["after"], pdf["n"])
-
+    rows = (row for pdf in batches for row in zip(pdf["gram"], pdf["before"], pdf["after"]))
     found = []
-    for gram, members in groupby(rows(), key=lambda r: r[0]):
-        members = list(members)
-        if len(members) == 1 and members[0][4] == 1:
-            continue
-        spans = repeat_spans([m[2:] for m in members])
-        found += [(gram, m[1], b, a) for m, s in zip(members, spans) for b, a in s]
+    for gram, members in groupby(rows, key=lambda r: r[0]):
+        times = Counter((before, after) for _, before, after in members)
+        if times.total() > 1:
+            group = [(*around, n) for around, n in times.items()]
+            found += [(gram, context_id(*g[:2]), *span) for g, span in zip(group, repeat_spans(group)) if any(span)]
         if len(found) > 20_000:
             yield pd.DataFrame(found, columns=["gram", "context", "bytes_before", "bytes_after"])
             found = []
@@ -188,14 +210,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     repeated = (texts.select("text").mapInPandas(_grams, "gram long").groupBy("gram").count()
                 .where("count > 1").select("gram"))
     passing = spark.sparkContext.broadcast(_filter_of(repeated))
-    around = saved(texts.mapInPandas(_surroundings(passing), "doc_id long, text_hash long, place long, gram long, "
-                                                            "before binary, after binary")
-                   .withColumn("context", F.xxhash64("before", "after")), "anchor_surroundings")
-    different = around.groupBy("gram", "context", "before", "after").agg(F.count("*").alias("n"))
-    spans = (different.repartition("gram").sortWithinPartitions("gram")
-             .mapInPandas(_spans, "gram long, context long, bytes_before int, bytes_after int"))
-    return (around.select("doc_id", "text_hash", "place", "gram", "context").join(saved(spans, "repeat_spans"),
-                                                                                 ["gram", "context"])
+    spans = saved(texts.select("text").mapInPandas(_surroundings(passing), "gram long, before binary, after binary")
+                  .repartition("gram").sortWithinPartitions("gram")
+                  .mapInPandas(_spans, "gram long, context long, bytes_before int, bytes_after int"), "repeat_spans")
+    passing = spark.sparkContext.broadcast(_filter_of(spans))
+    return (texts.mapInPandas(_occurrences(passing), "doc_id long, text_hash long, place long, gram long, context long")
+            .join(spans, ["gram", "context"])
             .select("doc_id", "text_hash", "gram", (F.col("place") - F.col("bytes_before")).alias("start"),
                     (F.col("place") + F.col("bytes_after")).alias("end")))
 
