@@ -187,14 +187,25 @@ def _spans(batches):
     yield pd.DataFrame(found, columns=["gram", "context", "bytes_before", "bytes_after"])
 
 
+def _pages(batches):
+    """The filter's pages of 2**16 bits that a task's grams fall into."""
+    pages: dict[int, np.ndarray] = {}
+    for pdf in batches:
+        low = pdf["gram"].to_numpy(np.int64) & ((1 << FILTER_BITS) - 1)
+        for page in np.unique(low >> 16).tolist():
+            bits = np.unique(low[low >> 16 == page] & 0xFFFF)
+            np.bitwise_or.at(pages.setdefault(page, np.zeros(1024, np.uint64)), bits >> 6,
+                             np.uint64(1) << (bits & 63).astype(np.uint64))
+    yield pd.DataFrame({"page": list(pages), "bits": [p.tobytes() for p in pages.values()]})
+
+
 def _filter_of(grams: DataFrame) -> np.ndarray:
     """A bit set of fixed size that has the low bits of every gram."""
-    low = F.col("gram").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = grams.groupBy(F.shiftright(low, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(gram & 63 AS int))")).alias("bits")).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits
+    page = F.shiftright(F.col("gram").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)), 16)
+    bits = np.zeros((1 << (FILTER_BITS - 16), 1024), np.uint64)
+    for row in grams.select("gram").repartition(page).mapInPandas(_pages, "page long, bits binary").collect():
+        bits[row["page"]] |= np.frombuffer(row["bits"], np.uint64)
+    return bits.reshape(-1)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -213,6 +224,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     spans = saved(texts.select("text").mapInPandas(_surroundings(passing), "gram long, before binary, after binary")
                   .repartition("gram").sortWithinPartitions("gram")
                   .mapInPandas(_spans, "gram long, context long, bytes_before int, bytes_after int"), "repeat_spans")
+    passing.destroy()  # spans are saved, nothing reads it again
     passing = spark.sparkContext.broadcast(_filter_of(spans))
     return (texts.mapInPandas(_occurrences(passing), "doc_id long, text_hash long, place long, gram long, context long")
             .join(spans, ["gram", "context"])
