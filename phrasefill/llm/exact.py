@@ -41,8 +41,10 @@ def exact_duplicates(docs: DataFrame, parts: int = 64) -> DataFrame:
     content = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
     texts = docs.select("doc_id", content.alias("content"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
-    run = Window.partitionBy("content", "part")
-    runs = saved(texts.repartitionByRange("content", "part").select(
+    # Splitters are sampled on short keys that sort equal texts together, not on whole texts.
+    keys = {"opening": F.substring("content", 1, 32), "mark": F.xxhash64("content")}
+    run = Window.partitionBy(*keys, "content", "part")
+    runs = saved(texts.withColumns(keys).repartitionByRange(*keys, "part").select(
         "doc_id", F.min("doc_id").over(run).alias("run_id"),
         F.sha2("content", 256).alias("text_sha256")), "content_runs")
     groups = runs.groupBy("text_sha256").agg(F.min("run_id").alias("keep_id"),
