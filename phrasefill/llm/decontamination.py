@@ -68,16 +68,18 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: float =
     lengths = sorted(r[0] for r in test.select("shingle_words").distinct().collect())  # five at most
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     found = None
+    split = texts.select("doc_id", words(F.col("text")).alias("doc_words"))
     for length in lengths or [SHINGLE_WORDS]:
-        hashed = texts.select("doc_id", F.explode(F.transform(
-            shingles(words(F.col("text")), length), lambda s: F.xxhash64(s))).alias("shingle_hash"))
+        hashed = split.select("doc_id", F.explode(F.transform(
+            shingles(F.col("doc_words"), length), lambda s: F.xxhash64(s))).alias("shingle_hash"))
         hits = hashed.join(sampled.where(F.col("shingle_words") == length), "shingle_hash").select("doc_id", "item_id")
         found = hits if found is None else found.union(hits)
     candidates = saved(found.distinct(), "contamination_candidates")
 
     wanted = candidates.join(test, "item_id").withColumnRenamed("doc_id", "candidate_id")
-    in_doc = F.array_intersect("item_shingles", shingles(words(F.col("text")), F.col("shingle_words")))
+    in_doc = F.array_intersect("item_shingles", shingles(F.col("doc_words"), F.col("shingle_words")))
     checked = (texts.join(wanted, F.col("doc_id") == F.col("candidate_id"))
+               .withColumn("doc_words", words(F.col("text")))
                .select("doc_id", "item_id", F.size(in_doc).alias("shared_shingles"),
                        F.size("item_shingles").alias("item_shingles")))
     share = F.col("shared_shingles") / F.col("item_shingles")

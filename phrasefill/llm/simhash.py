@@ -130,7 +130,7 @@ def links_in_groups(groups: np.ndarray, values: np.ndarray, radius: int) -> tupl
     values, left, size = (x[size > 1] for x in (values, left, size))
     root = np.arange(len(values))
     found: list[np.ndarray] = []
-    rows, shift, planes = root, 1, None
+    rows, shift, planes = root.copy(), 1, None
     while len(rows):
         if planes is None:
             own = values[rows].view(np.uint64)
