@@ -35,9 +35,14 @@ def words(text: Column) -> Column:
 def shingles(word_list: Column, length: Column | int) -> Column:
     """All runs of ``length`` words, joined by spaces."""
     length = F.lit(length) if isinstance(length, int) else length
-    starts = F.when(F.size(word_list) >= length, F.sequence(F.lit(1), F.size(word_list) - length + 1))
-    return F.coalesce(F.transform(starts, lambda i: F.array_join(F.slice(word_list, i, length), " ")),
-                      F.array().cast("array<string>"))
+
+    def runs(listed):
+        starts = F.when(F.size(listed) >= length, F.sequence(F.lit(1), F.size(listed) - length + 1))
+        return F.coalesce(F.transform(starts, lambda i: F.array_join(F.slice(listed, i, length), " ")),
+                          F.array().cast("array<string>"))
+
+    # As the variable of a function the list is made once, not again for every run.
+    return F.flatten(F.transform(F.array(word_list), runs))
 
 
 def item_shingles(items: DataFrame) -> DataFrame:
