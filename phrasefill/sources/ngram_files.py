@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasefill.sources import fs
 from phrasefill.sources.tables import NGRAM_RECORDS
 
 FORMATS = ("parquet", "text", "sequencefile")
@@ -33,11 +34,15 @@ def read_raw_ngrams(spark: SparkSession, path: str, fmt: str = "parquet", n: int
             F.coalesce(F.lit(shard), F.element_at(F.split(F.input_file_name(), "/"), -1)).alias("shard"),
             F.monotonically_increasing_id().alias("rec_key"), F.col("value"))
     elif fmt == "sequencefile":
-        # SequenceFiles have no DataFrame source; the RDD reader decodes them.
-        rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable",
-                                              "org.apache.hadoop.io.Text")
-        lines = spark.createDataFrame(rdd, "rec_key bigint, value string").select(
-            F.lit(shard or path.rstrip("/").rsplit("/", 1)[-1]).alias("shard"), "rec_key", "value")
+        # SequenceFiles have no DataFrame source; the RDD reader decodes them. Record numbers
+        # start anew in each file, so each file is a shard of its own.
+        files = [f for f in fs.glob(spark, f"{path.rstrip('/')}/*") if f.rsplit("/", 1)[-1][0] not in "._"] or [path]
+        rdd = spark.sparkContext.union([
+            spark.sparkContext.sequenceFile(f, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+            .map(lambda r, name=f.rsplit("/", 1)[-1]: (name, *r)) for f in files])
+        lines = spark.createDataFrame(rdd, "shard string, rec_key bigint, value string")
+        if shard:
+            lines = lines.withColumn("shard", F.concat(F.lit(f"{shard}/"), "shard"))
     else:
         raise ValueError(f"format must be one of {FORMATS}")
     return lines.select("shard", "rec_key", F.lit(n).cast("int").alias("n"), "value")

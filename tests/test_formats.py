@@ -57,3 +57,21 @@ def test_plain_text_corpus(spark, tmp_path):
     corpus = read_corpus_text(spark, p)
     got = [r["sentence"] for r in sentence_table(corpus).collect()]
     assert got == ["We walked home in the bright sunshine and then sat in the bright sunshine"]
+
+
+def test_sequence_files_of_a_folder_keep_their_records_apart(spark, tmp_path):
+    """Two files that both hold the same record number with the same line count twice."""
+    from phrasefill.operators.counts import ngram_totals
+    from phrasefill.sources.ngram_files import read_raw_ngrams
+
+    rdd = spark.sparkContext.parallelize([(1 << 40, "a b\t2000\t5")], 1)
+    for name in ("one", "two"):
+        rdd.saveAsNewAPIHadoopFile(
+            str(tmp_path / name), "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+            "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+    (tmp_path / "both").mkdir()
+    for name in ("one", "two"):
+        (part,) = (tmp_path / name).glob("part-*")
+        (tmp_path / "both" / name).write_bytes(part.read_bytes())
+    totals = ngram_totals(read_raw_ngrams(spark, str(tmp_path / "both"), "sequencefile", n=2)).collect()
+    assert [(r["ngram"], r["freq"]) for r in totals] == [("a b", 10)]
