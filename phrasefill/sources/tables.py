@@ -81,12 +81,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_corpus_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain (or gzip/bzip2) text corpus, one record per line.
 
-    Lines carry no stable id of their own, so each gets a unique id from
-    ``monotonically_increasing_id``; write the result once before any other
-    job reads it so the ids stay fixed.
+    Lines carry no id of their own, so they are numbered from 0 without gaps:
+    a first pass counts the lines of every input split. Numbers stay the same
+    as long as the files and their splits do.
     """
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("para_id"),
-        F.col("value").alias("text"))
+    # The generated id holds the split in its upper 31 bits and the line in the lower 33.
+    lines = spark.read.text(path).withColumn("id", F.monotonically_increasing_id()).withColumn(
+        "split", F.shiftright("id", 33))
+    before = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("split").count().select(
+        "split", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return lines.join(F.broadcast(starts), "split").select(  # one row per split
+        (F.col("start") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))).alias("para_id"), F.col("value").alias("text"))

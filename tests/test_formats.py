@@ -75,3 +75,14 @@ def test_sequence_files_of_a_folder_keep_their_records_apart(spark, tmp_path):
         (tmp_path / "both" / name).write_bytes(part.read_bytes())
     totals = ngram_totals(read_raw_ngrams(spark, str(tmp_path / "both"), "sequencefile", n=2)).collect()
     assert [(r["ngram"], r["freq"]) for r in totals] == [("a b", 10)]
+
+
+def test_corpus_lines_are_numbered_without_gaps(spark, tmp_path):
+    """Ids that left gaps between splits would soon be too large for sentence ids."""
+    from phrasefill.sources.tables import read_corpus_text
+
+    for i in range(30):
+        (tmp_path / f"{i}.txt").write_text(f"line {i}\nother {i}\n\n")
+    rows = read_corpus_text(spark, str(tmp_path)).collect()
+    assert sorted(r["para_id"] for r in rows) == list(range(90))
+    assert rows == read_corpus_text(spark, str(tmp_path)).collect()
