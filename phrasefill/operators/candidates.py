@@ -32,6 +32,12 @@ def join_counts_postings(postings: DataFrame, totals: DataFrame) -> DataFrame:
         totals.select("ngram", "freq").hint("merge"), "ngram", "inner")
 
 
+def join_counts_stats(stats: DataFrame, totals: DataFrame) -> DataFrame:
+    """Inner join of per-n-gram figures with the totals. Both sides hold an
+    n-gram once, so a common one is a row like any other."""
+    return stats.join(totals.select("ngram", "freq").hint("merge"), "ngram")
+
+
 def joined_ngrams(joined_postings: DataFrame, sentence_buckets: int = SENTENCE_BUCKETS) -> DataFrame:
     """Per joined n-gram: ``ngram, n, freq, sentence_ids, salted_ids, n_sentences``.
 
@@ -98,6 +104,18 @@ def blank_collisions(candidates: DataFrame) -> DataFrame:
                     F.col("best.ngram").alias("kept_ngram"), F.col("best.freq").alias("kept_freq")))
 
 
+def candidate_cell_sizes(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS) -> DataFrame:
+    """``salt, row_key, bytes`` of the cells that ``candidate_cells`` would build,
+    from n-grams with ``freq`` and ``id_bytes``: the UTF-8 bytes of row key,
+    qualifier and value."""
+    s = salt(F.col("query_key"), buckets)
+    keyed = resolve_collisions(expand_candidates(ngrams)).withColumn("salt", s).withColumn(
+        "row_key", F.concat("salt", F.lit(":"), F.col("query_key")))
+    return keyed.select("salt", "row_key", (
+        F.octet_length("row_key") + F.octet_length("candidate")
+        + F.length(F.col("freq").cast("string")) + F.col("id_bytes")).alias("bytes"))
+
+
 def candidate_cells(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS) -> DataFrame:
     """Store cells from joined n-grams (with ``salted_ids``).
 

@@ -70,11 +70,12 @@ def parse_ngram_records(records: DataFrame, on_error: str = "fail") -> DataFrame
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
     kept = classify_records(records).where(F.col("reason").isNull())
-    out = kept.select(
-        "shard", "rec_key", "n",
-        F.get(F.col("fields"), 0).alias("ngram"),
-        F.get(F.col("fields"), 1).try_cast("int").alias("year"),
-        _checked_count(F.get(F.col("fields"), 2), on_error).alias("count"))
+    count = _checked_count(F.get(F.col("fields"), 2), on_error)
+    # Reading the n-gram checks the count as well, so a filter on the n-gram or
+    # an unused count column cannot let a bad record pass.
+    ngram = F.when(count.isNotNull(), F.get(F.col("fields"), 0))
+    out = kept.select("shard", "rec_key", "n", ngram.alias("ngram"),
+                      F.get(F.col("fields"), 1).try_cast("int").alias("year"), count.alias("count"))
     return out.where(F.col("count").isNotNull()) if on_error == "drop" else out
 
 
@@ -99,9 +100,16 @@ def sum_ngram_counts(parsed: DataFrame, by_n: bool = True) -> DataFrame:
     return parsed.groupBy(*keys).agg(F.sum("count").alias("freq"))
 
 
+def _distinct_counts(parsed: DataFrame) -> DataFrame:
+    """Parsed records once per ``(shard, rec_key)``. Only the short parsed
+    columns are shuffled, not the raw values."""
+    return (parsed.select("shard", "rec_key", "n", "ngram", "count")
+            .repartition("shard", "rec_key").distinct())
+
+
 def ngram_totals(records: DataFrame, by_n: bool = True, on_error: str = "fail") -> DataFrame:
-    """Raw records to totals: de-duplicate, parse, sum."""
-    return sum_ngram_counts(parse_ngram_records(distinct_records(records), on_error), by_n)
+    """Raw records to totals: parse, de-duplicate, sum."""
+    return sum_ngram_counts(_distinct_counts(parse_ngram_records(records, on_error)), by_n)
 
 
 def filter_alpha_ngrams(totals: DataFrame, strict: bool = False) -> DataFrame:
@@ -113,10 +121,10 @@ def alpha_totals(records: DataFrame, strict: bool = False) -> DataFrame:
     """Letters-only totals summed over all n: ``ngram, freq``.
 
     The letters-only test is a property of the n-gram text, so it runs before
-    the aggregation's shuffle and drops unusable n-grams early.
+    the first shuffle and drops unusable n-grams early.
     """
-    parsed = parse_ngram_records(distinct_records(records))
-    return sum_ngram_counts(parsed.where(is_alpha_ngram(F.col("ngram"), strict)), by_n=False)
+    parsed = parse_ngram_records(records).where(is_alpha_ngram(F.col("ngram"), strict))
+    return sum_ngram_counts(_distinct_counts(parsed), by_n=False)
 
 
 def per_n_summary(records: DataFrame) -> DataFrame:

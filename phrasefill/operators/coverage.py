@@ -6,9 +6,8 @@ store; one that illustrates a single key may be pruned from the example lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phrasefill.operators.store import cell_example_pairs
 from phrasefill.session import work_root
@@ -59,59 +58,47 @@ def prune_example_lists(parsed_cells: DataFrame, keep: DataFrame) -> DataFrame:
                     F.size("idx").cast("int").alias("n_ids")))
 
 
-COVER_BUFFER = 2000
+def greedy_cover(pairs: DataFrame, work_path: str) -> DataFrame:
+    """Greedy set cover of query keys by sentences: each step takes the sentence
+    covering the most uncovered keys, ties by the smaller id. Returns ``step,
+    sentence_id, n_new, n_covered``.
 
-
-def greedy_cover(pairs: DataFrame, work_path: str, buffer: int = COVER_BUFFER) -> DataFrame:
-    """Greedy set cover of query keys by sentences, exactly as the sequential
-    rule picks: each step takes the sentence covering the most uncovered keys,
-    ties by the smaller id. Returns ``step, sentence_id, n_new, n_covered``.
-
-    Each round Spark computes every sentence's gain over the pairs still
-    uncovered and keeps the ``buffer`` best as candidates (ordered by gain,
-    then id), with their keys. The greedy steps are then replayed on those
-    candidates for as long as the best one still ranks at or above the last
-    candidate's original gain: no sentence outside the buffer can beat it, as
-    gains only shrink. Covered keys are removed and the remaining pairs are
-    checkpointed, so lineage stays one round long. Only the buffer's rows ever
-    reach the driver; picks are written out round by round.
+    A sentence's gain only shrinks as keys are covered. So a sentence that
+    ranks first for each of its uncovered keys will be taken with just these
+    keys, whatever is taken before it. Every round takes all such sentences at
+    once; they share no key. Steps are numbered at the end, by gain and id.
     """
     spark = pairs.sparkSession
     work_root(spark)
-    remaining = pairs.select("query_key", "sentence_id").distinct().checkpoint()
-    pick_schema = T.StructType([T.StructField("step", T.IntegerType()),
-                                T.StructField("sentence_id", T.LongType()),
-                                T.StructField("n_new", T.LongType()),
-                                T.StructField("n_covered", T.LongType())])
-    step, covered_total, round_no = 0, 0, 0
     out = new_attempt(work_path, "greedy_cover")
-    spark.createDataFrame([], pick_schema).write.parquet(f"{out}/round=0")
-    while True:
-        gains = remaining.groupBy("sentence_id").agg(F.count(F.lit(1)).alias("gain"))
-        top = gains.orderBy(F.desc("gain"), F.asc("sentence_id")).limit(buffer).collect()
-        if not top:
-            break
-        exhaustive = len(top) < buffer
-        last = (top[-1]["gain"], -top[-1]["sentence_id"])
-        top_df = spark.createDataFrame([(r["sentence_id"],) for r in top], "sentence_id bigint")
-        keys: dict[int, set] = {r["sentence_id"]: set() for r in top}
-        for r in remaining.join(F.broadcast(top_df), "sentence_id").collect():
-            keys[r["sentence_id"]].add(r["query_key"])
-        picks, newly = [], set()
-        while keys:
-            best = max(keys, key=lambda s: (len(keys[s]), -s))
-            gain = len(keys[best])
-            if gain == 0 or (not exhaustive and (gain, -best) < last):
-                break
-            taken = keys.pop(best)
-            newly |= taken
-            for other in keys.values():
-                other -= taken
-            step += 1
-            covered_total += gain
-            picks.append((step, best, gain, covered_total))
+    schema = "sentence_id bigint, n_new bigint"
+    spark.createDataFrame([], schema).write.parquet(f"{out}/picks/round=0")
+    remaining = pairs.select("query_key", "sentence_id").distinct().checkpoint()
+    round_no = 0
+    while not remaining.isEmpty():
         round_no += 1
-        spark.createDataFrame(picks, pick_schema).write.parquet(f"{out}/round={round_no}")
-        done = spark.createDataFrame([(k,) for k in newly], "query_key string")
-        remaining = remaining.join(F.broadcast(done), "query_key", "left_anti").checkpoint()
-    return spark.read.schema(pick_schema).parquet(out).select("step", "sentence_id", "n_new", "n_covered")
+        gains = remaining.groupBy("sentence_id").agg(F.count(F.lit(1)).alias("n_new"))
+        first = remaining.join(gains, "sentence_id").groupBy("query_key").agg(
+            F.max(F.struct("n_new", (-F.col("sentence_id")).alias("minus_id"))).alias("first"))
+        (first.select((-F.col("first.minus_id")).alias("sentence_id"), "first.n_new")
+         .groupBy("sentence_id", "n_new").agg(F.count(F.lit(1)).alias("leads")).where("leads = n_new")
+         .select("sentence_id", "n_new").write.parquet(f"{out}/picks/round={round_no}"))
+        picked = spark.read.schema(schema).parquet(f"{out}/picks/round={round_no}")
+        covered = remaining.join(picked, "sentence_id", "left_semi").select("query_key")
+        remaining = remaining.join(covered, "query_key", "left_anti").checkpoint()
+
+    # Ranges of the final order are numbered side by side, each from where the ones before it end.
+    order = [F.desc("n_new"), F.asc("sentence_id")]
+    (spark.read.schema(schema).parquet(f"{out}/picks").repartitionByRange(*order)
+     .select("sentence_id", "n_new", F.spark_partition_id().alias("part")).write.parquet(f"{out}/ranges"))
+    picks = spark.read.parquet(f"{out}/ranges")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = picks.groupBy("part").agg(F.count(F.lit(1)).alias("steps"), F.sum("n_new").alias("keys")).select(
+        "part", F.coalesce(F.sum("steps").over(before), F.lit(0)).alias("steps_before"),
+        F.coalesce(F.sum("keys").over(before), F.lit(0)).alias("keys_before"))
+    in_part = Window.partitionBy("part").orderBy(*order)
+    upto = in_part.rowsBetween(Window.unboundedPreceding, 0)
+    return (picks.withColumn("no", F.row_number().over(in_part)).withColumn("keys", F.sum("n_new").over(upto))
+            .join(starts, "part")
+            .select((F.col("steps_before") + F.col("no")).cast("int").alias("step"), "sentence_id", "n_new",
+                    (F.col("keys_before") + F.col("keys")).alias("n_covered")))

@@ -82,11 +82,8 @@ def salt_summary(clustered: DataFrame) -> DataFrame:
 def store_bucket_sizes(cells: DataFrame, buckets: int, target_file_bytes: int) -> DataFrame:
     """Rows, cells and bytes of every salt bucket ``0..buckets-1`` of a store
     (empty ones included), and the files of about ``target_file_bytes`` each
-    bucket needs. A cell's bytes are the UTF-8 bytes of its row key,
-    qualifier and value."""
-    sized = cells.select(
-        F.col("salt").cast("int").alias("bucket"), "row_key",
-        (F.octet_length("row_key") + F.octet_length("qualifier") + F.octet_length("value")).alias("bytes"))
+    bucket needs. ``cells`` has ``salt, row_key, bytes`` per cell."""
+    sized = cells.select(F.col("salt").cast("int").alias("bucket"), "row_key", "bytes")
     per_row = sized.groupBy("bucket", "row_key").agg(F.count(F.lit(1)).alias("c"), F.sum("bytes").alias("b"))
     per = per_row.groupBy("bucket").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

@@ -44,11 +44,14 @@ def distinct_postings(occurrences: DataFrame) -> DataFrame:
 
 
 def ngram_stats(postings: DataFrame) -> DataFrame:
-    """Per n-gram: ``n``, ``n_sentences`` and ``n_occurrences``, without id lists."""
+    """Per n-gram: ``n``, ``n_sentences``, ``n_occurrences`` and ``id_bytes``
+    (the length of its sentences' ids in a cell value, each written ``,SS:ID``),
+    without id lists."""
     return postings.groupBy("ngram").agg(
         F.first("n").cast("int").alias("n"),
         F.count(F.lit(1)).cast("int").alias("n_sentences"),
-        F.sum("n_occurrences").cast("bigint").alias("n_occurrences"))
+        F.sum("n_occurrences").cast("bigint").alias("n_occurrences"),
+        F.sum(F.length(F.col("sentence_id").cast("string")) + 4).alias("id_bytes"))
 
 
 def build_ngram_index(postings: DataFrame) -> DataFrame:

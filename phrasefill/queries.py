@@ -58,6 +58,12 @@ def _joined(spark, d) -> DataFrame:
     return joined_postings(_sentences(spark, d), _totals(spark, d))
 
 
+def _counted_ngrams(spark, d) -> DataFrame:
+    """Counted n-grams found in sentences, one row each: ``ngram, freq, n_sentences, id_bytes``."""
+    return candidates.join_counts_stats(ngrams.ngram_stats(_postings(spark, d)), _alpha_totals(spark, d)).select(
+        "ngram", "freq", "n_sentences", "id_bytes")
+
+
 def _scores(spark, d) -> DataFrame:
     return scoring.score_sentences(scoring.weight_postings(_joined(spark, d)))
 
@@ -196,23 +202,24 @@ def join_counts_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unattested_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted letters-only n-grams that no example sentence contains."""
-    in_sentences = _postings(spark, data_dir).select("ngram").hint("merge")
-    return (_alpha_totals(spark, data_dir).join(in_sentences, "ngram", "left_anti")
+    # Both sides hold an n-gram once. An anti join would be moved below the
+    # totals' aggregation and meet every record of a common n-gram.
+    in_sentences = ngrams.ngram_stats(_postings(spark, data_dir)).select("ngram", "n_sentences").hint("merge")
+    return (_alpha_totals(spark, data_dir).join(in_sentences, "ngram", "left").where("n_sentences IS NULL")
             .select("ngram", "freq", word_count(F.col("ngram")).cast("int").alias("n")))
 
 
 def expand_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each joined n-gram with every word blanked in turn, before key collisions are resolved."""
-    ng = candidates.joined_ngrams(_joined(spark, data_dir)).select("ngram", "freq", "n_sentences")
-    return candidates.expand_candidates(ng).select(
+    return candidates.expand_candidates(_counted_ngrams(spark, data_dir)).select(
         "ngram", "blank_pos", "query_key", "candidate", "freq", "n_sentences")
 
 
 def blank_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query key and candidate pairs made by several n-grams (a literal '_'
     word), and the one the store keeps."""
-    ng = candidates.joined_ngrams(_joined(spark, data_dir)).select("ngram", "freq")
-    return candidates.blank_collisions(candidates.expand_candidates(ng))
+    return candidates.blank_collisions(candidates.expand_candidates(
+        _counted_ngrams(spark, data_dir).select("ngram", "freq")))
 
 
 def weight_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -549,7 +556,7 @@ def reload_answer_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, requests answered by the existing store and by a fresh build,
     and what a reload would gain or lose; only the fresh build's query keys
     are computed, not its id lists."""
-    ng = _joined(spark, data_dir).select("ngram").distinct()
+    ng = _counted_ngrams(spark, data_dir).select("ngram")
     fresh_keys = candidates.expand_candidates(ng).select("query_key")
     return lookup.answer_coverage(_valid(spark, data_dir), _parsed_cells(spark, data_dir), fresh_keys)
 
@@ -560,5 +567,7 @@ def candidate_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     sizing behind splitting buckets into several files as the corpus grows."""
     from phrasefill.sources.store import TARGET_FILE_BYTES
 
-    cells = candidates.candidate_cells(candidates.joined_ngrams(_joined(spark, data_dir)), CANDIDATE_BUCKETS)
-    return layout.store_bucket_sizes(cells, CANDIDATE_BUCKETS, TARGET_FILE_BYTES)
+    out = new_run_dir(spark, "counted_ngrams")
+    _counted_ngrams(spark, data_dir).write.parquet(out)
+    sizes = candidates.candidate_cell_sizes(spark.read.parquet(out), CANDIDATE_BUCKETS)
+    return layout.store_bucket_sizes(sizes, CANDIDATE_BUCKETS, TARGET_FILE_BYTES)

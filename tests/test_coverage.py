@@ -25,10 +25,9 @@ PAIRS = [("a", 5), ("b", 5), ("c", 5), ("a", 1), ("b", 1), ("d", 1), ("e", 2), (
          ("g", 3), ("e", 3), ("h", 4), ("i", 6), ("h", 6), ("j", 7), ("k", 8), ("c", 9)]
 
 
-@pytest.mark.parametrize("buffer", [1, 2, 3, 100])
-def test_greedy_cover_matches_sequential(spark, tmp_path, buffer):
+def test_greedy_cover_matches_sequential(spark, tmp_path):
     df = spark.createDataFrame(PAIRS, "query_key string, sentence_id bigint")
-    got = [tuple(r) for r in coverage.greedy_cover(df, str(tmp_path), buffer).orderBy("step").collect()]
+    got = [tuple(r) for r in coverage.greedy_cover(df, str(tmp_path)).orderBy("step").collect()]
     assert got == brute_force_cover(PAIRS)
 
 
@@ -78,3 +77,8 @@ def test_pruned_example_lists_keep_every_candidate(spark):
                       "w": (9, "9", 0)}
     only_top = coverage.select_covering_sentences(coverage.coverage_pairs(parsed, sentences), top=1)
     assert [tuple(r) for r in only_top.collect()] == [(1, 2)]
+
+
+def test_cover_of_no_pairs_is_empty(spark, tmp_path):
+    df = spark.createDataFrame([], "query_key string, sentence_id bigint")
+    assert coverage.greedy_cover(df, str(tmp_path)).collect() == []

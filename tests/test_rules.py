@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasefill.functions import fragments, salt, salt_width, strip_ascii_controls, tokens
-from phrasefill.operators import candidates, lookup, ngrams, scoring, sentences
+from phrasefill.operators import candidates, counts, lookup, ngrams, scoring, sentences
 from tests import fixtures as fx
 
 
@@ -145,3 +145,13 @@ def test_field_split_matches_regex_rule(spark, value):
         assert row["reason"] is None and row["fields"] == want
     else:
         assert row["reason"] == "short" and len(row["fields"]) < 3
+
+
+@pytest.mark.parametrize("read", [counts.alpha_totals, lambda r: counts.parse_ngram_records(r).select("ngram"),
+                                  counts.ngram_totals])
+def test_bad_count_stops_every_reader(spark, read):
+    # A record broken on purpose: its n-gram has a digit and its count is not a number.
+    bad = fx.records_df(spark, ["a 1\t2000\txx", "a b\t2000\t3"])
+    with pytest.raises(Exception, match="bad match count"):
+        read(bad).collect()
+    assert counts.ngram_totals(bad, on_error="drop").count() == 1
