@@ -18,6 +18,7 @@ from phrasefill.operators import (candidates, counts, coverage, layout, lookup,
                                   scoring, sentences, sketches, store)
 from phrasefill.plans.candidates import build_candidates, joined_postings, write_scores
 from phrasefill.plans.counts import run_ngram_count_ingestion
+from phrasefill.plans.point_lookup import look_up_phrases, write_scored_sentence_store
 from phrasefill.plans.refresh import run_full_index_refresh
 from phrasefill.plans.sentences import run_sentence_table_build
 from phrasefill.plans.upsert import newest_view, upsert_cells
@@ -29,6 +30,7 @@ from phrasefill.sources.tables import read_table
 
 SENTENCE_BUCKETS = 70
 CANDIDATE_BUCKETS = 98
+SAMPLE_PHRASES = ("the ___ of", "___ of the", "of ___", "different ___ them")
 
 
 # Shared inputs --------------------------------------------------------------
@@ -387,7 +389,7 @@ def _scored_sentences(spark, d, out: str, ids: DataFrame | None = None) -> DataF
     sents.write.parquet(f"{out}/sentences")
     sents = spark.read.parquet(f"{out}/sentences")
     scores = scoring.score_sentences(scoring.weight_postings(joined_postings(sents, _totals(spark, d))))
-    (sents.join(scores.select("sentence_id", "score_e12"), "sentence_id", "left")
+    (sents.join(scores.select("sentence_id", scoring.ranking_score().alias("score_e12")), "sentence_id", "left")
      .select("sentence_id", "sentence", "score_e12").write.parquet(f"{out}/scored"))
     return spark.read.parquet(f"{out}/scored")
 
@@ -454,6 +456,22 @@ def phrase_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.answer_requests(valid, answers)
 
 
+def store_point_lookup(spark: SparkSession, data_dir: str, phrases: tuple[str, ...] = SAMPLE_PHRASES) -> DataFrame:
+    """Top candidates with example texts for a few phrases, read from a freshly
+    built candidate store and sentence store."""
+    out = new_run_dir(spark, "point_lookup_stores")
+    _build_store(spark, data_dir, out)
+    write_scored_sentence_store(_sentences(spark, data_dir), spark.read.parquet(f"{out}/scores/table"),
+                                f"{out}/sentences")
+    return look_up_phrases(spark, list(phrases), f"{out}/store", f"{out}/sentences")
+
+
+def stored_query_keys(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The query keys the existing store answers, saved once at the new path ``out``."""
+    _parsed_cells(spark, data_dir).select("query_key").distinct().write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def lookup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored candidate of every validly requested query key, with the key's request count."""
     return lookup.lookup_candidates(_valid(spark, data_dir), _parsed_cells(spark, data_dir))

@@ -5,24 +5,21 @@ batches of ``batch_size`` with idempotent set-many calls, retries a failed batch
 with back-off, and closes the client. Because a set of the same pair is a no-op,
 a rerun after a stop simply resends everything.
 
-The default client writes batches as JSON-lines files in a folder, named by a
-hash of their content, so resending a batch finds its file already there. It serves
-tests and local runs; on a cluster, pass a factory for the real store's client
-(for example a Redis pipeline), which must have ``set_many(pairs)`` and
-``close()``.
+The default client writes batches as JSON-lines files in a shared folder, with
+the time they were sent; the value sent last counts. For another store pass a
+factory for its client (for example a Redis pipeline), which must have
+``set_many(pairs)`` and ``close()``.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import sys
 import time
 import uuid
-from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,32 +28,27 @@ from pyspark.sql import types as T
 PAIR_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
+    T.StructField("sent_at", T.LongType()),
 ])
 
 
 class FileKeyValueClient:
-    """Keeps pairs as JSON-lines batch files under ``root``."""
+    """Keeps pairs as JSON-lines batch files under ``root``, a path or address
+    that all workers share (``hdfs:``, ``s3:``, ``gs:``, ``file:``). An address
+    of another kind is an error."""
 
     def __init__(self, root: str):
-        # Spark paths may carry a file: scheme; the client writes local files.
-        self.root = urlparse(root).path if root.startswith("file:") else root
-        os.makedirs(self.root, exist_ok=True)
+        self.files, self.root = FileSystem.from_uri(root)
+        self.files.create_dir(self.root)
 
     def set_many(self, pairs: list[tuple[str, str]]) -> None:
-        body = "".join(json.dumps({"key": k, "value": v}) + "\n" for k, v in pairs)
-        name = hashlib.sha1(body.encode("utf-8")).hexdigest() + ".json"
-        target = os.path.join(self.root, name)
-        if os.path.exists(target):
-            return  # the same batch was sent before; its file already holds these pairs
-        tmp = os.path.join(self.root, f".{name}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(body)
-        try:
-            os.link(tmp, target)  # atomic, and never replaces an existing file
-        except FileExistsError:
-            pass
-        finally:
-            os.remove(tmp)  # the temporary file this call just made
+        sent_at = time.time_ns()
+        body = "".join(json.dumps({"key": k, "value": v, "sent_at": sent_at}) + "\n" for k, v in pairs)
+        name = f"{sent_at}-{uuid.uuid4().hex}.json"
+        hidden = f"{self.root}/.{name}.tmp"  # not read until it is whole
+        with self.files.open_output_stream(hidden) as out:
+            out.write(body.encode("utf-8"))
+        self.files.move(hidden, f"{self.root}/{name}")
 
     def close(self) -> None:
         pass
@@ -114,6 +106,6 @@ def export_key_values(pairs: DataFrame, client_factory: Callable, batch_size: in
 
 
 def read_file_store(spark: SparkSession, root: str) -> DataFrame:
-    """The pairs held by a ``FileKeyValueStore`` folder, one row per key."""
+    """The pairs held by a ``FileKeyValueStore`` folder: each key with the value sent last."""
     raw = spark.read.schema(PAIR_SCHEMA).json(root)
-    return raw.groupBy("key").agg(F.max("value").alias("value"))
+    return raw.groupBy("key").agg(F.max_by("value", "sent_at").alias("value"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from phrasefill.functions import salt
 from phrasefill.sources.layout import write_layout
 
 
@@ -73,9 +75,11 @@ def write_keyed_store(df: DataFrame, path: str, buckets: int, key_column: str,
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store back; ``salt`` is taken from the row key as text."""
-    df = spark.read.parquet(path)
-    return df.withColumn("salt", F.substring_index("row_key", ":", 1))
+    """Read a store back. ``salt`` stays a partition column, so a filter on it
+    skips whole buckets, and stays text ('07', not 7)."""
+    found = spark.read.parquet(path).schema
+    return spark.read.schema(T.StructType([
+        T.StructField(f.name, T.StringType() if f.name == "salt" else f.dataType) for f in found])).parquet(path)
 
 
 def lookup_salts(store: DataFrame, salts: list[str]) -> DataFrame:
@@ -83,6 +87,14 @@ def lookup_salts(store: DataFrame, salts: list[str]) -> DataFrame:
     return store.where(F.col("salt").isin(salts))
 
 
+def prune_to_salts(df: DataFrame, salt_col: str, keys: DataFrame, key_col: str, buckets: int) -> DataFrame:
+    """Keep the partitions of ``df`` (partitioned by ``salt_col``) that the
+    distinct ``keys`` fall in. At most ``buckets`` salt values reach the
+    driver, and the filter on the partition column prunes whole folders."""
+    wanted = [r[0] for r in keys.select(salt(F.col(key_col), buckets)).distinct().collect()]
+    return df.where(F.col(salt_col).isin(wanted))
+
+
 def scan_store(store: DataFrame) -> DataFrame:
     """Each row key of a store once. Every bucket is scanned in parallel and
     the keys are de-duplicated by a distributed aggregate; none reaches the

@@ -223,6 +223,21 @@ REFERENCE_SQL = {
         FROM expanded GROUP BY query_key, candidate HAVING count(*) >= 2""",
     "candidate_store_build": _with(R, S, N, C) + """
         SELECT row_key, query_key, family, qualifier, freq, n_ids, value FROM cells""",
+    "store_point_lookup": _with(R, S, N, C, """
+        asked(phrase, query_key) AS (VALUES ('the ___ of', 'the,_,of'), ('___ of the', '_,of,the'),
+          ('of ___', 'of,_'), ('different ___ them', 'different,_,them')),
+        top AS (
+          SELECT * FROM (
+            SELECT phrase, query_key, candidate, freq, ids,
+                   row_number() OVER (PARTITION BY phrase ORDER BY freq DESC, candidate)::INTEGER AS rank
+            FROM asked JOIN resolved USING (query_key)) WHERE rank <= 10),
+        examples AS (
+          SELECT phrase, rank, sentence, row_number() OVER (
+            PARTITION BY phrase, rank ORDER BY score_e12 DESC NULLS FIRST, sentence_id) AS o
+          FROM (SELECT phrase, rank, unnest(ids) AS sentence_id FROM top)
+          JOIN sentences USING (sentence_id) JOIN scores USING (sentence_id))""") + """
+        SELECT phrase, query_key, rank, candidate, freq, list(sentence ORDER BY o) AS examples
+        FROM top JOIN examples USING (phrase, rank) WHERE o <= 3 GROUP BY ALL""",
     "store_latest_cells": _with(ST) + """
         SELECT row_key, family, qualifier, salt, query_key, version, freq,
                len(example_ids)::INTEGER AS n_ids, example_ids FROM parsed""",

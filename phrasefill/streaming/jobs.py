@@ -7,24 +7,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasefill.functions import salt
 from phrasefill.operators import counts, lookup, sentences
 from phrasefill.sources.sentence_text import format_sentence_line
-from phrasefill.sources.store import cluster_by_salt
+from phrasefill.sources.store import cluster_by_salt, prune_to_salts
 from phrasefill.sources.tables import NGRAM_RECORDS, PARAGRAPHS, PHRASE_LOOKUPS, STORE_CELLS
 from phrasefill.sources.commits import mark_committed
 from phrasefill.streaming.sinks import batch_attempt, current_view, read_log, start, start_foreach
 
-FILES_PER_BATCH = 1
 CANDIDATE_BUCKETS = 98
 SENTENCE_BUCKETS = 70
 
 
 def _source(spark: SparkSession, path: str, schema, kw: dict) -> DataFrame:
-    """The source folder as a stream; ``files_per_batch`` in ``kw`` (taken out
-    of it) caps the files read per micro-batch."""
-    files = kw.pop("files_per_batch", FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
+    """The source folder as a stream. A micro-batch takes all new files, or
+    ``files_per_batch`` of them if ``kw`` has it (it is taken out)."""
+    reader = spark.readStream.schema(schema)
+    if files := kw.pop("files_per_batch", None):
+        reader = reader.option("maxFilesPerTrigger", files)
+    return reader.parquet(path)
 
 
 # Requests ---------------------------------------------------------------------
@@ -40,15 +40,6 @@ def read_lookup_dedup(spark, out) -> DataFrame:
     return read_log(spark, out).drop("batch_id")
 
 
-
-def prune_to_salts(df: DataFrame, salt_col: str, keys: DataFrame, key_col: str, buckets: int) -> DataFrame:
-    """Keep the partitions of ``df`` (partitioned by ``salt_col``) that the
-    distinct ``keys`` fall in. At most ``buckets`` salt values reach the
-    driver, and the filter on the partition column prunes whole folders."""
-    wanted = [r[0] for r in keys.select(salt(F.col(key_col), buckets)).distinct().collect()]
-    return df.where(F.col(salt_col).isin(wanted))
-
-
 def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences: DataFrame,
                         out, checkpoint, **kw):
     """Answer each new request against the static store.
@@ -105,16 +96,22 @@ def start_query_popularity(spark, source, out, checkpoint, watermark: str | None
     Two stateful queries share the source: one counts distinct requests, the
     other distinct sessions; each is one de-duplication and one count, which
     Structured Streaming supports in update mode. Without ``watermark``
-    every hour stays open for late requests.
+    every hour stays open for late requests; with it, hours and seen ids older
+    than the watermark leave the state.
     """
-    base = _valid_stream(spark, source, kw).withColumn(
-        "window_start", F.window("asked_at", "1 hour").start)
+    base = _valid_stream(spark, source, kw)
     if watermark:
         base = base.withWatermark("asked_at", watermark)
-    requests = (base.dropDuplicates(["lookup_id"])
-                .groupBy("window_start", "query_key").agg(F.count(F.lit(1)).alias("n_requests")))
-    sessions = (base.dropDuplicates(["window_start", "query_key", "session"])
-                .groupBy("window_start", "query_key").agg(F.count(F.lit(1)).alias("n_sessions")))
+    # The whole window column carries the watermark (its start would not), and
+    # must be the only one that does.
+    base = base.select(F.window("asked_at", "1 hour").alias("hour"), "query_key", "lookup_id", "session")
+
+    def per_hour(distinct: DataFrame, name: str) -> DataFrame:
+        return distinct.groupBy("hour", "query_key").agg(F.count(F.lit(1)).alias(name)).select(
+            F.col("hour.start").alias("window_start"), "query_key", name)
+
+    requests = per_hour(base.dropDuplicates(["lookup_id", "hour"]), "n_requests")
+    sessions = per_hour(base.dropDuplicates(["hour", "query_key", "session"]), "n_sessions")
     root = out.rstrip("/")
     cp = checkpoint.rstrip("/")
     return [start(requests, f"{root}/requests", f"{cp}/requests", "update", **kw),

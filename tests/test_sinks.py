@@ -231,3 +231,46 @@ def test_file_store_accepts_file_scheme(spark, tmp_path):
     pairs = spark.createDataFrame([("k", "v")], "key string, value string")
     export_key_values(pairs, FileKeyValueStore(f"file:{tmp_path}/kv"))
     assert [tuple(r) for r in read_file_store(spark, f"file:{tmp_path}/kv").collect()] == [("k", "v")]
+
+
+def test_latest_value_sent_counts(spark, tmp_path):
+    for value in ("9", "10", "9", "10"):
+        pairs = spark.createDataFrame([("k", value)], "key string, value string")
+        export_key_values(pairs, FileKeyValueStore(f"{tmp_path}/kv"))
+        assert [tuple(r) for r in read_file_store(spark, f"{tmp_path}/kv").collect()] == [("k", value)]
+
+
+def test_file_store_refuses_addresses_it_cannot_reach(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    with pytest.raises(Exception, match="(?i)unrecognized"):
+        FileKeyValueStore("unknown://host/kv")()
+    assert os.listdir(tmp_path) == []
+
+
+@pytest.mark.parametrize("name", ["sentence_score_export", "candidate_kv_export", "sentence_kv_export"])
+def test_exports_fill_the_store_with_their_rows(spark, data_root, monkeypatch, tmp_path, name):
+    from phrasefill import queries
+
+    monkeypatch.setattr(queries, "new_run_dir", lambda _, run: f"{tmp_path}/{run}")
+    sent = sorted(map(tuple, getattr(queries, name)(spark, f"{data_root}/odd").collect()))
+    (root,) = glob.glob(f"{tmp_path}/*/store")
+    assert sent and sorted(map(tuple, read_file_store(spark, root).collect())) == sent
+
+
+def test_point_lookup_reads_only_its_buckets(spark, tmp_path):
+    from phrasefill.plans.candidates import build_candidates
+    from phrasefill.plans.point_lookup import look_up_phrases, write_scored_sentence_store
+    from phrasefill.operators import counts, sentences
+
+    table = sentences.sentence_table(fx.paragraphs_df(spark))
+    build_candidates(spark, table, counts.ngram_totals(fx.records_df(spark)), f"{tmp_path}/work",
+                     f"{tmp_path}/store", f"{tmp_path}/scores")
+    write_scored_sentence_store(table, spark.read.parquet(f"{tmp_path}/scores/table"), f"{tmp_path}/sentences")
+    phrases = ["different _ them", "different _ them", "___ sunshine", "Different _ them", "no blank"]
+    got = look_up_phrases(spark, phrases, f"{tmp_path}/store", f"{tmp_path}/sentences")
+    rows = {(r["phrase"], r["rank"]): (r["candidate"], r["freq"], len(r["examples"])) for r in got.collect()}
+    assert rows == {("different _ them", 1): ("from", 100, 2), ("different _ them", 2): ("to", 10, 1),
+                    ("___ sunshine", 1): ("bright", 40, 2), ("___ sunshine", 2): ("warm", 20, 1),
+                    ("___ sunshine", 3): ("Bright", 4, 1)}
+    assert "PartitionFilters: [isnotnull(salt" in got._jdf.queryExecution().toString() or \
+        "PartitionFilters: [salt" in got._jdf.queryExecution().toString()

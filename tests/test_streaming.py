@@ -60,3 +60,24 @@ def test_streaming_lookups_answer_once_and_quarantine(spark, tmp_path):
     assert got == [(1, 1, "from", "2000000"), (1, 2, "to", "3000000")]
     assert [(r["lookup_id"], r["reason"]) for r in jobs.read_invalid_lookups(spark, out).collect()] == [
         (2, "no_blank")]
+
+
+def test_watermark_frees_old_hours(spark, tmp_path):
+    import datetime as dt
+
+    from phrasefill.sources.tables import PHRASE_LOOKUPS
+
+    src = f"{tmp_path}/src"
+    held = []
+    for day in (1, 2, 3, 4):
+        t = dt.datetime(2026, 3, day)
+        # Requests made up for the test.
+        rows = [(day * 100 + i, f"s{i}", "the ___ of", t + dt.timedelta(minutes=i), t, None) for i in range(50)]
+        spark.createDataFrame(rows, PHRASE_LOOKUPS).coalesce(1).write.mode("append").parquet(src)
+        started = jobs.start_query_popularity(spark, src, f"{tmp_path}/out", f"{tmp_path}/cp", watermark="1 hour")
+        run_until_done(*started)
+        held.append([sum(s["numRowsTotal"] for s in q.lastProgress["stateOperators"]) for q in started])
+    assert all(total < 110 for total in held[-1])  # one day's ids and hours, not four
+    got = jobs.read_query_popularity(spark, f"{tmp_path}/out").collect()
+    assert sorted((r["window_start"].day, r["n_requests"], r["n_sessions"]) for r in got) == [
+        (day, 50, 50) for day in (1, 2, 3, 4)]
