@@ -52,10 +52,7 @@ def write_scores(scores: DataFrame, text_path: str, table_path: str) -> DataFram
     once. Both paths must be new. Returns the saved table."""
     scores.write.parquet(table_path)
     saved = scores.sparkSession.read.parquet(table_path)
-    lines = score_lines(saved)
-    if lines.rdd.getNumPartitions() > MAX_SCORE_FILES:
-        lines = lines.coalesce(MAX_SCORE_FILES)
-    lines.write.text(text_path)
+    score_lines(saved).coalesce(MAX_SCORE_FILES).write.text(text_path)
     return saved
 
 

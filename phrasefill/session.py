@@ -38,13 +38,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for saved intermediate tables and checkpoints.
 
     Uses ``spark.checkpoint.dir`` as the cluster names it. Only when it is
-    unset (a laptop or a test) does it fall back to a folder under the
-    warehouse directory and register that as the checkpoint folder.
+    unset on a single machine (a laptop or a test) does it fall back to a folder
+    under the warehouse directory and register that as the checkpoint folder. A
+    cluster without the setting is an error: its workers share no such folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all workers share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_phrasefill_work"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
