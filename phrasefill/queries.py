@@ -397,9 +397,12 @@ def _scored_sentences(spark, d, out: str, ids: DataFrame | None = None) -> DataF
 def _top_cells(spark, d, out: str, keys: DataFrame | None = None) -> DataFrame:
     """The top ten cells of every stored key (or of ``keys`` only), saved:
     ``query_key, rank, candidate, freq, example_ids``."""
-    cells = _parsed_cells(spark, d)
-    if keys is not None:
-        cells = cells.join(keys.select("query_key").distinct(), "query_key", "left_semi")
+    versions = read_table(spark, d, "store_cells")
+    if keys is not None:  # before the newest versions are sought, so other keys' cells are not shuffled
+        asked = keys.select(F.col("query_key").alias("asked_key")).distinct()
+        versions = versions.join(asked, F.expr("substr(row_key, instr(row_key, ':') + 1)") == F.col("asked_key"),
+                                 "left_semi")
+    cells = store.parse_cells(store.latest_cells(versions))
     (lookup.rank_candidates(cells).select("query_key", "rank", F.col("qualifier").alias("candidate"),
                                           "freq", "example_ids").write.parquet(f"{out}/top"))
     return spark.read.parquet(f"{out}/top")
