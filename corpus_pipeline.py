@@ -37,11 +37,17 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents the mix takes words of, with ``taken_words`` (repeats counted), and the
-    schedule's first slot that uses them."""
-    taken = mixing.mix_totals(mixing.mix_pieces(docs)).where("taken > 0").select(
-        F.col("doc_id").alias("taken_id"), F.col("taken").alias("taken_words"), "first_slot")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
+    """The documents the mix takes words of, with ``taken_words`` (repeats counted) and
+    ``first_slot``, the schedule's first slot that uses them.
+
+    Rows that repeat an id all stay and show what the mix takes of them together.
+    Columns of these two names in ``docs`` are replaced.
+    """
+    taken = (mixing.mix_totals(mixing.mix_pieces(docs)).groupBy(F.col("doc_id").alias("mixed_id"))
+             .agg(F.sum("taken").alias("taken_words"), F.min("first_slot").alias("first_slot"))
+             .where("taken_words > 0"))
+    docs = docs.drop("taken_words", "first_slot")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"])).drop(taken["mixed_id"])
 
 
 STAGES = [
