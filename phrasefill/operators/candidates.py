@@ -78,19 +78,26 @@ def expand_candidates(ngrams: DataFrame) -> DataFrame:
             .withColumn("blank_pos", F.col("blank_pos").cast("int")))
 
 
-def resolve_collisions(candidates: DataFrame) -> DataFrame:
-    """One row per (query_key, candidate): the higher freq wins, then the
-    smaller n-gram text.
+def lost_blanks(counted: DataFrame) -> DataFrame:
+    """``ngram, lost``: blank positions at which another n-gram keeps the cell.
 
     Two different n-grams give the same (query_key, candidate) only when both
-    hold a literal '_' word, so only those rare rows are shuffled and ranked;
-    all others pass straight through.
+    hold a literal '_' word. Of those the higher freq wins, then the smaller
+    n-gram text. Only these rare n-grams, without their id lists, are shuffled
+    and ranked. ``counted`` has ``ngram`` and ``freq``; repeated rows do no harm.
     """
-    plain = candidates.where(~F.col("_has_blank_word"))
-    risky = candidates.where(F.col("_has_blank_word"))
-    w = Window.partitionBy("query_key", "candidate").orderBy(F.desc("freq"), F.asc("ngram"))
-    kept = risky.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return plain.unionByName(kept)
+    risky = expand_candidates(counted.where(F.col("ngram").contains(BLANK_TOKEN)).select("ngram", "freq").distinct())
+    w = Window.partitionBy("query_key", "candidate").orderBy(F.desc("freq"), F.asc("ngram"), F.asc("blank_pos"))
+    beaten = risky.where("_has_blank_word").withColumn("_rn", F.row_number().over(w)).where("_rn > 1")
+    return beaten.groupBy("ngram").agg(F.collect_set("blank_pos").alias("lost"))
+
+
+def stored_candidates(ngrams: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """``expand_candidates`` without the rows that lose a collision, in one pass
+    over ``ngrams``. ``counted`` names a cheaper source of their ``ngram, freq``."""
+    lost = lost_blanks(ngrams if counted is None else counted)
+    expanded = expand_candidates(ngrams.join(lost, "ngram", "left"))
+    return expanded.where(F.col("lost").isNull() | ~F.array_contains("lost", F.col("blank_pos"))).drop("lost")
 
 
 def blank_collisions(candidates: DataFrame) -> DataFrame:
@@ -109,20 +116,21 @@ def candidate_cell_sizes(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS) ->
     from n-grams with ``freq`` and ``id_bytes``: the UTF-8 bytes of row key,
     qualifier and value."""
     s = salt(F.col("query_key"), buckets)
-    keyed = resolve_collisions(expand_candidates(ngrams)).withColumn("salt", s).withColumn(
+    keyed = stored_candidates(ngrams).withColumn("salt", s).withColumn(
         "row_key", F.concat("salt", F.lit(":"), F.col("query_key")))
     return keyed.select("salt", "row_key", (
         F.octet_length("row_key") + F.octet_length("candidate")
         + F.length(F.col("freq").cast("string")) + F.col("id_bytes")).alias("bytes"))
 
 
-def candidate_cells(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS) -> DataFrame:
-    """Store cells from joined n-grams (with ``salted_ids``).
+def candidate_cells(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS,
+                    counted: DataFrame | None = None) -> DataFrame:
+    """Store cells from joined n-grams (with ``salted_ids``); ``counted`` as in ``stored_candidates``.
 
     ``row_key = salt(query_key):query_key``, ``qualifier`` the candidate and
     ``value = freq,SS:ID,SS:ID,...`` with ids ascending.
     """
-    resolved = resolve_collisions(expand_candidates(ngrams))
+    resolved = stored_candidates(ngrams, counted)
     s = salt(F.col("query_key"), buckets)
     return resolved.select(
         s.alias("salt"),
@@ -133,3 +141,10 @@ def candidate_cells(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS) -> Data
         "freq",
         F.size("salted_ids").cast("int").alias("n_ids"),
         F.concat_ws(",", F.col("freq").cast("string"), F.col("salted_ids")).alias("value"))
+
+
+def usage_cells(usage: DataFrame) -> DataFrame:
+    """Each stored candidate with the years its n-gram was in use, from n-grams
+    with ``freq, first_year, last_year, median_year``."""
+    return stored_candidates(usage).select(
+        "query_key", "candidate", "ngram", "freq", "first_year", "last_year", "median_year")

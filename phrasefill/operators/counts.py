@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from phrasefill.functions import is_alpha_ngram
 
@@ -147,3 +148,22 @@ def per_n_summary(records: DataFrame) -> DataFrame:
         F.count("ngram").cast("bigint").alias("n_ngrams"),
         F.sum("freq").cast("bigint").alias("total_freq")).select(
         F.col("n").cast("int"), "n_records", "n_rejected", "n_ngrams", "total_freq")
+
+
+def usage_years(records: DataFrame) -> DataFrame:
+    """When books used each letters-only n-gram: ``ngram, freq, first_year,
+    last_year, median_year``.
+
+    ``median_year`` is the first year by which at least half of all occurrences
+    had appeared. Records are summed per year before the window, so even a
+    common n-gram reaches it as one row per year.
+    """
+    parsed = parse_ngram_records(records).where(is_alpha_ngram(F.col("ngram")))
+    yearly = (parsed.repartition("shard", "rec_key").distinct()
+              .groupBy("ngram", "year").agg(F.sum("count").alias("count")))
+    ngram = Window.partitionBy("ngram")
+    upto = F.sum("count").over(ngram.orderBy("year"))
+    total = F.sum("count").over(ngram)
+    return (yearly.select("*", upto.alias("upto"), total.alias("freq")).groupBy("ngram").agg(
+        F.first("freq").alias("freq"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min(F.when(F.col("upto") >= F.col("freq") - F.col("upto"), F.col("year"))).alias("median_year")))

@@ -170,6 +170,32 @@ def lookup_misses(valid: DataFrame, parsed_cells: DataFrame) -> DataFrame:
         F.min("asked_at").alias("first_asked_at"))
 
 
+def phrase_parts(keys: DataFrame) -> DataFrame:
+    """The shorter phrases inside each query key: runs of its words that hold the
+    blank, of two words or more but not all. ``query_key, n_words, start, part_key``."""
+    words = F.split("query_key", ",")
+    blank = F.array_position(words, "_").cast("int")
+    cut = (keys.select("query_key", words.alias("words"), blank.alias("blank"))
+           .select("*", F.explode(F.sequence(F.lit(1), F.col("blank"))).alias("start"))
+           .select("*", F.explode(F.sequence(F.col("blank"), F.size("words"))).alias("end")))
+    length = F.col("end") - F.col("start") + 1
+    return cut.where((length >= 2) & (length < F.size("words"))).select(
+        "query_key", length.alias("n_words"), "start",
+        F.array_join(F.slice("words", F.col("start"), length), ",").alias("part_key"))
+
+
+def back_off(misses: DataFrame, parsed_cells: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Candidates for query keys the store lacks, from the longest part of the
+    phrase that it holds (ties: the earliest). ``misses`` has ``query_key`` and
+    ``n_requests``; keys without such a part are left out."""
+    held = phrase_parts(misses).join(parsed_cells.select(F.col("query_key").alias("part_key")), "part_key", "left_semi")
+    best = held.groupBy("query_key").agg(F.max_by("part_key", F.struct("n_words", -F.col("start"))).alias("part_key"))
+    wanted = best.select(F.col("part_key").alias("query_key")).distinct()
+    top = top_candidates(parsed_cells.join(wanted, "query_key", "left_semi"), k).withColumnRenamed("query_key", "part_key")
+    return best.join(top, "part_key").join(misses.select("query_key", "n_requests"), "query_key").select(
+        "query_key", "part_key", "rank", "candidate", "freq", "n_requests")
+
+
 def query_popularity_daily(valid: DataFrame) -> DataFrame:
     """Requests, sessions and picks per (UTC event day, query key)."""
     return valid.groupBy(utc_day("asked_at").alias("day"), "query_key").agg(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasefill.functions import WORD_PATTERN, fragments, salt, strip_ascii_controls, tokens
-from phrasefill.session import spread_if_narrow
 
 SENTENCE_BUCKETS = 70
 MIN_LENGTH_EXCLUSIVE = 50
@@ -24,8 +23,6 @@ MAX_PARA_ID = (2 ** 63 - 1) // ID_STRIDE - 1
 def split_sentences(paragraphs: DataFrame, id_col: str = "para_id",
                     text_col: str = "text") -> DataFrame:
     """One row per raw fragment: ``para_id, pos, fragment`` (untrimmed)."""
-    if not paragraphs.isStreaming:
-        paragraphs = spread_if_narrow(paragraphs)
     return paragraphs.select(
         F.col(id_col).alias("para_id"),
         F.posexplode(fragments(F.col(text_col))).alias("pos", "fragment"))

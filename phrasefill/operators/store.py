@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasefill.functions import salt
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 
 
@@ -99,3 +101,30 @@ def store_diff(old_latest: DataFrame, new_cells: DataFrame) -> DataFrame:
               .when(F.col("old_value") != F.col("new_value"), F.lit("changed")))
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select(*CELL_KEY, "change", "old_value", "new_value"))
+
+
+def repair_cells(cells: DataFrame, sentence_ids: DataFrame, buckets: int, sentence_buckets: int) -> DataFrame:
+    """Cells that point reads find: ``salt, row_key, query_key, family, qualifier, version, value, n_dropped``.
+
+    Of a cell's versions, under whatever salt, the newest stays (ties: the
+    smaller row key) and gets the right salt. Example ids keep their order, once
+    each; ids without a sentence are left out and counted in ``n_dropped``.
+    """
+    key = ["query_key", "family", "qualifier"]
+    newest = (cells.withColumn("query_key", F.expr("substr(row_key, instr(row_key, ':') + 1)")).groupBy(*key)
+              .agg(F.min_by("value", F.struct(-F.unix_micros("version"), "row_key")).alias("value"),
+                   F.max("version").alias("version")))
+    fields = F.split("value", ",")
+    ids = newest.select(*key, "version", fields[0].alias("freq"),
+                        F.posexplode_outer(F.slice(fields, 2, F.size(fields))).alias("place", "salted"))
+    cell = [*key, "version", "freq"]
+    once = (ids.withColumn("sentence_id", F.substring_index("salted", ":", -1).try_cast("bigint"))
+            .groupBy(*cell, "sentence_id").agg(F.min("place").alias("place")))
+    known = sentence_ids.select("sentence_id", F.lit(True).alias("known"))
+    row_id = F.concat(salt(F.col("sentence_id"), sentence_buckets), F.lit(":"), F.col("sentence_id").cast("string"))
+    kept = once.join(known, "sentence_id", "left").groupBy(*cell).agg(
+        F.array_sort(F.collect_list(F.when(F.col("known"), F.struct("place", row_id.alias("row_id"))))).alias("ids"),
+        F.count(F.when(F.col("known").isNull(), F.col("sentence_id"))).cast("int").alias("n_dropped"))
+    s = salt(F.col("query_key"), buckets)
+    return kept.select(s.alias("salt"), F.concat(s, F.lit(":"), F.col("query_key")).alias("row_key"), *key, "version",
+                       F.concat_ws(",", "freq", F.col("ids.row_id")).alias("value"), "n_dropped")

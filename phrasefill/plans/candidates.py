@@ -58,18 +58,17 @@ def write_scores(scores: DataFrame, text_path: str, table_path: str) -> DataFram
 
 def build_candidates(spark: SparkSession, sentences: DataFrame, totals: DataFrame,
                      work_path: str, store_path: str, scores_path: str | None = None,
-                     buckets: int = CANDIDATE_BUCKETS, files_per_bucket=1) -> DataFrame:
+                     buckets: int = CANDIDATE_BUCKETS, files_per_bucket: int = 1) -> DataFrame:
     """Join, save the joined postings once, write the store and the scores.
 
     The joined postings go to a fresh attempt folder under ``work_path``; the
-    store and score paths must not exist yet. ``files_per_bucket`` (a number
-    or ``"auto"``) splits each salt bucket into sorted, non-overlapping files
-    for large stores. Returns the store's cells read back.
+    store and score paths must not exist yet. ``files_per_bucket`` splits each
+    salt bucket into sorted, non-overlapping files for large stores. Returns the store's cells read back.
     """
     joined_path = new_attempt(work_path, "joined_postings")
     joined_postings(sentences, totals).write.parquet(joined_path)
     saved = spark.read.parquet(joined_path)
-    cells = candidate_cells(joined_ngrams(saved), buckets)
+    cells = candidate_cells(joined_ngrams(saved), buckets, saved)
     write_keyed_store(cells, store_path, buckets, "query_key",
                       sort_by=("row_key", "qualifier"), family="a", files_per_bucket=files_per_bucket)
     if scores_path:
@@ -81,7 +80,7 @@ def build_candidates(spark: SparkSession, sentences: DataFrame, totals: DataFram
 def run_candidate_store_build(spark: SparkSession, sentences_path: str, counts_path: str,
                               store_path: str, scores_path: str, work_path: str,
                               quarantine_path: str | None = None,
-                              buckets: int = CANDIDATE_BUCKETS, files_per_bucket=1) -> DataFrame:
+                              buckets: int = CANDIDATE_BUCKETS, files_per_bucket: int = 1) -> DataFrame:
     """Entry point with named paths: sentence export lines (Parquet of
     ``file, line``), totals (Parquet of ``ngram, freq`` [, ``n``]), store and
     scores outputs (new paths), and a work folder for the saved joined table."""
@@ -105,13 +104,11 @@ def main(argv=None):
     p.add_argument("--work", required=True)
     p.add_argument("--quarantine")
     p.add_argument("--buckets", type=int, default=CANDIDATE_BUCKETS)
-    p.add_argument("--files-per-bucket", default="1",
-                   help="files per salt bucket, or 'auto' to size them from the data")
+    p.add_argument("--files-per-bucket", type=int, default=1, help="files per salt bucket")
     a = p.parse_args(argv)
-    fpb = a.files_per_bucket if a.files_per_bucket == "auto" else int(a.files_per_bucket)
     from phrasefill.session import build_session
     run_candidate_store_build(build_session(), a.sentences, a.counts, a.store, a.scores, a.work,
-                              a.quarantine, a.buckets, fpb)
+                              a.quarantine, a.buckets, a.files_per_bucket)
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from phrasefill.functions import salt, word_count
 from phrasefill.operators import (candidates, counts, coverage, layout, lookup, ngrams,
-                                  scoring, sentences, sketches, store)
+                                  pages, scoring, sentences, sketches, store)
 from phrasefill.plans.candidates import build_candidates, joined_postings, write_scores
 from phrasefill.plans.counts import run_ngram_count_ingestion
 from phrasefill.plans.point_lookup import look_up_phrases, write_scored_sentence_store
@@ -25,7 +25,7 @@ from phrasefill.plans.upsert import newest_view, upsert_cells
 from phrasefill.session import new_run_dir
 from phrasefill.sources.kv import FileKeyValueStore, export_key_values
 from phrasefill.sources import sentence_text as sentence_export
-from phrasefill.sources.store import write_keyed_store
+from phrasefill.sources.store import read_store, write_keyed_store
 from phrasefill.sources.tables import read_table
 
 SENTENCE_BUCKETS = 70
@@ -281,6 +281,26 @@ def unscored_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _alpha_totals(spark, data_dir))
 
 
+def example_id_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example ids of every candidate cell as pages of a hundred, written as a
+    98-bucket store, so that no stored value grows with the corpus."""
+    out = new_run_dir(spark, "example_pages")
+    _joined(spark, data_dir).write.parquet(f"{out}/joined")
+    write_keyed_store(pages.example_id_pages(spark.read.parquet(f"{out}/joined")), f"{out}/store", CANDIDATE_BUCKETS,
+                      "query_key", sort_by=("row_key", "qualifier", "page"), family="a", page_size=pages.PAGE_SIZE)
+    return read_store(spark, f"{out}/store").select("row_key", "query_key", "qualifier", "page", "freq", "n_ids", "value")
+
+
+def candidate_usage_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last and median year of use of every candidate in its phrase, to
+    tell current wording from dated wording."""
+    out = new_run_dir(spark, "usage_years")
+    attested = ngrams.ngram_stats(_postings(spark, data_dir)).select("ngram", "n_sentences").hint("merge")
+    (counts.usage_years(_records(spark, data_dir)).join(attested, "ngram").drop("n_sentences")
+     .write.parquet(out))
+    return candidates.usage_cells(spark.read.parquet(out))
+
+
 def full_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, sentences (from paragraphs) and candidates as resumable stages."""
     root = new_run_dir(spark, "full_refresh")
@@ -351,6 +371,19 @@ def salt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                              _bucket_count(spark, data_dir, "sentence_index2"))
 
 
+def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The existing store rewritten so that point reads find every row: right
+    salts, one version per cell and no example ids without a sentence. The old
+    store stays as it is."""
+    out = new_run_dir(spark, "repaired_store")
+    buckets = _bucket_count(spark, data_dir, "word_candidate")
+    repaired = store.repair_cells(read_table(spark, data_dir, "store_cells"), _sentences(spark, data_dir),
+                                  buckets, _bucket_count(spark, data_dir, "sentence_index2"))
+    write_keyed_store(repaired, out, buckets, "query_key", sort_by=("row_key", "family", "qualifier"), family="a")
+    return read_store(spark, out).select(
+        "row_key", "query_key", "family", "qualifier", "version", "value", "n_dropped")
+
+
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent candidates of every stored query key (ties by candidate text)."""
     return lookup.top_candidates(_parsed_cells(spark, data_dir))
@@ -485,6 +518,12 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.lookup_misses(_valid(spark, data_dir), _parsed_cells(spark, data_dir))
 
 
+def missed_phrase_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for requested phrases the existing store lacks, taken from the
+    longest part of the phrase that it does hold."""
+    return lookup.back_off(lookup_misses(spark, data_dir), _parsed_cells(spark, data_dir))
+
+
 def query_popularity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, sessions and picks per query key and UTC event day."""
     return lookup.query_popularity_daily(_valid(spark, data_dir))

@@ -62,14 +62,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_if_narrow(df):
-    """Round-robin ``df`` over the cluster's cores when its input has fewer
-    splits than cores (a single small file), so a fan-out that follows is not
-    left to one task. Large inputs already have many splits and pass as is."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -44,34 +44,22 @@ def cluster_by_salt(df: DataFrame, buckets: int, salt_col: str = "salt",
     return routed.sortWithinPartitions(salt_col, *sort_by)
 
 
-def files_for_size(df: DataFrame, buckets: int, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Files per bucket so that files hold about ``target_file_bytes``,
-    estimated from the UTF-8 size of the rows' string columns."""
-    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields
-             if f.dataType.simpleString() == "string"]
-    total = df.agg(F.sum(sum(sizes[1:], sizes[0]) if sizes else F.lit(0))).first()[0] or 0
-    return max(1, -(-int(total) // (buckets * target_file_bytes)))
-
-
 def write_keyed_store(df: DataFrame, path: str, buckets: int, key_column: str,
                       sort_by: tuple[str, ...] = ("row_key",), salt_col: str = "salt",
                       family: str | None = None, qualifier: str | None = None,
                       mode: str = "errorifexists", options: dict | None = None,
-                      files_per_bucket=1) -> None:
+                      files_per_bucket: int = 1, page_size: int | None = None) -> None:
     """Write ``df`` (which already has ``salt`` and ``row_key``) as a store.
 
-    ``files_per_bucket`` is a number or ``"auto"`` (sized from the data, about
-    256 MiB per file). ``options`` pass straight to the Parquet writer, e.g.
+    ``page_size`` is recorded for stores whose values are pages. ``options`` pass straight to the Parquet writer, e.g.
     ``compression``, ``parquet.bloom.filter.enabled#row_key``,
     ``parquet.page.size`` or ``maxRecordsPerFile``.
     """
-    if files_per_bucket == "auto":
-        files_per_bucket = files_for_size(df, buckets)
-    writer = cluster_by_salt(df, buckets, salt_col, sort_by, int(files_per_bucket)).write.mode(mode)
+    writer = cluster_by_salt(df, buckets, salt_col, sort_by, files_per_bucket).write.mode(mode)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.partitionBy(salt_col).parquet(path)
-    write_layout(df.sparkSession, path, key_column, buckets, family, qualifier, sort_by)
+    write_layout(df.sparkSession, path, key_column, buckets, family, qualifier, sort_by, page_size)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -83,7 +83,8 @@ def read_corpus_text(spark: SparkSession, path: str) -> DataFrame:
 
     Lines carry no id of their own, so they are numbered from 0 without gaps:
     a first pass counts the lines of every input split. Numbers stay the same
-    as long as the files and their splits do.
+    as long as the files and their splits do. Byte order marks at a line's start
+    are dropped.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -95,4 +96,5 @@ def read_corpus_text(spark: SparkSession, path: str) -> DataFrame:
     starts = lines.groupBy("split").count().select(
         "split", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     return lines.join(F.broadcast(starts), "split").select(  # one row per split
-        (F.col("start") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))).alias("para_id"), F.col("value").alias("text"))
+        (F.col("start") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))).alias("para_id"), 
+        F.regexp_replace("value", "^\uFEFF+", "").alias("text"))

@@ -238,6 +238,40 @@ REFERENCE_SQL = {
           JOIN sentences USING (sentence_id) JOIN scores USING (sentence_id))""") + """
         SELECT phrase, query_key, rank, candidate, freq, list(sentence ORDER BY o) AS examples
         FROM top JOIN examples USING (phrase, rank) WHERE o <= 3 GROUP BY ALL""",
+    "example_id_pages": _with(R, S, N, C) + f"""
+        SELECT row_key, query_key, candidate AS qualifier, page::INTEGER AS page, freq, len(part)::INTEGER AS n_ids,
+               array_to_string(list_transform(part,
+                 lambda x: {_salt('x', 70)} || ':' || CAST(x AS VARCHAR)), ',') AS value
+        FROM (SELECT {_salt('query_key', 98)} || ':' || query_key AS row_key, query_key, candidate, freq, page,
+                     ids[(page - 1) * 100 + 1 : page * 100] AS part
+              FROM resolved, LATERAL (SELECT unnest(generate_series(1, (len(ids) + 99) // 100)) AS page))""",
+    "candidate_usage_years": _with(R, S, N, C) + """,
+        yearly AS (SELECT ngram, year, sum(count) AS c FROM kept GROUP BY ngram, year),
+        run AS (SELECT ngram, year, sum(c) OVER (PARTITION BY ngram ORDER BY year) AS upto,
+                       sum(c) OVER (PARTITION BY ngram) AS total FROM yearly),
+        years AS (SELECT ngram, min(year) AS first_year, max(year) AS last_year,
+                         min(year) FILTER (WHERE 2 * upto >= total) AS median_year FROM run GROUP BY ngram)
+        SELECT query_key, candidate, ngram, freq, first_year, last_year, median_year
+        FROM resolved JOIN years USING (ngram)""",
+    "store_repair": _with(S) + f""",
+        won AS (
+          SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY query_key, family, qualifier ORDER BY version DESC, row_key) AS rk
+            FROM (SELECT *, substr(row_key, strpos(row_key, ':') + 1) AS query_key FROM store_cells)) WHERE rk = 1),
+        listed AS (
+          SELECT query_key, family, qualifier, i, TRY_CAST(string_split(f[i], ':')[-1] AS BIGINT) AS id
+          FROM (SELECT *, string_split(value, ',') AS f FROM won),
+               LATERAL (SELECT unnest(generate_series(2, len(f))) AS i)),
+        once AS (SELECT query_key, family, qualifier, id, min(i) AS i FROM listed GROUP BY ALL),
+        ids AS (
+          SELECT o.query_key, o.family, o.qualifier,
+                 string_agg({_salt('id', 70)} || ':' || CAST(id AS VARCHAR), ',' ORDER BY i)
+                   FILTER (WHERE s.sentence_id IS NOT NULL) AS ids,
+                 count(id) FILTER (WHERE s.sentence_id IS NULL) AS n_dropped
+          FROM once o LEFT JOIN sentences s ON s.sentence_id = o.id GROUP BY ALL)
+        SELECT {_salt('query_key', 98)} || ':' || query_key AS row_key, query_key, family, qualifier, version,
+               concat_ws(',', split_part(value, ',', 1), ids) AS value, coalesce(n_dropped, 0)::INTEGER AS n_dropped
+        FROM won LEFT JOIN ids USING (query_key, family, qualifier)""",
     "store_latest_cells": _with(ST) + """
         SELECT row_key, family, qualifier, salt, query_key, version, freq,
                len(example_ids)::INTEGER AS n_ids, example_ids FROM parsed""",
@@ -286,6 +320,20 @@ REFERENCE_SQL = {
     "lookup_misses": _with(ST, RQ) + """
         SELECT query_key, count(*)::BIGINT AS n_requests, min(asked_at) AS first_asked_at FROM valid
         WHERE query_key NOT IN (SELECT query_key FROM parsed) GROUP BY query_key""",
+    "missed_phrase_backoff": _with(ST, RQ) + """,
+        missed AS (SELECT query_key, count(*)::BIGINT AS n_requests FROM valid
+                   WHERE query_key NOT IN (SELECT query_key FROM parsed) GROUP BY query_key),
+        cut AS (SELECT query_key, n_requests, string_split(query_key, ',') AS w FROM missed),
+        parts AS (
+          SELECT query_key, n_requests, a, b - a + 1 AS len, array_to_string(w[a:b], ',') AS part_key
+          FROM cut, LATERAL (SELECT unnest(generate_series(1, len(w))) AS a),
+               LATERAL (SELECT unnest(generate_series(a + 1, len(w))) AS b)
+          WHERE list_contains(w[a:b], '_') AND b - a + 1 < len(w)),
+        best AS (
+          SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_key ORDER BY len DESC, a) AS o
+                         FROM parts WHERE part_key IN (SELECT query_key FROM parsed)) WHERE o = 1)
+        SELECT b.query_key, part_key, rank, qualifier AS candidate, freq, n_requests
+        FROM best b JOIN ranked r ON r.query_key = b.part_key WHERE rank <= 10""",
     "query_popularity_daily": _with(RQ) + """
         SELECT day, query_key, count(*)::BIGINT AS n_requests, count(DISTINCT session)::BIGINT AS n_sessions,
                count(picked_word)::BIGINT AS n_picked
