@@ -42,10 +42,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Adds ``fields`` and ``reason`` ('null', 'short', or null when usable)."""
-    fields = _fields()
-    reason = (F.when(F.col("value").isNull(), F.lit("null"))
-              .when(F.size(fields) < 3, F.lit("short")))
-    return records.select("*", fields.alias("fields"), reason.alias("reason"))
+    # A generated column is computed once per record; a projected one would be
+    # copied into every later filter and column that reads it.
+    split = records.select("*", F.inline(F.array(F.struct(_fields().alias("fields")))))
+    return split.withColumn("reason", F.when(F.col("value").isNull(), F.lit("null"))
+                            .when(F.size("fields") < 3, F.lit("short")))
 
 
 def _checked_count(text, on_error: str):
