@@ -69,9 +69,13 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         if window > width:
             least = np.minimum(least[:width - window], least[window - width:])
         at = (least & np.uint64(0xFFFFFF)).astype(np.int64)
-        at = at[np.append(True, at[1:] != at[:-1])]
-        places.append(at + start)
-        hashes.append(h[at].view(np.int64))
+        new = np.append(True, at[1:] != at[:-1])
+        # Stretches on both sides of a segment's border may share their anchor.
+        new[0] = not places or at[0] + start != places[-1][-1]
+        at = at[new]
+        if len(at):
+            places.append(at + start)
+            hashes.append(h[at].view(np.int64))
     if not places:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     return np.concatenate(places), np.concatenate(hashes)

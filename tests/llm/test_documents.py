@@ -52,6 +52,18 @@ def test_repeats(spark, texts):
     assert rows_of(got, "doc_id", "n_bytes", "n_removed", "n_spans", "digest") == brute.repeats(texts)
 
 
+def test_anchors_do_not_depend_on_segments(monkeypatch):
+    text = random.Random(2).randbytes(5000)
+    whole = [x.tolist() for x in repeats.anchors(text)]
+    monkeypatch.setattr(repeats, "SEGMENT", 300)
+    assert [x.tolist() for x in repeats.anchors(text)] == whole
+
+
+def test_long_unique_text_stays(spark):
+    text = random.Random(4).randbytes(repeats.SEGMENT // 2 + 1000).hex()
+    assert rows_of(repeats.remove_repeats(documents(spark, [(1, text)])), "n_bytes", "n_removed") == {(len(text), 0)}
+
+
 def test_prefix_intervals():
     words = sorted(["aab", "aac", "ab", "b", "ba"])
     common = [repeats.common_prefix(a.encode(), b.encode()) for a, b in zip(words, words[1:])]
