@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,27 @@ def test_repeats(spark, texts):
     assert rows_of(got, "doc_id", "n_bytes", "n_removed", "n_spans", "digest") == brute.repeats(texts)
 
 
+@pytest.mark.parametrize("crowd", [1, 20])
+def test_common_phrases_form_no_large_groups(spark, monkeypatch, crowd):
+    """Invented texts that all embed a short phrase and a long passage."""
+    rng = random.Random(6)
+    body = lambda n: "".join(rng.choice("aeinrst ") for _ in range(n))
+    phrase, passage = body(120), body(500)
+    texts = [(i, body(300) + phrase + body(250) + passage + body(rng.randint(0, 300))) for i in range(60)]
+    texts += [(60 + i, t[:700] + "x" + t[700:]) for i, t in texts[:5]]
+    spans_of = repeats._spans
+
+    def spans_of_small_groups(batches):
+        rows = pd.concat([pd.DataFrame(columns=["gram", "before", "after"]), *batches])
+        assert all(rows.drop_duplicates().groupby("gram").size() <= crowd)
+        yield from spans_of([rows])
+
+    monkeypatch.setattr(repeats, "CROWD", crowd, raising=False)
+    monkeypatch.setattr(repeats, "_spans", spans_of_small_groups)
+    got = repeats.remove_repeats(documents(spark, texts)).withColumn("digest", F.sha2("kept", 256))
+    assert rows_of(got, "doc_id", "n_bytes", "n_removed", "n_spans", "digest") == brute.repeats(texts)
+
+
 def test_anchors_do_not_depend_on_segments(monkeypatch):
     text = random.Random(2).randbytes(5000)
     whole = [x.tolist() for x in repeats.anchors(text)]
