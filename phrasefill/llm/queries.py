@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasefill.llm import (decontamination, exact, hosts, language, mixing, repeats, simhash, tokens, toxicity)
+from phrasefill.llm import (decontamination, exact, hosts, language, mixing, packing, repeats, simhash, tokens,
+                            toxicity)
 from phrasefill.sources.tables import table_path
 
 TOXIC_FROM = 0.3
@@ -86,3 +87,9 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page from its text, markup and address."""
     return language.identify_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of at most 2,048 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
