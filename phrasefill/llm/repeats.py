@@ -10,11 +10,14 @@ occurrences are compared by what stands before them. Where that differs, the
 repeat cannot be extended for all, and each occurrence keeps the longest
 extension it shares with any other. Every occurrence gets its own spans.
 
-A task passes on equal surroundings twice at most, so a passage copied many
-thousand times costs a group little more than one copy. A phrase that many
-documents embed has other surroundings in each, and its group would grow with
-the corpus. Above ``CROWD`` different surroundings, a gram forms no group: the
-stretches it is the anchor of are counted instead, which all tasks share.
+A phrase that many documents embed would make a group that grows with the
+corpus. Common grams are therefore listed from a sample of documents, and one
+of them is an anchor only where a stretch holds no other gram. Around a short
+phrase the anchors then lie in the text that differs. Inside a long passage an
+anchor's surroundings, the bytes that its own stretches cover, are the same in
+every copy, and a task passes equal surroundings on twice at most. The list
+only balances the work: which gram is a stretch's anchor depends on the stretch
+alone, so any list gives the same result.
 
 Defined cases: a null text is empty. Matches never cross documents. Rows that
 repeat id and text count as further occurrences, so long texts among them are
@@ -43,7 +46,8 @@ BEFORE = LENGTH - GRAM  # bytes before and after a gram that a stretch around it
 # shuffle. Its size is fixed; once it fills up, more rows pass and none is lost.
 FILTER_BITS = 27
 SEGMENT = 1 << 22
-CROWD = 1000
+# One document in SAMPLED lists common grams: those found COMMON times in the sample.
+SAMPLED, COMMON = 64, 16
 
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_HASH = np.frombuffer(b"".join(hashlib.blake2b(bytes([b]), digest_size=8).digest() for b in range(256)), np.uint64)
@@ -60,14 +64,15 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all stretches of a text, and where the
-    first stretch of each anchor starts."""
+def anchors(text: bytes, common: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The anchors of all stretches of a text: places, hashes, and the bytes from ``starts``
+    to ``ends`` that the stretches of each cover. ``common`` is the filter of common grams."""
     places, hashes, firsts = [], [], []
     for start in range(0, max(0, len(text) - LENGTH + 1), SEGMENT):
         h = gram_hashes(np.frombuffer(text[start:start + SEGMENT + LENGTH - 1], np.uint8))
-        # The position in the low bits makes the first of equal hashes the smallest.
-        least = (h & np.uint64(~0xFFFFFF & (1 << 64) - 1)) | np.arange(len(h), dtype=np.uint64)
+        # Common grams come last; the position in the low bits makes the first of equal hashes the smallest.
+        order = (h >> np.uint64(1)) | (_listed(h, common).astype(np.uint64) << np.uint64(63))
+        least = (order & np.uint64(~0xFFFFFF & (1 << 64) - 1)) | np.arange(len(h), dtype=np.uint64)
         width, window = 1, BEFORE + 1
         while width * 2 <= window:
             least, width = np.minimum(least[:-width], least[width:]), width * 2
@@ -83,14 +88,27 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             hashes.append(h[at].view(np.int64))
             firsts.append(np.flatnonzero(new) + start)
     if not places:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(places), np.concatenate(hashes), np.concatenate(firsts)
+        return (np.empty(0, np.int64),) * 4
+    starts = np.concatenate(firsts)
+    ends = np.append(starts[1:], len(text) - LENGTH + 1) + LENGTH - 1
+    return np.concatenate(places), np.concatenate(hashes), starts, ends
 
 
-def _grams(batches):
+def _grams(common):
+    def run(batches):
+        for pdf in batches:
+            found = [anchors((t or "").encode(), common.value)[1] for t in pdf["text"]]
+            yield pd.DataFrame({"gram": np.concatenate(found) if found else np.empty(0, np.int64)})
+    return run
+
+
+def _all_grams(batches):
+    """Every gram of the texts, with how often it occurs in a batch."""
     for pdf in batches:
-        found = [anchors((t or "").encode())[1] for t in pdf["text"]]
-        yield pd.DataFrame({"gram": np.concatenate(found) if found else np.empty(0, np.int64)})
+        data = [np.frombuffer((t or "").encode(), np.uint8) for t in pdf["text"]]
+        found = [gram_hashes(d) for d in data if len(d) >= GRAM]
+        grams, times = np.unique(np.concatenate(found) if found else np.empty(0, np.uint64), return_counts=True)
+        yield pd.DataFrame({"gram": grams.view(np.int64), "times": times})
 
 
 def context_id(before: bytes, after: bytes) -> int:
@@ -106,47 +124,24 @@ def _listed(hashes: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
     return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)) != 0
 
 
-def _passing_anchors(data: bytes, found, bits: np.ndarray, crowded: np.ndarray | None):
-    """``place, gram, before, after`` of the anchors found in a text that pass the filter and
-    are not crowded: the bytes before the anchor (backwards) and those from it on."""
-    at, grams, _ = found
-    kept = _listed(grams, bits) & ~_listed(grams, crowded)
-    for place, gram in zip(at[kept].tolist(), grams[kept].tolist()):
-        yield place, gram, data[max(0, place - BEFORE):place][::-1], data[place:place + LENGTH]
-
-
-def _crowded_stretches(data: bytes, found, crowded: np.ndarray | None):
-    """``first, gram, stretches`` of the crowded anchors found in a text: where the first
-    stretch of the anchor starts, and the hashes of all its stretches."""
-    _, grams, firsts = found
-    ends = np.append(firsts[1:], len(data) - LENGTH + 1)
-    for i in np.flatnonzero(_listed(grams, crowded)).tolist():
-        yield int(firsts[i]), int(grams[i]), np.array(
-            [context_id(b"", data[s:s + LENGTH]) for s in range(firsts[i], ends[i])], np.int64)
-
-
-def _crowded_runs(data: bytes, found, crowded: np.ndarray | None, repeated: np.ndarray | None):
-    """``place, gram, run, stretches`` of crowded anchors: the stretches from the first to the
-    last that passes the filter of repeated ones, and a hash of the bytes they cover."""
-    for first, gram, stretches in _crowded_stretches(data, found, crowded):
-        passing = np.flatnonzero(_listed(stretches, repeated))
-        if len(passing):
-            start, end = int(passing[0]), int(passing[-1]) + 1
-            run = context_id(b"", data[first + start:first + end - 1 + LENGTH])
-            yield first + start, gram, run, stretches[start:end]
+def _passing_anchors(data: bytes, common: np.ndarray | None, passing: np.ndarray):
+    """``place, gram, before, after`` of the anchors of a text that pass the filter: the bytes
+    before the anchor (backwards) and those from it on, as far as its stretches reach."""
+    places, grams, starts, ends = anchors(data, common)
+    kept = _listed(grams, passing)
+    for place, gram, start, end in zip(*(x[kept].tolist() for x in (places, grams, starts, ends))):
+        yield place, gram, data[start:place][::-1], data[place:end]
 
 
 def _surroundings(filters):
     """The surroundings of repeated grams. A task passes equal ones on twice at most,
     which is enough to tell that they occur more than once."""
     def run(batches):
-        passing, crowded = filters.value
         times: dict[int, int] = {}
         for pdf in batches:
             rows = []
             for text in pdf["text"]:
-                data = (text or "").encode()
-                for _, gram, before, after in _passing_anchors(data, anchors(data), passing, crowded):
+                for _, gram, before, after in _passing_anchors((text or "").encode(), *filters.value):
                     context = context_id(before, after)
                     times[context] = n = times.get(context, 0) + 1
                     if n < 3:
@@ -157,72 +152,15 @@ def _surroundings(filters):
     return run
 
 
-def _frames(parts, *columns: str):
-    """Data frames of some 100,000 rows from tuples with the values of each column."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[-1])
-        if size > 100_000:
-            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
-            held, size = [], 0
-    if held:
-        yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
-
-
-def _contexts(common):
-    """The grams that pass the filter, with a hash of their surroundings."""
-    def parts(batches):
-        for pdf in batches:
-            for text in pdf["text"]:
-                data = (text or "").encode()
-                for _, gram, before, after in _passing_anchors(data, anchors(data), common.value, None):
-                    yield [gram], [context_id(before, after)]
-    return lambda batches: _frames(parts(batches), "gram", "context")
-
-
-def _stretches(crowded):
-    """Every stretch of the crowded grams."""
-    def parts(batches):
-        for pdf in batches:
-            for text in pdf["text"]:
-                data = (text or "").encode()
-                for _, gram, stretches in _crowded_stretches(data, anchors(data), crowded.value):
-                    yield np.full(len(stretches), gram), stretches
-    return lambda batches: _frames(parts(batches), "gram", "stretch")
-
-
-def _runs(filters):
-    """The stretches of every run, mostly once per run and task."""
-    def run(batches):
-        seen = set()
-        for pdf in batches:
-            rows = []
-            for text in pdf["text"]:
-                data = (text or "").encode()
-                for _, gram, context, stretches in _crowded_runs(data, anchors(data), *filters.value):
-                    if context not in seen:
-                        seen.add(context)
-                        rows.append((gram, context, stretches))
-                if len(seen) > 1_000_000:
-                    seen.clear()
-            yield pd.DataFrame(rows, columns=["gram", "context", "stretches"])
-    return run
-
-
 def _occurrences(filters):
-    """Where each of the surroundings and runs occurs."""
+    """Where each of the surroundings occurs."""
     def run(batches):
-        passing, crowded, repeated = filters.value
         for pdf in batches:
             rows = []
             for doc_id, text_hash, text in zip(pdf["doc_id"], pdf["text_hash"], pdf["text"]):
-                key, data = (None if pd.isna(doc_id) else int(doc_id), text_hash), (text or "").encode()
-                found = anchors(data)
-                rows += [(*key, place, gram, context_id(before, after))
-                         for place, gram, before, after in _passing_anchors(data, found, passing, crowded)]
-                rows += [(*key, place, gram, context)
-                         for place, gram, context, _ in _crowded_runs(data, found, crowded, repeated)]
+                key = None if pd.isna(doc_id) else int(doc_id), text_hash
+                rows += [(*key, place, gram, context_id(before, after)) for place, gram, before, after
+                         in _passing_anchors((text or "").encode(), *filters.value)]
             yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "gram", "context"])
     return run
 
@@ -306,15 +244,12 @@ def _filter_of(grams: DataFrame) -> np.ndarray:
     return bits.reshape(-1)
 
 
-def _crowded_grams(texts: DataFrame, common: np.ndarray) -> np.ndarray | None:
-    """A filter of the common grams with more than ``CROWD`` different surroundings, if there are any."""
-    if not common.any():
-        return None
-    crowded = _filter_of(texts.select("text")
-                         .mapInPandas(_contexts(texts.sparkSession.sparkContext.broadcast(common)),
-                                      "gram long, context long")
-                         .distinct().groupBy("gram").count().where(F.col("count") > CROWD))
-    return crowded if crowded.any() else None
+def _common_grams(texts: DataFrame) -> np.ndarray | None:
+    """A filter of the grams that are common in a sample of documents, if there are any."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SAMPLED)) == 0).select("text")
+    found = sample.mapInPandas(_all_grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    common = _filter_of(found.where(F.col("times") >= COMMON))
+    return common if common.any() else None
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -328,27 +263,15 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     share_package(spark)
     share = spark.sparkContext.broadcast
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    grams = saved(texts.select("text").mapInPandas(_grams, "gram long").groupBy("gram").count().where("count > 1"),
-                  "repeated_grams")
-    crowded = _crowded_grams(texts, _filter_of(grams.where(F.col("count") > CROWD)))
-    filters = share((_filter_of(grams), crowded))
+    common = _common_grams(texts)
+    grams = saved(texts.select("text").mapInPandas(_grams(share(common)), "gram long")
+                  .groupBy("gram").count().where("count > 1"), "repeated_grams")
+    filters = share((common, _filter_of(grams)))
     spans = saved(texts.select("text").mapInPandas(_surroundings(filters), "gram long, before binary, after binary")
                   .repartition("gram").sortWithinPartitions("gram")
                   .mapInPandas(_spans, "gram long, context long, bytes_before int, bytes_after int"), "repeat_spans")
     filters.destroy()  # spans are saved, nothing reads it again
-    passing, repeated = _filter_of(spans), None
-    if crowded is not None:
-        stretches = saved(texts.select("text").mapInPandas(_stretches(share(crowded)), "gram long, stretch long")
-                          .groupBy("gram", "stretch").count().where("count > 1").drop("count"), "repeated_stretches")
-        repeated = _filter_of(stretches.select(F.col("stretch").alias("gram")))
-        runs = (texts.select("text").mapInPandas(_runs(share((crowded, repeated))),
-                                                 "gram long, context long, stretches array<long>")
-                .groupBy("gram", "context").agg(F.first("stretches").alias("stretches"))
-                .select("gram", "context", F.posexplode("stretches").alias("nth", "stretch"))
-                .join(stretches, ["gram", "stretch"]).groupBy("gram", "context")
-                .agg((-F.min("nth")).alias("bytes_before"), (F.max("nth") + LENGTH).alias("bytes_after")))
-        spans = spans.unionByName(saved(runs, "repeat_runs"))
-    return (texts.mapInPandas(_occurrences(share((passing, crowded, repeated))),
+    return (texts.mapInPandas(_occurrences(share((common, _filter_of(spans)))),
                               "doc_id long, text_hash long, place long, gram long, context long")
             .join(spans, ["gram", "context"])
             .select("doc_id", "text_hash", "gram", (F.col("place") - F.col("bytes_before")).alias("start"),

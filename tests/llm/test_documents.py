@@ -53,8 +53,8 @@ def test_repeats(spark, texts):
     assert rows_of(got, "doc_id", "n_bytes", "n_removed", "n_spans", "digest") == brute.repeats(texts)
 
 
-@pytest.mark.parametrize("crowd", [1, 20])
-def test_common_phrases_form_no_large_groups(spark, monkeypatch, crowd):
+@pytest.mark.parametrize("common, crowd", [(8, 8), (1, 65)])
+def test_common_phrases_form_small_groups(spark, monkeypatch, common, crowd):
     """Invented texts that all embed a short phrase and a long passage."""
     rng = random.Random(6)
     body = lambda n: "".join(rng.choice("aeinrst ") for _ in range(n))
@@ -68,7 +68,8 @@ def test_common_phrases_form_no_large_groups(spark, monkeypatch, crowd):
         assert all(rows.drop_duplicates().groupby("gram").size() <= crowd)
         yield from spans_of([rows])
 
-    monkeypatch.setattr(repeats, "CROWD", crowd, raising=False)
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    monkeypatch.setattr(repeats, "COMMON", common)
     monkeypatch.setattr(repeats, "_spans", spans_of_small_groups)
     got = repeats.remove_repeats(documents(spark, texts)).withColumn("digest", F.sha2("kept", 256))
     assert rows_of(got, "doc_id", "n_bytes", "n_removed", "n_spans", "digest") == brute.repeats(texts)
