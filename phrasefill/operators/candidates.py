@@ -124,8 +124,9 @@ def candidate_cell_sizes(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS) ->
 
 
 def candidate_cells(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS,
-                    counted: DataFrame | None = None) -> DataFrame:
+                    counted: DataFrame | None = None, keep_ngram: bool = False) -> DataFrame:
     """Store cells from joined n-grams (with ``salted_ids``); ``counted`` as in ``stored_candidates``.
+    ``keep_ngram`` adds the n-gram that each cell was made from.
 
     ``row_key = salt(query_key):query_key``, ``qualifier`` the candidate and
     ``value = freq,SS:ID,SS:ID,...`` with ids ascending.
@@ -138,6 +139,7 @@ def candidate_cells(ngrams: DataFrame, buckets: int = CANDIDATE_BUCKETS,
         "query_key",
         F.lit(FAMILY).alias("family"),
         F.col("candidate").alias("qualifier"),
+        *(["ngram"] if keep_ngram else []),
         "freq",
         F.size("salted_ids").cast("int").alias("n_ids"),
         F.concat_ws(",", F.col("freq").cast("string"), F.col("salted_ids")).alias("value"))

@@ -102,7 +102,7 @@ def sum_ngram_counts(parsed: DataFrame, by_n: bool = True) -> DataFrame:
     return parsed.groupBy(*keys).agg(F.sum("count").alias("freq"))
 
 
-def _distinct_counts(parsed: DataFrame) -> DataFrame:
+def distinct_counts(parsed: DataFrame) -> DataFrame:
     """Parsed records once per ``(shard, rec_key)``. Only the short parsed
     columns are shuffled, not the raw values."""
     return (parsed.select("shard", "rec_key", "n", "ngram", "count")
@@ -111,7 +111,7 @@ def _distinct_counts(parsed: DataFrame) -> DataFrame:
 
 def ngram_totals(records: DataFrame, by_n: bool = True, on_error: str = "fail") -> DataFrame:
     """Raw records to totals: parse, de-duplicate, sum."""
-    return sum_ngram_counts(_distinct_counts(parse_ngram_records(records, on_error)), by_n)
+    return sum_ngram_counts(distinct_counts(parse_ngram_records(records, on_error)), by_n)
 
 
 def filter_alpha_ngrams(totals: DataFrame, strict: bool = False) -> DataFrame:
@@ -126,7 +126,7 @@ def alpha_totals(records: DataFrame, strict: bool = False) -> DataFrame:
     the first shuffle and drops unusable n-grams early.
     """
     parsed = parse_ngram_records(records).where(is_alpha_ngram(F.col("ngram"), strict))
-    return sum_ngram_counts(_distinct_counts(parsed), by_n=False)
+    return sum_ngram_counts(distinct_counts(parsed), by_n=False)
 
 
 def per_n_summary(records: DataFrame) -> DataFrame:

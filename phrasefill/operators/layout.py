@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from phrasefill.functions import salt
+from phrasefill.operators.order import running_sum, save_in_ranges
 
 TARGET_BUCKET_BYTES = 1_048_576
 
@@ -99,3 +101,21 @@ def store_bucket_sizes(cells: DataFrame, buckets: int, target_file_bytes: int) -
                     F.coalesce("max_row_bytes", F.lit(0)).cast("bigint").alias("max_row_bytes"),
                     F.greatest(F.lit(1), F.ceil(n_bytes / F.lit(target_file_bytes))).cast("int")
                     .alias("files_needed")))
+
+
+def split_regions(rows: DataFrame, regions: int, work_path: str) -> DataFrame:
+    """Where to split a table so that its regions hold about equal bytes:
+    ``region, first_key, n_rows, n_bytes`` in key order.
+
+    ``rows`` has ``row_key`` and ``bytes``, one row per key. A region ends with
+    the first row that fills its share, so none exceeds it by more than a row.
+    The rows' sizes are saved once at the new path ``work_path``.
+    """
+    ranges = save_in_ranges(rows, ["row_key"], work_path)
+    total = ranges.agg(F.sum("bytes")).first()[0] or 1
+    upto = running_sum(ranges, [], ["row_key"], F.col("bytes"), "upto")
+    filled = F.least(F.expr(f"upto * {regions} div {total}"), F.lit(regions - 1))
+    found = upto.groupBy(filled.alias("filled")).agg(
+        F.min("row_key").alias("first_key"), F.count("*").alias("n_rows"), F.sum("bytes").alias("n_bytes"))
+    # At most ``regions`` rows are left to number.
+    return found.select(F.row_number().over(Window.orderBy("filled")).alias("region"), "first_key", "n_rows", "n_bytes")

@@ -7,8 +7,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasefill.operators.counts import ngram_totals, rejected_records
+from phrasefill.operators.counts import ngram_totals, parse_ngram_records, rejected_records, sum_ngram_counts
 from phrasefill.sources.commits import committed, mark_committed, new_attempt
+from phrasefill.sources.fs import glob
+from phrasefill.sources.ngram_files import read_ngram_counts, read_raw_ngrams, write_ngram_counts
 from phrasefill.sources.tables import NGRAM_RECORDS
 
 ALL = "all"
@@ -44,6 +46,27 @@ def run_ngram_count_ingestion(spark: SparkSession, records, out_path: str, n: in
     return read_totals(spark, out_path)
 
 
+def run_ngram_file_counts(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
+    """Total raw n-gram SequenceFiles and save the totals as SequenceFiles.
+
+    ``in_path`` has a folder ``n=<size>`` of raw files per n-gram size. Every
+    record counts, whatever its key. ``out_path`` must be new and gets a folder
+    ``n=<size>`` of n-gram and total per size. Returns what was saved, read back.
+    """
+    folders = glob(spark, f"{in_path.rstrip('/')}/n=*")
+    if not folders:
+        raise FileNotFoundError(f"no folders of raw files under {in_path}")
+    raw = [read_raw_ngrams(spark, f, "sequencefile", int(f.rsplit("=", 1)[-1])) for f in folders]
+    records = raw[0]
+    for more in raw[1:]:
+        records = records.unionByName(more)
+    # Saved once: the sink runs one job per size.
+    attempt = new_attempt(f"{out_path.rstrip('/')}_work", "totals")
+    sum_ngram_counts(parse_ngram_records(records)).write.partitionBy("n").parquet(attempt)
+    write_ngram_counts(spark.read.parquet(attempt), out_path, "sequencefile")
+    return read_ngram_counts(spark, out_path, "sequencefile")
+
+
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """The current totals: the newest full run, with any newer single-n runs
     replacing their n."""

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasefill.functions import salt, word_count
-from phrasefill.operators import (candidates, counts, coverage, layout, lookup, ngrams,
-                                  pages, scoring, sentences, sketches, store)
+from phrasefill.operators import (accuracy, candidates, contexts, counts, coverage, layout, lookup, ngrams,
+                                  pages, scoring, sentences, sketches, smoothing, spelling, store, variety)
+from phrasefill.plans import extend, growth
 from phrasefill.plans.candidates import build_candidates, joined_postings, write_scores
 from phrasefill.plans.counts import run_ngram_count_ingestion
 from phrasefill.plans.point_lookup import look_up_phrases, write_scored_sentence_store
@@ -31,6 +32,7 @@ from phrasefill.sources.tables import read_table
 SENTENCE_BUCKETS = 70
 CANDIDATE_BUCKETS = 98
 SAMPLE_PHRASES = ("the ___ of", "___ of the", "of ___", "different ___ them")
+SAMPLE_CONTEXTS = (("the ___ of", "and"), ("the ___ of", "to the"), ("of ___", "in"))
 
 
 # Shared inputs --------------------------------------------------------------
@@ -122,6 +124,19 @@ def filter_alpha_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alpha_totals(spark, data_dir)
 
 
+def shard_ngram_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct n-grams of every shard, and of it and all shards before it."""
+    root = new_run_dir(spark, "shard_growth")
+    growth.add_shards(spark, _records(spark, data_dir), root)
+    return growth.shard_growth(spark, root)
+
+
+def smoothed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counted candidate of every phrase with its smoothed probability."""
+    return smoothing.smoothed_candidates(smoothing.plain_ngrams(_alpha_totals(spark, data_dir)),
+                                         new_run_dir(spark, "smoothed"))
+
+
 # Sentences ------------------------------------------------------------------
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +260,51 @@ def candidate_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_key", "query_key", "family", "qualifier", "freq", "n_ids", "value")
 
 
+def candidate_store_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that crawled paragraphs add to a store of the exported sentences, or
+    give further examples."""
+    out = new_run_dir(spark, "growing_store")
+    _alpha_totals(spark, data_dir).write.parquet(f"{out}/totals")
+    totals = spark.read.parquet(f"{out}/totals")
+    extend.add_sentences(spark, out, _sentences(spark, data_dir), totals, "export")
+    return extend.add_paragraphs(spark, out, read_table(spark, data_dir, "paragraphs"), totals, "crawl").select(
+        "row_key", "query_key", "qualifier", "freq", "n_ids", "n_new", "value")
+
+
+def _saved_counted_ngrams(spark, d, out: str) -> DataFrame:
+    _counted_ngrams(spark, d).write.parquet(f"{out}/counted")
+    return spark.read.parquet(f"{out}/counted")
+
+
+def store_split_points(spark: SparkSession, data_dir: str, regions: int = CANDIDATE_BUCKETS) -> DataFrame:
+    """Row keys at which to split the candidate store's table into regions of about equal bytes."""
+    out = new_run_dir(spark, "split_points")
+    sizes = candidates.candidate_cell_sizes(_saved_counted_ngrams(spark, data_dir, out), CANDIDATE_BUCKETS)
+    family = len(candidates.FAMILY)
+    return layout.split_regions(sizes.groupBy("row_key").agg(F.sum(F.col("bytes") + family).alias("bytes")),
+                                regions, f"{out}/rows")
+
+
+def text_blank_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a fresh candidate store offers the word that crawled text really has."""
+    out = new_run_dir(spark, "blank_accuracy")
+    stored = candidates.stored_candidates(_saved_counted_ngrams(spark, data_dir, out).select("ngram", "freq"))
+    top = lookup.top_candidates(stored.withColumnRenamed("candidate", "qualifier"), accuracy.TOP_K)
+    top.write.parquet(f"{out}/top")
+    text = sentences.tokenize_sentences(_paragraph_sentences(spark, data_dir))
+    return accuracy.blank_accuracy(accuracy.counted_windows(text), spark.read.parquet(f"{out}/top"))
+
+
+def context_phrase_lookup(spark: SparkSession, data_dir: str,
+                          pairs: tuple[tuple[str, str], ...] = SAMPLE_CONTEXTS) -> DataFrame:
+    """Candidates for phrases that share sentences with a wider context, from a saved block index."""
+    out = new_run_dir(spark, "context_index")
+    sentences.tokenize_sentences(_sentences(spark, data_dir)).write.parquet(f"{out}/tokens")
+    contexts.sentence_blocks(spark.read.parquet(f"{out}/tokens")).write.parquet(f"{out}/blocks")
+    return contexts.context_candidates(spark.createDataFrame(list(pairs), "phrase string, context string"),
+                                       spark.read.parquet(f"{out}/blocks"), _saved_counted_ngrams(spark, data_dir, out))
+
+
 def sentence_score_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence scores, saved as ``(id,score)`` text lines."""
     out = new_run_dir(spark, "sentence_scores")
@@ -453,6 +513,14 @@ def attach_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.attach_examples(top.drop("freq"), sents)
 
 
+def varied_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three example sentences per top candidate that score well and differ from each other."""
+    out = new_run_dir(spark, "varied_examples")
+    top = _top_cells(spark, data_dir, out)
+    sents = _scored_sentences(spark, data_dir, out, _example_ids(top))
+    return variety.varied_examples(top, sents, f"{out}/varied")
+
+
 def select_covering_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences illustrating two or more query keys; pruned example lists saved."""
     out = new_run_dir(spark, "covering_sentences")
@@ -524,6 +592,19 @@ def missed_phrase_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.back_off(lookup_misses(spark, data_dir), _parsed_cells(spark, data_dir))
 
 
+def missed_phrase_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored phrases one typing error away from requested ones the store lacks, with their first candidate."""
+    out = new_run_dir(spark, "close_keys")
+    cells = _parsed_cells(spark, data_dir)
+    missed = lookup_misses(spark, data_dir)
+    spelling.close_keys(missed, cells.select("query_key").distinct()).write.parquet(out)
+    close = spark.read.parquet(out)
+    wanted = close.select(F.col("stored_key").alias("query_key")).distinct()
+    first = lookup.top_candidates(cells.join(wanted, "query_key", "left_semi"), 1)
+    return (close.join(first.select(F.col("query_key").alias("stored_key"), "candidate", "freq"), "stored_key")
+            .join(missed, "query_key").select("query_key", "stored_key", "candidate", "freq", "n_requests"))
+
+
 def query_popularity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, sessions and picks per query key and UTC event day."""
     return lookup.query_popularity_daily(_valid(spark, data_dir))
@@ -544,13 +625,16 @@ def lookup_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct n-gram texts per n-gram size (HyperLogLog++)."""
-    return sketches.approx_distinct_ngrams(parse_ngram_records(spark, data_dir))
+    # Records delivered twice can't change a distinct count.
+    return sketches.approx_distinct_ngrams(counts.parse_ngram_records(_records(spark, data_dir)))
 
 
 def approx_heavy_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """N-grams with at least a thousandth of all counted occurrences."""
+    """N-grams with at least about a thousandth of all counted occurrences."""
     out = new_run_dir(spark, "heavy_ngrams")
-    counts.ngram_totals(_records(spark, data_dir), by_n=False).write.parquet(out)
+    counted = counts.distinct_counts(counts.parse_ngram_records(_records(spark, data_dir)))
+    weights = counted.select(F.col("ngram").alias("item"), F.col("count").alias("weight"))
+    sketches.frequent_items(weights).write.parquet(out)
     return sketches.heavy_ngrams(spark.read.parquet(out))
 
 
@@ -561,7 +645,9 @@ def approx_popular_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_query_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct query keys asked per UTC day (HyperLogLog++)."""
-    return sketches.approx_distinct_query_keys(_valid(spark, data_dir))
+    # Requests delivered twice can't change a distinct count.
+    requests = lookup.validate_phrases(read_table(spark, data_dir, "phrase_lookups"))
+    return sketches.approx_distinct_query_keys(requests.where("valid"))
 
 
 # Inputs of the serving jobs ----------------------------------------------------

@@ -3,8 +3,8 @@
 Raw records come as tab-separated lines, either in Hadoop SequenceFiles
 (``LongWritable`` record number, ``Text`` line), in plain or gzip/bzip2 text,
 or already as a Parquet table. Totals are saved as Parquet partitioned by n,
-as tab-separated text, or as SequenceFiles of ``Text`` n-gram and ``Text``
-count (text, so counts above 2^31 round-trip), one folder per n.
+as tab-separated text, or as SequenceFiles of ``Text`` n-gram and
+``LongWritable`` count, one folder per n.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasefill.sources import fs
+from phrasefill.sources import fs, sequence_files
 from phrasefill.sources.tables import NGRAM_RECORDS
 
 FORMATS = ("parquet", "text", "sequencefile")
@@ -56,12 +56,11 @@ def write_ngram_counts(totals: DataFrame, path: str, fmt: str = "parquet") -> No
         (totals.select("n", F.concat_ws("\t", "ngram", F.col("freq").cast("string")).alias("value"))
          .write.partitionBy("n").text(path))
     elif fmt == "sequencefile":
-        sizes = [r["n"] for r in totals.select("n").distinct().collect()]
-        for size in sorted(sizes):
-            pairs = (totals.where(F.col("n") == size)
-                     .select("ngram", F.col("freq").cast("string").alias("freq")).rdd
-                     .map(lambda r: (r["ngram"], r["freq"])))
-            pairs.saveAsSequenceFile(f"{path.rstrip('/')}/n={size}")
+        fs.require_absent(totals.sparkSession, path)
+        sequence_files.register(totals.sparkSession)
+        for size in sorted(r["n"] for r in totals.select("n").distinct().collect()):
+            (totals.where(F.col("n") == size).select("ngram", F.col("freq").cast("bigint"))
+             .write.format(sequence_files.FORMAT).mode("append").save(f"{path.rstrip('/')}/n={size}"))
     else:
         raise ValueError(f"format must be one of {FORMATS}")
 
@@ -76,15 +75,13 @@ def read_ngram_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> D
                           F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 1).alias("ngram"),
                           F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 2).cast("bigint").alias("freq"))
     if fmt == "sequencefile":
-        from phrasefill.sources.fs import glob
-
         parts = []
-        for folder in glob(spark, f"{path.rstrip('/')}/n=*"):
+        for folder in fs.glob(spark, f"{path.rstrip('/')}/n=*"):
             size = int(folder.rstrip("/").rsplit("=", 1)[-1])
             rdd = spark.sparkContext.sequenceFile(folder, "org.apache.hadoop.io.Text",
-                                                  "org.apache.hadoop.io.Text")
-            parts.append(spark.createDataFrame(rdd, "ngram string, freq string").select(
-                F.lit(size).alias("n"), "ngram", F.col("freq").cast("bigint").alias("freq")))
+                                                  "org.apache.hadoop.io.LongWritable")
+            parts.append(spark.createDataFrame(rdd, "ngram string, freq bigint", verifySchema=False).select(
+                F.lit(size).alias("n"), "ngram", "freq"))
         if not parts:
             raise FileNotFoundError(f"no counts under {path}")
         out = parts[0]

@@ -146,6 +146,31 @@ ptable AS (
 """
 
 
+# Candidates of a fresh store by rank, and every blanked window of the crawled text.
+TEXT_BLANKS_CTE = r"""
+stored AS (
+  SELECT query_key, candidate, row_number() OVER (PARTITION BY query_key ORDER BY freq DESC, candidate) AS rank
+  FROM resolved),
+ptoks AS (SELECT regexp_extract_all(sentence, '[A-Za-z0-9_]+') AS t FROM ptable),
+windows AS (
+  SELECT k.n::INTEGER AS n, t[s.start : s.start + k.n - 1] AS w
+  FROM ptoks, LATERAL (SELECT unnest(generate_series(1, len(t) - 1)) AS start) s,
+       LATERAL (SELECT unnest(generate_series(2, least(5, len(t) - s.start + 1))) AS n) k),
+hidden AS (
+  SELECT n, (i - 1)::INTEGER AS blank_pos, w[i] AS candidate,
+         array_to_string(w[1 : i - 1] || ['_'] || w[i + 1 : n], ',') AS query_key
+  FROM windows, LATERAL (SELECT unnest(generate_series(1, n)) AS i))
+"""
+
+# Exported sentences and, numbered after them, those cut from paragraphs.
+GROWN_SENTENCES_CTE = SENTENCES_CTE.replace("sentences AS", "exported AS", 1) + r""",
+last AS (SELECT coalesce(max(sentence_id), -1) AS id FROM exported),
+sentences AS (
+  SELECT sentence_id, sentence FROM exported UNION ALL
+  SELECT sentence_id + last.id + 1, sentence FROM ptable, last)
+"""
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(c.strip() for c in ctes) + "\n"
 
@@ -238,6 +263,39 @@ REFERENCE_SQL = {
           JOIN sentences USING (sentence_id) JOIN scores USING (sentence_id))""") + """
         SELECT phrase, query_key, rank, candidate, freq, list(sentence ORDER BY o) AS examples
         FROM top JOIN examples USING (phrase, rank) WHERE o <= 3 GROUP BY ALL""",
+    "candidate_store_extend": _with(R, P, GROWN_SENTENCES_CTE, N, C) + """
+        SELECT row_key, query_key, qualifier, c.freq, n_ids,
+               len(list_filter(ids, lambda x: x > last.id))::INTEGER AS n_new, value
+        FROM cells c JOIN resolved r USING (query_key), last
+        WHERE c.qualifier = r.candidate AND list_max(ids) > last.id""",
+    "store_split_points": _with(R, S, N, C) + """,
+        sized AS (SELECT row_key, sum(octet_length(encode(row_key || family || qualifier || value))) AS b
+                  FROM cells GROUP BY row_key),
+        run AS (SELECT *, sum(b) OVER (ORDER BY row_key) AS upto, sum(b) OVER () AS total FROM sized),
+        cut AS (SELECT *, least(97, upto * 98 // total) AS filled FROM run)
+        SELECT row_number() OVER (ORDER BY filled)::INTEGER AS region, min(row_key) AS first_key,
+               count(*)::BIGINT AS n_rows, sum(b)::BIGINT AS n_bytes
+        FROM cut GROUP BY filled""",
+    "text_blank_accuracy": _with(R, S, N, C, P, TEXT_BLANKS_CTE) + """
+        SELECT n, blank_pos, count(*)::BIGINT AS n_blanks,
+               count(*) FILTER (WHERE query_key IN (SELECT query_key FROM stored))::BIGINT AS n_answered,
+               count(*) FILTER (WHERE rank = 1)::BIGINT AS n_top1, count(*) FILTER (WHERE rank <= 10)::BIGINT AS n_top10
+        FROM hidden LEFT JOIN stored USING (query_key, candidate) GROUP BY n, blank_pos""",
+    "context_phrase_lookup": _with(R, S, N, C, """
+        asked(phrase, context, query_key) AS (VALUES ('the ___ of', 'and', 'the,_,of'),
+          ('the ___ of', 'to the', 'the,_,of'), ('of ___', 'in', 'of,_')),
+        near AS (
+          SELECT DISTINCT context, sentence_id FROM asked, toks
+          WHERE contains(' ' || array_to_string(t, ' ') || ' ', ' ' || context || ' ')),
+        found AS (
+          SELECT phrase, context, candidate, freq, n_sentences,
+                 len(list_filter(ids, lambda i: list_contains(near_ids, i))) AS n_both
+          FROM asked JOIN resolved USING (query_key)
+          JOIN (SELECT context, list(sentence_id) AS near_ids FROM near GROUP BY context) USING (context))""") + """
+        SELECT phrase, context, row_number() OVER (
+                 PARTITION BY phrase, context ORDER BY n_both DESC, freq DESC, candidate)::INTEGER AS rank,
+               candidate, freq, n_sentences::BIGINT AS n_sentences, n_both::BIGINT AS n_both
+        FROM found WHERE n_both > 0""",
     "example_id_pages": _with(R, S, N, C) + f"""
         SELECT row_key, query_key, candidate AS qualifier, page::INTEGER AS page, freq, len(part)::INTEGER AS n_ids,
                array_to_string(list_transform(part,
@@ -334,6 +392,15 @@ REFERENCE_SQL = {
                          FROM parts WHERE part_key IN (SELECT query_key FROM parsed)) WHERE o = 1)
         SELECT b.query_key, part_key, rank, qualifier AS candidate, freq, n_requests
         FROM best b JOIN ranked r ON r.query_key = b.part_key WHERE rank <= 10""",
+    "missed_phrase_spelling": _with(ST, RQ) + """,
+        missed AS (SELECT query_key, count(*)::BIGINT AS n_requests, string_split(query_key, ',') AS a FROM valid
+                   WHERE query_key NOT IN (SELECT query_key FROM parsed) GROUP BY query_key),
+        first AS (SELECT query_key AS stored_key, qualifier, freq, string_split(query_key, ',') AS b
+                  FROM ranked WHERE rank = 1),
+        pairs AS (SELECT *, list_filter(generate_series(1, len(a)), lambda i: a[i] <> b[i]) AS i
+                  FROM missed JOIN first ON len(a) = len(b))
+        SELECT query_key, stored_key, qualifier AS candidate, freq, n_requests FROM pairs
+        WHERE len(i) = 1 AND a[i[1]] <> '_' AND b[i[1]] <> '_' AND levenshtein(a[i[1]], b[i[1]]) = 1""",
     "query_popularity_daily": _with(RQ) + """
         SELECT day, query_key, count(*)::BIGINT AS n_requests, count(DISTINCT session)::BIGINT AS n_sessions,
                count(picked_word)::BIGINT AS n_picked
