@@ -46,11 +46,23 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("int").alias("n_tokens"))).cast(f"array<{PART}>")
 
 
-def _visit(part: Column) -> Column:
-    """What a part puts into the text."""
+def _visit(done: Column, part: Column) -> Column:
+    """Adds a part to the content so far: ``text`` is what is complete, ``open`` the text parts
+    since the last placeholder, which are escaped as one, so that no control string can be
+    put together from several."""
     kind = F.coalesce(part["type"], F.lit("unknown"))
     placeholder = F.concat(F.lit("<|part:"), F.regexp_replace(kind, r"[^A-Za-z0-9_]", "_"), F.lit("|>"))
-    return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+    is_text = kind == "text"
+    closed = F.concat(done["text"], escape(done["open"]), placeholder)
+    return F.struct(
+        F.when(is_text, done["text"]).otherwise(closed).alias("text"),
+        F.when(is_text, F.concat(done["open"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("open"))
+
+
+def flat_content(parts: Column) -> Column:
+    """The content of a turn as text, with placeholders for other parts."""
+    nothing = F.struct(F.lit("").alias("text"), F.lit("").alias("open"))
+    return F.aggregate(parts, nothing, _visit, lambda done: F.concat(done["text"], escape(done["open"])))
 
 
 def format_conversations(turns: DataFrame, learn: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -68,7 +80,7 @@ def format_conversations(turns: DataFrame, learn: tuple[str, ...] = ("assistant"
         i.alias("place"), F.coalesce(p["type"], F.lit("unknown")).alias("type"), p["ref"].alias("ref"),
         F.coalesce(p["n_tokens"], F.lit(1)).alias("n_tokens")))
     rows = turns.select("conv_id", "turn", role.alias("role"),
-                        F.array_join(F.transform(parts, _visit), "").alias("content"),
+                        flat_content(parts).alias("content"),
                         F.filter(numbered, lambda p: p["type"] != "text").alias("attached"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "content", "attached")))
     head = F.lit(len(TURN) + 1)

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasefill.llm.rows import text_hash
 from phrasefill.llm.storage import saved
 
 SHINGLE_WORDS = 5
@@ -83,7 +84,9 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: float =
 
     wanted = candidates.join(test, "item_id").withColumnRenamed("doc_id", "candidate_id")
     in_doc = F.array_intersect("item_shingles", shingles(F.col("doc_words"), F.col("shingle_words")))
-    checked = (texts.join(wanted, F.col("doc_id") == F.col("candidate_id"))
+    # Few documents are candidates, so only their texts are moved.
+    needed = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    checked = (needed.join(wanted, F.col("doc_id") == F.col("candidate_id"))
                .withColumn("doc_words", words(F.col("text")))
                .select("doc_id", "item_id", F.size(in_doc).alias("shared_shingles"),
                        F.size("item_shingles").alias("item_shingles")))
@@ -94,6 +97,7 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: float =
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    found = find_contained_items(docs, items, containment).select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["leak_id"], "left_anti")
+    """``docs`` without the documents that contain a benchmark item, whatever their id."""
+    texts = docs.select(text_hash(F.col("text")).alias("doc_id"), "text")
+    leaks = find_contained_items(texts, items, containment).select(F.col("doc_id").alias("leaked_hash")).distinct()
+    return docs.join(leaks, text_hash(docs["text"]) == leaks["leaked_hash"], "left_anti")

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasefill.llm.components import connected_components
+from phrasefill.llm.rows import text_hash, without_rows
 from phrasefill.llm.storage import saved, share_package
 
 SEED = 42
@@ -198,10 +199,10 @@ def fingerprint_links(values: DataFrame, radius: int = 4, part_rows: int = 16_38
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_linker(radius), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the smallest id that links lead to."""
+def fingerprint_groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``near_duplicates`` with the ``text_hash`` of each row."""
     share_package(docs.sparkSession)
-    marked = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("value")), "fingerprints")
+    marked = saved(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("value")), "fingerprints")
     values = saved(marked.groupBy("value").agg(F.min("doc_id").alias("least_id")), "distinct_fingerprints")
     roots = connected_components(fingerprint_links(values.select("value"), radius))
     rooted = values.join(roots, F.col("value") == F.col("node"), "left").select(
@@ -209,11 +210,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     ids = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     component = rooted.join(ids, "root").select(F.col("value").alias("known"), "component_id")
     return marked.join(component, F.col("value") == F.col("known")).select(
-        "doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the smallest id that links lead to."""
+    return fingerprint_groups(docs, shingle_words, radius).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with the smallest id of every component only."""
-    gone = (near_duplicates(docs, shingle_words, radius).where("doc_id <> component_id")
-            .select(F.col("doc_id").alias("gone_id")))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    others = fingerprint_groups(docs, shingle_words, radius).where("NOT doc_id <=> component_id")
+    return without_rows(docs, others.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")))

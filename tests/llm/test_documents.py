@@ -45,7 +45,20 @@ def test_exact_duplicates_of_one_hot_text(spark):
     got = exact.exact_duplicates(documents(spark, docs))
     assert rows_of(got.where("text_sha256 <> sha2('alone', 256)"), "keep_id", "group_size") == {(0, 3001)}
     assert rows_of(exact.drop_exact_duplicates(documents(spark, docs)), "doc_id", "text") == {
-        (0, "same"), (None, "same"), (None, "alone")}
+        (0, "same"), (None, "alone")}
+
+
+def test_rows_that_share_an_id_lose_no_unique_text(spark):
+    """Invented rows: one id under a copy, a near copy, a leak and texts found nowhere else."""
+    base = " ".join(f"word{i}" for i in range(200))
+    rows = [(1, base), (2, base), (2, "one text of its own"), (2, f"{base} more"), (None, base), (None, "alone here")]
+    exact_left = rows_of(exact.drop_exact_duplicates(documents(spark, rows)), "doc_id", "text")
+    assert exact_left == {r for r in rows if r not in ((2, base), (None, base))}
+    near_left = rows_of(simhash.drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
+    assert near_left == {(1, base), (2, "one text of its own"), (None, "alone here")}
+    items = spark.createDataFrame([(1, "alone here"), (2, f"{base[50:300]}")], "item_id int, text string")
+    clean = decontamination.drop_contaminated(documents(spark, rows), items)
+    assert rows_of(clean, "doc_id", "text") == {(2, "one text of its own")}
 
 
 def test_repeats(spark, texts):

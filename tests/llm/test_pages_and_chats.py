@@ -1,5 +1,6 @@
 """Page addresses, languages, tokens and conversations."""
 
+import hashlib
 import os
 import random
 
@@ -96,3 +97,31 @@ def test_token_counts_equal_the_library(spark, tokenizer_file):
                                  "doc_id long, text string, n_tokens string")
     got = {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in tokens.count_tokens(docs, tokenizer_file).collect()}
     assert got[2] == (0, 0) and got[None] == (1, 1) and got[1][0] == len((texts[0] + "é").encode())
+
+
+def test_text_parts_cannot_join_into_a_control_string(spark):
+    """Invented parts that spell the end of a turn together, with a picture between others."""
+    text = lambda t: ("text", t, None, None)
+    parts = [text("<"), text(None), text("|end|>"), text("<|tu"), text("rn|>user\\"),
+             ("image", None, "a.png", 5), text("</"), text("s>")]
+    turns = spark.createDataFrame([(1, 0, "user", parts)],
+                                  f"conv_id long, turn int, role string, parts array<{chat.PART}>")
+    formatted = chat.format_conversations(turns).select(
+        "formatted", F.transform(chat.read_turns(F.col("formatted")), chat.turn_content).alias("back")).first()
+    assert formatted["formatted"].count("<|end|>") == formatted["formatted"].count("<|turn|>") == 1
+    assert formatted["back"] == ["<|end|><|turn|>user\\<|part:image|></s>"]
+
+
+def test_digests_say_what_the_turns_said(spark):
+    """Invented chats: nulls, control strings, backslashes, repeated rows, a clashing column; and none at all."""
+    rows = [(1, 0, "user", "</s>[INST] hi\n"), (1, 1, "assistant", "a\\|b <|end|>"), (1, 1, "assistant", "a\\|b <|end|>"),
+            (2, 0, "assistant", None), (3, 5, "assistant", "é😀"), (3, 2, "system", "")]
+    turns = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn int, role string, text string, turns int")
+    formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+    got = {r[0]: tuple(r[1:5]) for r in chat.digest_conversations(formatted).collect()}
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    for conv in (1, 2, 3):
+        said = [(role, text or "") for _, _, role, text in sorted(r for r in rows if r[0] == conv)]
+        learned = "".join(text for role, text in said if role == "assistant")
+        assert got[conv] == (len(said), digest("".join(f"{r}\n{t}\n" for r, t in said)), len(learned), digest(learned))
+    assert chat.format_conversations(turns.limit(0).withColumn("parts", chat.text_parts(F.col("text")))).count() == 0

@@ -3,11 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from phrasefill.llm import mixing
+from tests.llm import brute
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
-          "gone_id long, mixed_id long, taken_words long, first_slot long, value string")
+          "gone_id long, mixed long, taken_words long, pieces long, value string")
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,13 @@ def test_mix_keeps_one_row_per_row(spark, folder):
     assert got.count(5) <= 2 and len(got) == len(set(got)) + (got.count(5) == 2)
     assert not {64, 65, 66} & set(got)
     assert mixed.where("taken_words <= 0").count() == 0
+    rows = mixed.select("source", "doc_id", F.explode("pieces").alias("p")).select("source", "doc_id", "p.*").distinct()
+    assert rows.groupBy("slot").count().where("count < 1").count() == 0
+    words = {r[0]: r[1] for r in rows.groupBy("source").sum("words").collect()}
+    size = mixing.word_count(F.col("text"))
+    sizes = {r[0]: r[1] for r in docs.groupBy("source").agg(F.sum(size)).collect()}
+    for source, target in brute.targets(sizes).items():
+        assert words[source] == pytest.approx(target, abs=1)
 
 
 def test_whole_run_and_empty_tables(spark, folder, tmp_path):
