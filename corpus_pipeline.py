@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from phrasefill.llm import decontamination, exact, mixing, simhash, toxicity
 from phrasefill.llm.queries import TOXIC_FROM
+from phrasefill.llm.rows import text_hash
 from phrasefill.llm.storage import saved
 from phrasefill.sources.tables import table_path
 
@@ -37,17 +38,22 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents the mix takes words of, with ``taken_words`` (repeats counted) and
-    ``first_slot``, the schedule's first slot that uses them.
+    """The documents the mix takes words of, with ``taken_words`` (repeats counted) and ``pieces``.
 
-    Rows that repeat an id all stay and show what the mix takes of them together.
-    Columns of these two names in ``docs`` are replaced.
+    A piece says that slot ``slot`` of the schedule takes ``words`` words from
+    word ``first_word`` on. Written out in order of slots, the pieces of all
+    documents hold each source's share of words. Rows that repeat both id and
+    text all stay and show what the mix takes of them together. Columns of these
+    two names in ``docs`` are replaced.
     """
-    taken = (mixing.mix_totals(mixing.mix_pieces(docs)).groupBy(F.col("doc_id").alias("mixed_id"))
-             .agg(F.sum("taken").alias("taken_words"), F.min("first_slot").alias("first_slot"))
-             .where("taken_words > 0"))
-    docs = docs.drop("taken_words", "first_slot")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"])).drop(taken["mixed_id"])
+    row = F.struct("doc_id", text_hash(F.col("text")).alias("text_hash"))
+    rows = docs.select(row.alias("doc_id"), "source", "text")
+    taken = (mixing.mix_pieces(rows).where("words > 0").groupBy(F.col("doc_id").alias("mixed"))
+             .agg(F.sum("words").alias("taken_words"),
+                  F.sort_array(F.collect_list(F.struct("slot", "first_word", "words"))).alias("pieces")))
+    docs = docs.drop("taken_words", "pieces")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed"]["doc_id"])
+                     & (text_hash(docs["text"]) == taken["mixed"]["text_hash"])).drop(taken["mixed"])
 
 
 STAGES = [
