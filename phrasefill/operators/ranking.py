@@ -17,9 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from phrasefill.functions import utc_day
+from phrasefill.operators.order import running_sum, save_in_ranges
 
 ALPHAS = (0.5, 2.0, 8.0, 32.0, 128.0)
 
@@ -53,14 +53,18 @@ def score(alpha) -> F.Column:
     return (F.col("picks") + a * F.col("share")) / (F.col("requests") + a)
 
 
-def rank_model(parsed_cells: DataFrame, valid: DataFrame, alpha: float) -> DataFrame:
-    """Candidates with frequency rank and model rank per query key."""
-    feats = candidate_features(parsed_cells, valid).withColumn("score", score(alpha))
-    by_freq = Window.partitionBy("query_key").orderBy(F.desc("freq"), F.asc("candidate"))
-    by_model = Window.partitionBy("query_key").orderBy(F.desc("score"), F.desc("freq"), F.asc("candidate"))
-    return (feats.withColumn("freq_rank", F.row_number().over(by_freq).cast("int"))
-            .withColumn("model_rank", F.row_number().over(by_model).cast("int"))
-            .withColumn("alpha", F.lit(float(alpha))))
+def rank_model(parsed_cells: DataFrame, valid: DataFrame, alpha: float, work_path: str) -> DataFrame:
+    """Candidates with frequency rank and model rank per query key.
+
+    Ranks are counted range by range, so no task holds all candidates of a key.
+    The ranges are saved under the new folder ``work_path``.
+    """
+    ranked = candidate_features(parsed_cells, valid).withColumn("score", score(alpha))
+    for name, order in (("freq_rank", [F.desc("freq"), F.asc("candidate")]),
+                        ("model_rank", [F.desc("score"), F.desc("freq"), F.asc("candidate")])):
+        ranges = save_in_ranges(ranked, ["query_key", *order], f"{work_path}/{name}")
+        ranked = running_sum(ranges, ["query_key"], order, F.lit(1), name).withColumn(name, F.col(name).cast("int"))
+    return ranked.withColumn("alpha", F.lit(float(alpha)))
 
 
 def split_by_day(valid: DataFrame, holdout_share: float = 0.25) -> tuple[DataFrame, DataFrame]:
@@ -76,39 +80,40 @@ def evaluate(parsed_cells: DataFrame, train: DataFrame, test: DataFrame,
              alphas=ALPHAS) -> DataFrame:
     """Held-out top-1 accuracy of the frequency ranking and of the model for
     each ``alpha``: the share of test picks (of a stored candidate) that equal
-    the rank-1 candidate. One row per alpha."""
+    the first candidate. One row per alpha: ``alpha, n_test, model_top1, freq_top1``."""
     feats = candidate_features(parsed_cells, train)
-    grid = feats.select("*", F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha"))
-    scored = grid.withColumn("score", score(F.col("alpha")))
-    by_model = Window.partitionBy("alpha", "query_key").orderBy(
-        F.desc("score"), F.desc("freq"), F.asc("candidate"))
-    by_freq = Window.partitionBy("alpha", "query_key").orderBy(F.desc("freq"), F.asc("candidate"))
-    ranked = (scored.withColumn("model_rank", F.row_number().over(by_model))
-              .withColumn("freq_rank", F.row_number().over(by_freq)))
-    top = ranked.where((F.col("model_rank") == 1) | (F.col("freq_rank") == 1)).select(
-        "alpha", "query_key", "candidate", "model_rank", "freq_rank")
-    stored = feats.select("query_key", "candidate")
+    scored = feats.select("*", F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha")).withColumn(
+        "score", score(F.col("alpha")))
+    first = scored.groupBy("alpha", "query_key").agg(
+        F.min_by("candidate", F.struct(-F.col("score"), -F.col("freq"), "candidate")).alias("model_first"),
+        F.min_by("candidate", F.struct(-F.col("freq"), "candidate")).alias("freq_first"))
     asked = (test.where(F.col("picked_word").isNotNull())
              .select("query_key", F.col("picked_word").alias("candidate"))
-             .join(stored, ["query_key", "candidate"], "left_semi"))
-    hits = asked.join(top, ["query_key", "candidate"], "left")
-    n_test = asked.count()
-    counted = hits.where(F.col("alpha").isNotNull()).groupBy("alpha").agg(
-        F.count(F.when(F.col("model_rank") == 1, True)).alias("model_hits"),
-        F.count(F.when(F.col("freq_rank") == 1, True)).alias("freq_hits"))
-    spark = parsed_cells.sparkSession
-    grid_alphas = spark.createDataFrame([(float(a),) for a in alphas], "alpha double")
-    denom = F.lit(max(n_test, 1))
-    return (grid_alphas.join(counted, "alpha", "left")
-            .select("alpha", F.lit(n_test).cast("bigint").alias("n_test"),
-                    (F.coalesce("model_hits", F.lit(0)) / denom).alias("model_top1"),
-                    (F.coalesce("freq_hits", F.lit(0)) / denom).alias("freq_top1")))
-
-
-def fit(parsed_cells: DataFrame, valid: DataFrame, alphas=ALPHAS) -> tuple[float, DataFrame]:
-    """Choose alpha on held-out days, then rank with all requests."""
-    train, test = split_by_day(valid)
-    scores = evaluate(parsed_cells, train, test, alphas).orderBy(
-        F.desc("model_top1"), F.desc("alpha")).first()
-    alpha = float(scores["alpha"]) if scores is not None else alphas[len(alphas) // 2]
-    return alpha, rank_model(parsed_cells, valid, alpha)
+             .join(feats.select("query_key", "candidate"), ["query_key", "candidate"], "left_semi")
+             .groupBy("query_key", "candidate").agg(F.count("*").alias("n")))
+    right = lambda c: F.sum(F.when(F.col("candidate") == F.col(c), F.col("n")).otherwise(0))
+    hits = lambda c: (right(c) / F.sum("n")).alias(c)
+    found = asked.join(first, "query_key").groupBy("alpha").agg(
+        F.sum("n").alias("n_test"), hits("model_first"), hits("freq_first"))
+    grid = parsed_cells.sparkSession.createDataFrame([(float(a),) for a in alphas], "alpha double")
+    return grid.join(found, "alpha", "left").select(
+        "alpha", F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+        F.coalesce("model_first", F.lit(0.0)).alias("model_top1"),
+        F.coalesce("freq_first", F.lit(0.0)).alias("freq_top1"))
+
+
+def choose_alpha(parsed_cells: DataFrame, valid: DataFrame, alphas=ALPHAS) -> float:
+    """The alpha that ranks best on the last days of ``valid`` when fitted to the days before."""
+    scores = evaluate(parsed_cells, *split_by_day(valid), alphas)
+    return scores.orderBy(F.desc("model_top1"), F.desc("alpha")).first()["alpha"]
+
+
+def held_out_gain(parsed_cells: DataFrame, valid: DataFrame) -> DataFrame:
+    """``evaluate`` on the last days, with an alpha chosen on earlier ones only."""
+    earlier, last = split_by_day(valid)
+    return evaluate(parsed_cells, earlier, last, (choose_alpha(parsed_cells, earlier),))
+
+
+def fit(parsed_cells: DataFrame, valid: DataFrame, work_path: str) -> DataFrame:
+    """Choose alpha on the latest days, then rank with all requests."""
+    return rank_model(parsed_cells, valid, choose_alpha(parsed_cells, valid), work_path)

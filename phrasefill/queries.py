@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from phrasefill.functions import salt, word_count
 from phrasefill.operators import (accuracy, candidates, contexts, counts, coverage, layout, lookup, ngrams,
-                                  pages, scoring, sentences, sketches, smoothing, spelling, store, variety)
+                                  pages, patterns, scoring, sentences, sketches, smoothing, spelling, store, variety)
 from phrasefill.plans import extend, growth
 from phrasefill.plans.candidates import build_candidates, joined_postings, write_scores
 from phrasefill.plans.counts import run_ngram_count_ingestion
@@ -592,6 +592,13 @@ def missed_phrase_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.back_off(lookup_misses(spark, data_dir), _parsed_cells(spark, data_dir))
 
 
+def several_blanks_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent n-grams that fit requests with several blanks, and the words in these."""
+    out = new_run_dir(spark, "blank_patterns")
+    patterns.blank_patterns(_requests(spark, data_dir)).write.parquet(out)
+    return patterns.fill_patterns(spark.read.parquet(out), _counted_ngrams(spark, data_dir))
+
+
 def missed_phrase_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored phrases one typing error away from requested ones the store lacks, with their first candidate."""
     out = new_run_dir(spark, "close_keys")
@@ -693,7 +700,7 @@ def picked_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "pick_model")
     _parsed_cells(spark, data_dir).write.parquet(f"{out}/cells")
     _valid(spark, data_dir).write.parquet(f"{out}/requests")
-    _, ranked = ranking.fit(spark.read.parquet(f"{out}/cells"), spark.read.parquet(f"{out}/requests"))
+    ranked = ranking.fit(spark.read.parquet(f"{out}/cells"), spark.read.parquet(f"{out}/requests"), f"{out}/ranks")
     return ranked.select("query_key", "candidate", "freq", "share", "picks", "requests", "alpha",
                          "score", "freq_rank", "model_rank")
 

@@ -392,6 +392,19 @@ REFERENCE_SQL = {
                          FROM parts WHERE part_key IN (SELECT query_key FROM parsed)) WHERE o = 1)
         SELECT b.query_key, part_key, rank, qualifier AS candidate, freq, n_requests
         FROM best b JOIN ranked r ON r.query_key = b.part_key WHERE rank <= 10""",
+    "several_blanks_lookup": _with(R, S, N, RQ) + """,
+        open AS (
+          SELECT string_split(key_text, ',') AS p, key_text AS pattern, count(*)::BIGINT AS n_requests FROM checked
+          WHERE reason = 'many_blanks' AND n_tokens BETWEEN 2 AND 5 GROUP BY key_text),
+        counted AS (SELECT DISTINCT ngram, freq, string_split(ngram, ' ') AS w FROM joined),
+        fits AS (
+          SELECT *, row_number() OVER (PARTITION BY pattern ORDER BY freq DESC, ngram)::INTEGER AS rank
+          FROM open JOIN counted ON len(p) = len(w)
+          WHERE len(list_filter(generate_series(1, len(p)), lambda i: p[i] <> '_' AND p[i] <> w[i])) = 0)
+        SELECT pattern, rank, ngram, array_to_string(list_transform(
+                 list_filter(generate_series(1, len(p)), lambda i: p[i] = '_'), lambda i: w[i]), ',') AS words,
+               freq, n_requests
+        FROM fits WHERE rank <= 10""",
     "missed_phrase_spelling": _with(ST, RQ) + """,
         missed AS (SELECT query_key, count(*)::BIGINT AS n_requests, string_split(query_key, ',') AS a FROM valid
                    WHERE query_key NOT IN (SELECT query_key FROM parsed) GROUP BY query_key),

@@ -50,8 +50,8 @@ def test_pick_model_beats_frequency_on_held_out_days(spark, data_root):
     assert train.count() > 0 and test.count() > 0
     scores = ranking.evaluate(cells, train, test).collect()
     assert len(scores) == len(ranking.ALPHAS)
-    best = max(scores, key=lambda r: r["model_top1"])
-    assert best["model_top1"] >= best["freq_top1"]
+    later = ranking.held_out_gain(cells, valid).first()
+    assert later["n_test"] > 0 and later["model_top1"] > later["freq_top1"]
     ranked = queries.picked_word_model(spark, d)
     assert ranked.where("model_rank = 1").count() == cells.select("query_key").distinct().count()
 
