@@ -248,6 +248,13 @@ REFERENCE_SQL = {
         FROM expanded GROUP BY query_key, candidate HAVING count(*) >= 2""",
     "candidate_store_build": _with(R, S, N, C) + """
         SELECT row_key, query_key, family, qualifier, freq, n_ids, value FROM cells""",
+    "full_index_refresh": _with(R, P, "sentences AS (SELECT sentence_id, sentence FROM ptable)", N, C) + """
+        SELECT row_key, query_key, qualifier, freq, n_ids, value FROM cells""",
+    "store_diff": _with(R, S, N, C, ST) + """
+        SELECT row_key, family, qualifier,
+               CASE WHEN l.value IS NULL THEN 'added' WHEN c.value IS NULL THEN 'removed' ELSE 'changed' END AS change,
+               l.value AS old_value, c.value AS new_value
+        FROM latest l FULL JOIN cells c USING (row_key, family, qualifier) WHERE l.value IS DISTINCT FROM c.value""",
     "store_point_lookup": _with(R, S, N, C, """
         asked(phrase, query_key) AS (VALUES ('the ___ of', 'the,_,of'), ('___ of the', '_,of,the'),
           ('of ___', 'of,_'), ('different ___ them', 'different,_,them')),
@@ -339,6 +346,10 @@ REFERENCE_SQL = {
                  AS n_cells,
                count(*)::BIGINT AS n_versions
         FROM store_cells""",
+    "cluster_by_salt": _with(ST) + """
+        SELECT CAST(salt AS INTEGER) AS salt, count(*)::BIGINT AS n_cells, count(DISTINCT row_key)::BIGINT AS n_rows,
+               min(row_key) AS first_row_key, max(row_key) AS last_row_key
+        FROM parsed GROUP BY salt""",
     "store_row_keys": """
         SELECT row_key, count(DISTINCT (family, qualifier))::BIGINT AS n_cells,
                count(*)::BIGINT AS n_versions, max(version) AS newest
