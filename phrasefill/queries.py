@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from phrasefill.functions import salt, word_count
 from phrasefill.operators import (accuracy, candidates, contexts, counts, coverage, layout, lookup, ngrams,
                                   pages, patterns, scoring, sentences, sketches, smoothing, spelling, store, variety)
-from phrasefill.plans import extend, growth
+from phrasefill.plans import extend, growth, takedown
 from phrasefill.plans.candidates import build_candidates, joined_postings, write_scores
 from phrasefill.plans.counts import run_ngram_count_ingestion
 from phrasefill.plans.point_lookup import look_up_phrases, write_scored_sentence_store
@@ -271,6 +271,19 @@ def candidate_store_extend(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_key", "query_key", "qualifier", "freq", "n_ids", "n_new", "value")
 
 
+def site_takedown(spark: SparkSession, data_dir: str, host: str | None = None) -> DataFrame:
+    """The cells that change when one site's text leaves the stores built from the crawl, with
+    their example counts before and after. Without ``host`` the largest site goes."""
+    out = new_run_dir(spark, "site_takedown")
+    _alpha_totals(spark, data_dir).write.parquet(f"{out}/totals")
+    crawl = read_table(spark, data_dir, "paragraphs")
+    extend.add_sentences(spark, out, sentences.sentence_table(crawl), spark.read.parquet(f"{out}/totals"), "crawl")
+    host = takedown.largest_host(crawl) if host is None else host
+    ids = sentences.sentence_table(crawl.where(takedown.page_host("url") == host))
+    return takedown.remove_sentences(spark, out, ids, "site").select(
+        "row_key", "query_key", "qualifier", "freq", "n_before", F.col("n_ids").alias("n_after"))
+
+
 def _saved_counted_ngrams(spark, d, out: str) -> DataFrame:
     _counted_ngrams(spark, d).write.parquet(f"{out}/counted")
     return spark.read.parquet(f"{out}/counted")

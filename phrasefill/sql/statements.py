@@ -275,6 +275,23 @@ REFERENCE_SQL = {
                len(list_filter(ids, lambda x: x > last.id))::INTEGER AS n_new, value
         FROM cells c JOIN resolved r USING (query_key), last
         WHERE c.qualifier = r.candidate AND list_max(ids) > last.id""",
+    "site_takedown": _with(R, P, "sentences AS (SELECT sentence_id, sentence FROM ptable)", N, C, """
+        hosts AS (SELECT para_id, lower(regexp_extract(url, '://([^/]*)', 1)) AS host
+                  FROM paragraphs WHERE contains(url, '://')),
+        gone AS (
+          SELECT DISTINCT sentence_id FROM ptable JOIN hosts USING (para_id)
+          WHERE host = (SELECT host FROM hosts GROUP BY host ORDER BY count(*) DESC, host LIMIT 1)),
+        touched AS (SELECT DISTINCT ngram FROM joined SEMI JOIN gone USING (sentence_id)),
+        rest AS (SELECT ngram, count(*)::INTEGER AS n FROM joined ANTI JOIN gone USING (sentence_id) GROUP BY ngram),
+        later AS (
+          SELECT * FROM (
+            SELECT query_key, candidate, freq, n,
+                   row_number() OVER (PARTITION BY query_key, candidate ORDER BY freq DESC, ngram) AS rk
+            FROM expanded JOIN rest USING (ngram)) WHERE rk = 1)""") + """
+        SELECT c.row_key, query_key, candidate AS qualifier, l.freq, c.n_ids AS n_before, coalesce(l.n, 0) AS n_after
+        FROM (SELECT *, qualifier AS candidate FROM cells) c
+        JOIN (SELECT query_key, candidate FROM resolved SEMI JOIN touched USING (ngram)) USING (query_key, candidate)
+        LEFT JOIN later l USING (query_key, candidate)""",
     "store_split_points": _with(R, S, N, C) + """,
         sized AS (SELECT row_key, sum(octet_length(encode(row_key || family || qualifier || value))) AS b
                   FROM cells GROUP BY row_key),
