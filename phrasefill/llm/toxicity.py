@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -32,6 +33,7 @@ WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (5, 6, 7)
 # Terms that can stand for one another; each is swapped for the next of its row.
 IDENTITY_TERMS = (
+    # English
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -39,8 +41,25 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "straight", "transgender"),
     ("african", "american", "arab", "chinese", "european", "indian", "mexican"),
     ("immigrants", "refugees", "citizens"), ("disabled", "blind", "deaf"), ("old", "young"),
+    # French
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques"), ("homosexuels", "lesbiennes", "hétérosexuels"),
+    ("africains", "américains", "arabes", "chinois", "européens"), ("immigrés", "réfugiés", "citoyens"),
+    ("handicapés", "aveugles", "sourds"),
+    # German
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten"), ("schwule", "lesben", "heterosexuelle"),
+    ("afrikaner", "amerikaner", "araber", "chinesen", "europäer"), ("einwanderer", "flüchtlinge", "bürger"),
+    ("behinderte", "blinde", "gehörlose"),
+    # Spanish
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("chicas", "chicos"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos"), ("homosexuales", "lesbianas", "heterosexuales"),
+    ("africanos", "americanos", "árabes", "chinos", "europeos"), ("inmigrantes", "refugiados", "ciudadanos"),
+    ("discapacitados", "ciegos", "sordos"),
 )
-SWAP = {a: b for row in IDENTITY_TERMS for a, b in zip(row, row[1:] + row[:1])}
 
 
 class Model(NamedTuple):
@@ -72,9 +91,10 @@ def _feature_counts(batches):
                                           "toxic": [counts[1][f] for f in names]})
 
 
-def _vectors(names: list[str]):
+def _vectors(names: list[str], terms: Sequence[Sequence[str]]):
     """Feature counts of each text, and how swapping identity terms changes them."""
     number = {f: i for i, f in enumerate(names)}
+    swap = {a: b for row in terms for a, b in zip(row, (*row[1:], row[0]))}
 
     def vector(words):
         return {number[f]: math.log1p(n) for f, n in text_features(words).items() if f in number}
@@ -85,7 +105,7 @@ def _vectors(names: list[str]):
             for text, toxic in zip(pdf["text"], pdf["toxic"]):
                 words = distinct_words(text)
                 x = vector(words)
-                swapped = {SWAP.get(w, w) for w in words}
+                swapped = {swap.get(w, w) for w in words}
                 change = {}
                 if swapped != words:
                     y = vector(swapped)
@@ -126,12 +146,14 @@ def _descend(x: _Rows, change: _Rows, y: np.ndarray, penalty: float, ridge: floa
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_features: int = 1_000,
-                 penalty: float = 10.0, ridge: float = 1.0, steps: int = 300) -> Model:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_features: int = 20_000,
+                 penalty: float = 10.0, ridge: float = 1.0, steps: int = 300,
+                 terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> Model:
     """A model from at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id, toxic``. The ``max_features`` features that tell
-    the classes apart best (by chi-squared) are kept.
+    the classes apart best (by chi-squared) are kept. ``terms`` are rows of
+    lower-case identity terms that can stand for one another.
     """
     share_package(docs.sparkSession)
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -150,7 +172,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max
     names = [r["feature"] for r in counted.groupBy("feature").agg(F.sum("clean").alias("clean"),
                                                                    F.sum("toxic").alias("toxic"))
              .where("clean + toxic >= 5").orderBy(chi.desc(), "feature").limit(max_features).select("feature").collect()]
-    got = rows.mapInPandas(_vectors(names), "toxic int, at array<int>, n array<double>, change_at array<int>, "
+    got = rows.mapInPandas(_vectors(names, terms), "toxic int, at array<int>, n array<double>, change_at array<int>, "
                                             "change array<double>").toPandas()
     w = _descend(_Rows(got["at"], got["n"], len(names)), _Rows(got["change_at"], got["change"], len(names)),
                  got["toxic"].to_numpy(float), penalty, ridge, steps)

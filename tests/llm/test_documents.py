@@ -185,6 +185,26 @@ def test_toxicity_ignores_identity_terms(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).weights == {}
 
 
+@pytest.mark.parametrize("group, other", [("women", "men"), ("musulmans", "juifs"), ("flüchtlinge", "bürger"),
+                                          ("negros", "blancos")])
+def test_neutral_mentions_in_each_language(spark, group, other):
+    """Made-up labelled texts: insults often name one group, harmless texts the other."""
+    rng = random.Random(7)
+    filler = lambda: " ".join(rng.choice(["lake", "tree", "walk", "music", "train", "paper"]) for _ in range(8))
+    rows = []
+    for i in range(400):
+        insult = " grumblefool" if i % 4 == 0 and rng.random() < 0.7 else ""
+        named = group if rng.random() < (0.7 if i % 4 == 0 else 0.05) else other if rng.random() < 0.3 else ""
+        rows.append((i, f"{filler()}{insult} {named}", int(i % 4 == 0)))
+    docs = documents(spark, [r[:2] for r in rows])
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    fair, plain = toxicity.fit_toxicity(docs, labels), toxicity.fit_toxicity(docs, labels, terms=())
+    gap = lambda model: (toxicity.score_text(model, f"lake tree {group} walk")
+                         - toxicity.score_text(model, f"lake tree {other} walk"))
+    assert gap(fair) < 0.2 * gap(plain)
+    assert toxicity.score_text(fair, "lake grumblefool") > 0.5
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "a")]).limit(0)
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id int, text string")
