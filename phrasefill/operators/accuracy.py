@@ -1,9 +1,10 @@
 """How often a candidate store offers the word that an author really wrote.
 
 Every word of every n-gram of a text is hidden in turn and looked up under the
-rest. Equal n-grams are counted before they meet the store, so a common phrase
-is one row. Only the best ten candidates of a key matter, and they are found
-with a limit per task, so no task ranks a whole key.
+rest. The store answers few of these blanks, so the others are dropped before
+they are shuffled and only their number is kept. Only the best ten candidates
+of a key matter, and they are found with a limit per task, so no task ranks a
+whole key.
 """
 
 from __future__ import annotations
@@ -13,28 +14,35 @@ from pyspark.sql import functions as F
 
 from phrasefill.operators.candidates import expand_candidates
 from phrasefill.operators.ngrams import explode_ngrams
+from phrasefill.operators.prefilter import maybe_among
 
 TOP_K = 10
 
 
-def counted_windows(tokenized: DataFrame) -> DataFrame:
-    """``n, ngram, windows``: how often each n-gram occurs in a text, repeats included."""
-    return explode_ngrams(tokenized).groupBy("n", "ngram").agg(F.count("*").alias("windows"))
+def answered_blanks(windows: DataFrame, top: DataFrame) -> DataFrame:
+    """``n, blank_pos, query_key, candidate, blanks, ranked``: the blanks under stored keys, equal ones
+    counted, with the key's candidates in order of rank."""
+    packed = top.groupBy("query_key").agg(F.array_sort(F.collect_list(F.struct("rank", "candidate"))).alias("ranked"))
+    hidden = expand_candidates(windows.select("n", "ngram")).select("n", "blank_pos", "query_key", "candidate")
+    counted = maybe_among(hidden, "query_key", top.where("rank = 1")).groupBy(*hidden.columns).agg(
+        F.count("*").alias("blanks"))
+    return counted.join(packed.withColumn("ranked", F.col("ranked.candidate")).hint("merge"), "query_key")
 
 
-def blank_accuracy(windows: DataFrame, top: DataFrame) -> DataFrame:
+def blank_accuracy(tokenized: DataFrame, top: DataFrame) -> DataFrame:
     """``n, blank_pos, n_blanks, n_answered, n_top1, n_top10`` per n-gram size and hidden place.
 
-    ``top`` has ``query_key, rank, candidate`` for ranks 1 to 10 of every stored
-    key and should be a saved table, as it is read twice.
+    ``tokenized`` has ``sentence_id, tokens``. ``top`` has ``query_key, rank, candidate`` for ranks 1 to
+    10 of every stored key. Both should be saved tables, as they are read twice.
     """
-    hidden = expand_candidates(windows).select("n", "blank_pos", "query_key", "candidate", "windows")
-    ranked = hidden.join(top.select("query_key", "candidate", "rank").hint("merge"), ["query_key", "candidate"], "left")
-    per_key = ranked.groupBy("n", "blank_pos", "query_key").agg(
-        F.sum("windows").alias("blanks"), F.sum(F.when(F.col("rank") == 1, F.col("windows"))).alias("first"),
-        F.sum(F.when(F.col("rank") <= TOP_K, F.col("windows"))).alias("offered"))
-    stored = top.where("rank = 1").select("query_key", F.lit(True).alias("stored")).hint("merge")
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    return per_key.join(stored, "query_key", "left").groupBy("n", "blank_pos").agg(
-        total("blanks").alias("n_blanks"), total(F.when(F.col("stored"), F.col("blanks"))).alias("n_answered"),
-        total("first").alias("n_top1"), total("offered").alias("n_top10"))
+    windows = explode_ngrams(tokenized)
+    rank = F.array_position("ranked", F.col("candidate"))
+    hits = answered_blanks(windows, top).groupBy("n", "blank_pos").agg(
+        F.sum("blanks").alias("answered"), F.sum(F.when(rank == 1, F.col("blanks"))).alias("first"),
+        F.sum(F.when(rank > 0, F.col("blanks"))).alias("offered"))
+    places = windows.groupBy("n").agg(F.count("*").alias("n_blanks")).select(
+        "n", "n_blanks", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("blank_pos"))
+    total = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return places.join(hits, ["n", "blank_pos"], "left").select(
+        "n", "blank_pos", "n_blanks", total("answered").alias("n_answered"), total("first").alias("n_top1"),
+        total("offered").alias("n_top10"))
