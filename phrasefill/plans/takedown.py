@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasefill.functions import BLANK_TOKEN
-from phrasefill.operators.candidates import (CANDIDATE_BUCKETS, FAMILY, candidate_cells, expand_candidates,
-                                             joined_ngrams)
+from phrasefill.operators.candidates import (CANDIDATE_BUCKETS, FAMILY, expand_candidates, joined_ngrams,
+                                             unwritten_cells, write_values)
 from phrasefill.operators.sentences import add_salt
 from phrasefill.plans.extend import CELL, CELLS, batches, newest_cells, save_sentences
 from phrasefill.sources.commits import mark_committed, new_attempt
@@ -63,12 +63,12 @@ def _change_cells(spark: SparkSession, root: str, tag: str) -> None:
      .where(F.col("touched") | may_follow).drop("touched")
      .join(removed, "sentence_id", "left_anti").write.parquet(f"{attempt}/remaining"))
     remaining = spark.read.parquet(f"{attempt}/remaining")
-    cells = candidate_cells(joined_ngrams(remaining), CANDIDATE_BUCKETS, remaining, keep_ngram=True).select(
-        *CELL, "ngram", "freq", "n_ids", "value")
+    cells = unwritten_cells(joined_ngrams(remaining), CANDIDATE_BUCKETS, remaining, keep=("ngram",)).select(
+        *CELL, "ngram", "freq", "n_ids", "sentence_ids")
     new = add_salt(changed.join(cells, CELL, "left"), "query_key", CANDIDATE_BUCKETS).withColumns({
         "family": F.lit(FAMILY), "n_ids": F.coalesce("n_ids", F.lit(0)), "n_new": F.lit(0)})
     write_keyed_store(new, f"{attempt}/store", CANDIDATE_BUCKETS, "query_key", sort_by=("row_key", "qualifier"),
-                      family=FAMILY)
+                      family=FAMILY, finish=write_values)
     mark_committed(spark, attempt)
 
 

@@ -39,6 +39,16 @@ def test_batches_end_in_the_store_of_one_build(spark, tmp_path, cuts):
         extend.add_sentences(spark, str(tmp_path), table(rows[:1]), totals, "old ids")
 
 
+def test_later_batches_leave_older_cells_unread(spark, tmp_path, monkeypatch):
+    totals = spark.createDataFrame(TOTALS, "ngram string, freq long")
+    add = lambda i, text: extend.add_sentences(
+        spark, str(tmp_path), spark.createDataFrame([(i, text)], "sentence_id long, sentence string"), totals, str(i))
+    add(1, "a b c")
+    monkeypatch.setattr(extend, "newest_cells", lambda *_: 1 / 0)
+    found = {(r["query_key"], r["n_ids"], r["n_new"]) for r in add(2, "a b").collect()}
+    assert found == {("_,b", 2, 1), ("a,_", 2, 1)}
+
+
 def test_a_stopped_batch_adds_no_sentence_twice(spark, tmp_path, monkeypatch):
     totals = spark.createDataFrame([("in the", 3)], "ngram string, freq long")
     text = "Made up for the test, this sentence is in the middle of a paragraph"
