@@ -54,7 +54,7 @@ def _change_cells(spark: SparkSession, root: str, tag: str) -> None:
      .select("ngram").distinct().write.parquet(f"{attempt}/ngrams"))
     touched = spark.read.parquet(f"{attempt}/ngrams")
     keys = expand_candidates(touched).select("query_key", F.col("candidate").alias("qualifier"), "ngram")
-    changed = (newest_cells(spark, list(versions.values()), keys).select(*CELL, "old.ngram", "old.n_ids")
+    changed = (newest_cells(spark, list(versions.values()), keys, ("ngram", "n_ids")).select(*CELL, "old.ngram", "old.n_ids")
                .join(keys, [*CELL, "ngram"], "left_semi").select(*CELL, F.col("n_ids").alias("n_before")))
 
     # Where an n-gram with a '_' word goes, another such n-gram may get its cell.

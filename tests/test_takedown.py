@@ -69,6 +69,14 @@ def test_no_sentence_removed(spark, totals, tmp_path):
     assert cells(extend.current_cells(spark, str(tmp_path))) == one_build(spark, totals, ROWS)
 
 
+def test_cells_are_found_without_their_values(spark, totals, tmp_path):
+    written = extend.add_sentences(spark, str(tmp_path), table(spark, ROWS), totals, "0")
+    paths = list(extend.batches(spark, str(tmp_path), "cells").values())
+    found = extend.newest_cells(spark, paths, written, ("ngram", "n_ids"))
+    assert found.schema["old"].dataType.names == ["ngram", "n_ids"]
+    assert found.count() == written.count()
+
+
 def test_hosts(spark):
     """Addresses made up for the test."""
     urls = ["http://B.example/x", "https://b.example", "http://a.example/://c/", "x://a.example", "b.example", None, None]
