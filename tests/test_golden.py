@@ -72,3 +72,11 @@ def test_candidate_cells(spark):
         assert row["value"] == ",".join([str(freq)] + [f"{id_salts[i]}:{i}" for i in ids])
         assert row["n_ids"] == len(ids)
     assert len({r["row_key"] for r in cells}) == 9
+
+
+def test_values_written_in_place_equal_whole_cells(spark):
+    joined = joined_postings(fx.sentences_from(spark), counts.ngram_totals(fx.records_df(spark)))
+    moved = candidates.unwritten_cells(candidates.joined_ngrams(joined))
+    whole = candidates.candidate_cells(candidates.joined_ngrams(joined))
+    assert "value" not in moved.columns
+    assert set(candidates.write_values(moved).select(whole.columns).collect()) == set(whole.collect())
