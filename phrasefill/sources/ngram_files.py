@@ -40,7 +40,8 @@ def read_raw_ngrams(spark: SparkSession, path: str, fmt: str = "parquet", n: int
         rdd = spark.sparkContext.union([
             spark.sparkContext.sequenceFile(f, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
             .map(lambda r, name=f.rsplit("/", 1)[-1]: (name, *r)) for f in files])
-        lines = spark.createDataFrame(rdd, "shard string, rec_key bigint, value string")
+        # The Writable classes fix the types, so rows need no check one by one.
+        lines = spark.createDataFrame(rdd, "shard string, rec_key bigint, value string", verifySchema=False)
         if shard:
             lines = lines.withColumn("shard", F.concat(F.lit(f"{shard}/"), "shard"))
     else:
