@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from phrasefill.functions import salt, tokens, utc_day, micros_between
+from phrasefill.operators.prefilter import maybe_among
 
 TOP_K = 10
 EXAMPLES_PER_CANDIDATE = 3
@@ -74,6 +75,18 @@ def top_candidates(parsed_cells: DataFrame, k: int = TOP_K) -> DataFrame:
         "query_key", "rank", F.col("qualifier").alias("candidate"), "freq")
 
 
+def rank_asked(parsed_cells: DataFrame, keys: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The top ``k`` cells of the query keys in ``keys``:
+    ``query_key, rank, candidate, freq, example_ids``.
+
+    One common phrase can hold most of the store's bytes, so cells meet the keys
+    only after ranking, when a phrase has ``k`` of them left. The join is an
+    inner one, as Spark would move a semi-join below the ranking.
+    """
+    return rank_candidates(parsed_cells, k).join(keys.select("query_key").distinct(), "query_key").select(
+        "query_key", "rank", F.col("qualifier").alias("candidate"), "freq", "example_ids")
+
+
 def candidate_counts(parsed_cells: DataFrame) -> DataFrame:
     """Number of stored candidates of every query key, before any cut."""
     return parsed_cells.groupBy("query_key").agg(F.count(F.lit(1)).cast("int").alias("n_candidates"))
@@ -138,9 +151,11 @@ def answer_keys(keys: DataFrame, parsed_cells: DataFrame, sentences: DataFrame,
     key and later joined to the requests. ``sentences`` has ``sentence_id``
     and ``score_e12`` for every known sentence.
     """
-    cells = parsed_cells.join(keys.select("query_key").distinct(), "query_key", "left_semi")
-    top = rank_candidates(cells, k).select(
-        "query_key", "rank", F.col("qualifier").alias("candidate"), "freq", "example_ids")
+    return answer_top(rank_asked(maybe_among(parsed_cells, "query_key", keys), keys, k), sentences, m)
+
+
+def answer_top(top: DataFrame, sentences: DataFrame, m: int = EXAMPLES_PER_CANDIDATE) -> DataFrame:
+    """Ranked cells (see ``rank_asked``) with their ``m`` best example ids joined by ','."""
     best = best_examples(top, sentences, m)
     return best.select("query_key", "rank", "candidate", "freq",
                        F.array_join(F.transform("examples", lambda i: i.cast("string")), ",")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from phrasefill.functions import salt, word_count
 from phrasefill.operators import (accuracy, candidates, contexts, counts, coverage, layout, lookup, ngrams,
                                   pages, patterns, scoring, sentences, sketches, smoothing, spelling, store, variety)
+from phrasefill.operators.prefilter import maybe_among
 from phrasefill.plans import extend, growth, takedown
 from phrasefill.plans.candidates import build_candidates, joined_postings, write_scores
 from phrasefill.plans.counts import run_ngram_count_ingestion
@@ -505,13 +506,13 @@ def _top_cells(spark, d, out: str, keys: DataFrame | None = None) -> DataFrame:
     """The top ten cells of every stored key (or of ``keys`` only), saved:
     ``query_key, rank, candidate, freq, example_ids``."""
     versions = read_table(spark, d, "store_cells")
-    if keys is not None:  # before the newest versions are sought, so other keys' cells are not shuffled
-        asked = keys.select(F.col("query_key").alias("asked_key")).distinct()
-        versions = versions.join(asked, F.expr("substr(row_key, instr(row_key, ':') + 1)") == F.col("asked_key"),
-                                 "left_semi")
-    cells = store.parse_cells(store.latest_cells(versions))
-    (lookup.rank_candidates(cells).select("query_key", "rank", F.col("qualifier").alias("candidate"),
-                                          "freq", "example_ids").write.parquet(f"{out}/top"))
+    if keys is None:
+        top = lookup.rank_candidates(store.parse_cells(store.latest_cells(versions))).select(
+            "query_key", "rank", F.col("qualifier").alias("candidate"), "freq", "example_ids")
+    else:  # most cells of other keys are dropped where they are read
+        keyed = versions.withColumn("query_key", F.expr("substr(row_key, instr(row_key, ':') + 1)"))
+        top = lookup.rank_asked(store.parse_cells(store.latest_cells(maybe_among(keyed, "query_key", keys))), keys)
+    top.write.parquet(f"{out}/top")
     return spark.read.parquet(f"{out}/top")
 
 

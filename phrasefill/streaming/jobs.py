@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasefill.operators import counts, lookup, sentences
+from phrasefill.operators.prefilter import maybe_among
 from phrasefill.sources.sentence_text import format_sentence_line
 from phrasefill.sources.store import cluster_by_salt, prune_to_salts
 from phrasefill.sources.tables import NGRAM_RECORDS, PARAGRAPHS, PHRASE_LOOKUPS, STORE_CELLS
@@ -56,6 +57,7 @@ def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences
     def answer(batch: DataFrame, batch_id: int) -> None:
         attempt = batch_attempt(out, batch_id)
         checked = lookup.validate_phrases(batch).persist()
+        top = None
         try:
             checked.where(~F.col("valid")).select("lookup_id", "phrase", "reason").write.parquet(
                 f"{attempt}/invalid")
@@ -63,13 +65,14 @@ def start_phrase_lookup(spark, source, parsed_cells: DataFrame, scored_sentences
             cells, sents = parsed_cells, scored_sentences
             if "key_salt" in cells.columns:
                 cells = prune_to_salts(cells, "key_salt", valid, "query_key", CANDIDATE_BUCKETS)
+            top = lookup.rank_asked(maybe_among(cells, "query_key", valid), valid).persist()
             if "id_salt" in sents.columns:
-                asked = cells.join(valid.select("query_key").distinct(), "query_key", "left_semi")
-                ids = asked.select(F.explode("example_ids").alias("sentence_id"))
+                ids = top.select(F.explode("example_ids").alias("sentence_id"))
                 sents = prune_to_salts(sents, "id_salt", ids, "sentence_id", SENTENCE_BUCKETS)
-            answers = lookup.answer_keys(valid, cells, sents)
-            lookup.answer_requests(valid, answers).write.parquet(f"{attempt}/answers")
+            lookup.answer_requests(valid, lookup.answer_top(top, sents)).write.parquet(f"{attempt}/answers")
         finally:
+            if top is not None:
+                top.unpersist()
             checked.unpersist()
         mark_committed(batch.sparkSession, attempt)
 
