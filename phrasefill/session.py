@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: event days are UTC, AQE re-plans joins and
-# splits skewed partitions at run time, streaming state (seen request ids,
-# open hours) lives in RocksDB on local disk instead of the JVM heap, and the
-# web UI stays off.
-DEFAULT_CONF = {
+# Streaming state (seen record and request ids, open hours) lives in RocksDB on
+# local disk instead of the JVM heap; its stores share one limit of memory.
+STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+# Settings every job relies on: event days are UTC, AQE re-plans joins and
+# splits skewed partitions at run time, and the web UI stays off.
+DEFAULT_CONF = STATE_CONF | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -34,6 +40,21 @@ def build_session(master: str | None = None, app_name: str = "phrasefill",
     return builder.getOrCreate()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started inside keep their state as ``STATE_CONF`` says, in
+    any session, unless it has settings of its own. A query copies the settings
+    when it starts, so the session gets its old ones back."""
+    added = [key for key in STATE_CONF if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, STATE_CONF[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for saved intermediate tables and checkpoints.
 

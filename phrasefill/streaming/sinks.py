@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from phrasefill.session import state_on_disk
 from phrasefill.sources.commits import mark_committed, new_attempt, newest_per_tag
 
 
@@ -45,7 +46,8 @@ def start_foreach(stream: DataFrame, write, checkpoint: str, output_mode: str =
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def start(stream: DataFrame, out_path: str, checkpoint: str, output_mode: str = "update",

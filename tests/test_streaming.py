@@ -81,3 +81,15 @@ def test_watermark_frees_old_hours(spark, tmp_path):
     got = jobs.read_query_popularity(spark, f"{tmp_path}/out").collect()
     assert sorted((r["window_start"].day, r["n_requests"], r["n_sessions"]) for r in got) == [
         (day, 50, 50) for day in (1, 2, 3, 4)]
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    plain = spark.newSession()
+    plain.conf.unset(provider)
+    fx.records_df(plain, fx.RAW_VALUES, "2gram-a").write.parquet(f"{tmp_path}/src")
+    query, = jobs.start_ngram_totals(plain, f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/cp")
+    run_until_done(query)
+    metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert plain.conf.get(provider, None) is None  # the session itself is as it was
