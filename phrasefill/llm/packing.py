@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -38,57 +39,117 @@ from phrasefill.llm.storage import share_package
 from phrasefill.llm.tokens import byte_letters
 
 GROUP_TOKENS = 1 << 24
+TEXT_BYTES = 1 << 23
 CACHE_BYTES = 1 << 27
-MARKS = tuple(".,;:!?")
+SPACE, LETTER, DIGIT, MARK, OTHER = range(5)
+# Neither in special tokens nor in contractions.
+MARKS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+def _kind(byte: int) -> int:
+    char = chr(byte)
+    if char in " \t\n\r\v\f":
+        return SPACE
+    if char in MARKS:
+        return MARK
+    if char in "0123456789":
+        return DIGIT
+    return LETTER if char.isascii() and char.isalpha() or 0x80 <= byte < 0xC0 or 0xC3 <= byte < 0xCA else OTHER
+
+
+# Of several bytes, the first tells: C3 to C9 begin Latin letters, but for the three in NO_LETTERS
+# (the lower case of the last has a combining dot).
+KINDS = bytes(map(_kind, range(256)))
+NO_LETTERS = [tuple(c.encode()) for c in "×÷İ"]
+
+
+def cut_pieces(text: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The pieces that a tokenizer encodes by themselves, and how many lie before each bound.
+
+    ``text`` holds texts end to end with ``bounds`` around them, and a space
+    behind the last. Words of Latin letters, digits and common marks are cut into
+    runs of letters, runs of marks and single digits, with A-Z lowered. Any other
+    word is one piece as it stands.
+    """
+    plain, lower = np.frombuffer(text, np.uint8), np.frombuffer(text.lower(), np.uint8)
+    kinds = np.frombuffer(bytearray(text.translate(KINDS)), np.uint8)
+    for first, second in NO_LETTERS:
+        kinds[:-1][(plain[:-1] == first) & (plain[1:] == second)] = OTHER
+    solid, other = kinds != SPACE, kinds == OTHER
+    words = solid.copy()
+    words[1:] &= ~solid[:-1]
+    words[bounds] = solid[bounds]
+    begins = kinds == DIGIT
+    begins[1:] |= kinds[1:] != kinds[:-1]
+    begins = begins & solid | words
+    if other.any():
+        at = np.append(0, np.flatnonzero(words[1:]) + 1)
+        whole = np.repeat(np.logical_or.reduceat(other, at), np.diff(at, append=len(text)))
+        begins, lower = np.where(whole, words, begins), np.where(whole, plain, lower)
+    letters = lower[solid]
+    offsets = np.append(np.flatnonzero(begins[solid]), len(letters))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
+                                   [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return pieces, np.searchsorted(np.flatnonzero(begins), bounds)
+
+
 class TokenIds:
     """The token ids of texts as little-endian 32-bit numbers.
 
-    For tokenizers that never join text across ASCII white space and drop it:
-    each word is encoded once and remembered.
+    For lower-case tokenizers that encode runs of letters, runs of marks and
+    single digits by themselves. Texts are cut into such pieces together; each
+    different piece is encoded once and remembered.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
-        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
         self.size = 0
 
-    def _plain(self, letters: str) -> list[int]:
-        """Ids of a normalised run of letters or of one mark."""
-        as_bytes = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.tokenizer.model.tokenize(as_bytes)]
-
-    def _encode(self, word: bytes, normal: str) -> bytes:
-        # Latin letters, perhaps with one mark behind them, need no search for special tokens or pieces.
-        body = normal[:-1] if normal[-1:] in MARKS else normal
-        if body.isalpha() and max(body) < "ɐ":
-            ids = self._plain(body) + (self._plain(normal[-1]) if body is not normal else [])
+    def _encode(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        lower = text.lower()
+        # Latin letters need no search for special tokens or pieces.
+        if lower.isalpha() and (lower.isascii() or max(lower) < "ɐ"):
+            letters = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.letters)
+            ids = [t.id for t in self.model.tokenize(letters)]
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self, words: list[bytes]) -> None:
-        normalize = self.tokenizer.normalizer.normalize_str
-        normal = normalize(b" ".join(words).decode()).split(" ")
-        if len(normal) != len(words):  # a word holds other white space
-            normal = [normalize(w.decode()) for w in words]
-        for word, text in zip(words, normal):
-            self.words[word] = ids = self._encode(word, text)
-            self.size += len(word) + len(ids) + 150
-
-    def __call__(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         if self.size > CACHE_BYTES:
-            self.words.clear()
+            self.pieces.clear()
             self.size = 0
-        known = self.words
-        if new := [w for w in set(words) if w not in known]:
-            self._learn(new)
-        return b"".join(map(known.__getitem__, words))
+        known = self.pieces
+        for piece in pieces:
+            if piece not in known:
+                known[piece] = ids = self._encode(piece)
+                self.size += len(piece) + len(ids) + 150
+        return [known[piece] for piece in pieces]
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a null is empty."""
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+        start = 0
+        while start < len(texts):
+            done = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, done + TEXT_BYTES, "right")))
+            text = b"".join([*texts[start:stop].to_pylist(), b" "])
+            pieces, before = cut_pieces(text, np.append(0, sizes[start:stop] - done))
+            coded = pieces.dictionary_encode()
+            known = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+            ids = pa.array(known, pa.large_binary()).take(coded.indices)
+            ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy()))[before]
+            data = memoryview(ids.buffers()[2] or b"")
+            for a, b in zip(ends, ends[1:]):
+                yield bytes(data[a:b])
+            start = stop
 
 
 def closest_filling(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -203,9 +264,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
         encode, first = _encoders[key], TaskContext.get().partitionId() << 40
         doc_ids, ids, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text_ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 doc_ids.append(doc_id)
-                ids.append(encode(text.as_py()) + end)
+                ids.append(text_ids + end)
                 size += len(ids[-1]) // 4
                 if size >= GROUP_TOKENS:
                     packed = pack(doc_ids, ids, first)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,6 +54,32 @@ def test_pieces_cover_everything_without_padding(lengths):
     assert len(short) == (sum(lengths) % 64).bit_count()
 
 
+def ids_of(texts, tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encode = packing.TokenIds(f.read())
+    return [np.frombuffer(x, "<u4").tolist() for x in encode(pa.array(texts, pa.string()))], encode
+
+
+def test_ids_equal_the_library(tokenizer_file, monkeypatch):
+    # Made up for the test: every sign beside letters, marks and digits, and random mixes of unusual ones.
+    rng = random.Random(3)
+    signs = [chr(i) for i in [*range(0x600), *range(0x2000, 0x2100)]]
+    parts = [*"aAbZ ÉßÿŸ×÷İıłŁ'<|>.,!?-_09 \t\n\x1c\x85\xa0’中\u0301", "<|endoftext|>", "'s", "'LL", " ", " "]
+    texts = [f"{c} a{c} {c}b A{c}B, {c}. .{c} {c}{c}1" for c in signs] + [
+        "".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000)]
+    library = Tokenizer.from_file(tokenizer_file)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids_of(texts, tokenizer_file)[0] == expected
+    monkeypatch.setattr(packing, "TEXT_BYTES", 100)
+    assert ids_of(texts, tokenizer_file)[0] == expected
+
+
+def test_words_with_the_same_letters_are_encoded_once(tokenizer_file):
+    ids, encode = ids_of(["Word word. (WORD), word7", None, "7word!?"], tokenizer_file)
+    assert set(encode.pieces) == {b"word", b".", b"(", b"),", b"7", b"!?"}
+    assert ids[1] == []
+
+
 def test_packed_documents(spark, tokenizer_file):
     texts = [*ODD_TEXTS, *ODD_TEXTS[3:5]]
     docs = spark.createDataFrame([(i if i else None, t, 1) for i, t in enumerate(texts)],
