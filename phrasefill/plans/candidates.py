@@ -36,10 +36,17 @@ def totals_over_n(totals: DataFrame) -> DataFrame:
     return totals
 
 
+def usable_totals(totals: DataFrame) -> DataFrame:
+    """The totals that sentences are joined with: letters-only n-grams, ``ngram, freq``."""
+    return filter_alpha_ngrams(totals_over_n(totals))
+
+
 def joined_postings(sentences: DataFrame, totals: DataFrame) -> DataFrame:
     """Postings of n-grams that are counted, letters-only and in a sentence. Most n-grams of a
-    sentence are in no book count and are dropped before they are shuffled."""
-    alpha = filter_alpha_ngrams(totals_over_n(totals))
+    sentence are in no book count and are dropped before they are shuffled.
+
+    ``totals`` are read twice, so a saved table spares counting the records again."""
+    alpha = usable_totals(totals)
     found = maybe_among(explode_ngrams(tokenize_sentences(sentences)), "ngram", alpha)
     return join_counts_postings(distinct_postings(found), alpha)
 

@@ -18,7 +18,7 @@ from phrasefill.operators import (accuracy, candidates, contexts, counts, covera
                                   pages, patterns, scoring, sentences, sketches, smoothing, spelling, store, variety)
 from phrasefill.operators.prefilter import maybe_among
 from phrasefill.plans import extend, growth, takedown
-from phrasefill.plans.candidates import build_candidates, joined_postings, write_scores
+from phrasefill.plans.candidates import build_candidates, joined_postings, usable_totals, write_scores
 from phrasefill.plans.counts import run_ngram_count_ingestion
 from phrasefill.plans.point_lookup import look_up_phrases, write_scored_sentence_store
 from phrasefill.plans.refresh import run_full_index_refresh
@@ -490,13 +490,15 @@ def _scored_sentences(spark, d, out: str, ids: DataFrame | None = None) -> DataF
     the sentence table is already partitioned by id, so the restriction is
     cheap and the n-gram fan-out is skipped for every other sentence. The
     parsed sentences are written first, so the scores and the text come from
-    one read of the export."""
+    one read of the export; so are the totals, which the scores read twice."""
     sents = _sentences(spark, d)
     if ids is not None:
         sents = sents.join(ids.select("sentence_id").distinct(), "sentence_id", "left_semi")
     sents.write.parquet(f"{out}/sentences")
     sents = spark.read.parquet(f"{out}/sentences")
-    scores = scoring.score_sentences(scoring.weight_postings(joined_postings(sents, _totals(spark, d))))
+    usable_totals(_totals(spark, d)).write.parquet(f"{out}/totals")
+    totals = spark.read.parquet(f"{out}/totals")
+    scores = scoring.score_sentences(scoring.weight_postings(joined_postings(sents, totals)))
     (sents.join(scores.select("sentence_id", scoring.ranking_score().alias("score_e12")), "sentence_id", "left")
      .select("sentence_id", "sentence", "score_e12").write.parquet(f"{out}/scored"))
     return spark.read.parquet(f"{out}/scored")
