text_blank_accuracy: count the words a store does not offer together

Symptom: The query shuffled more than six times the size of its input.
Evidence: Half of it came from one count, which kept every different hidden word apart (5.4 million groups), although only a key's ten best candidates matter.
Fix: A bitmap of fixed size marks the words that may be among a key's best; the others become null before the count, so each key has few groups. The exact join still decides.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2642 -> 2355 s, shuffle 6.33 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 127 -> 122 s, peak JVM execution memory of a task 814 -> 579 MB; at 6 GB of input CPU 17050 -> 12015 s, shuffle 34.64 -> 20.67 GB, spill 11.59 -> 0.00 GB, read 6.53 -> 6.55 GB, longest task 1072 -> 686 s, peak JVM execution memory of a task 1116 -> 823 MB; with hot keys, at 1 GB of input CPU 2730 -> 2260 s, shuffle 6.33 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 139 -> 120 s, peak JVM execution memory of a task 814 -> 579 MB.

@@ -4,7 +4,7 @@ Every word of every n-gram of a text is hidden in turn and looked up under the
 rest. The store answers few of these blanks, so the others are dropped before
 they are shuffled and only their number is kept. Only the best ten candidates
 of a key matter, and they are found with a limit per task, so no task ranks a
-whole key.
+whole key. Hidden words that are not among them are counted together.
 """
 
 from __future__ import annotations
@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from phrasefill.operators.candidates import expand_candidates
 from phrasefill.operators.ngrams import explode_ngrams
-from phrasefill.operators.prefilter import maybe_among
+from phrasefill.operators.prefilter import maybe_among, null_unless_among
 
 TOP_K = 10
 
 
 def answered_blanks(windows: DataFrame, top: DataFrame) -> DataFrame:
     """``n, blank_pos, query_key, candidate, blanks, ranked``: the blanks under stored keys, equal ones
-    counted, with the key's candidates in order of rank."""
+    counted, with the key's candidates in order of rank. ``candidate`` is null for most words not in ``top``."""
     packed = top.groupBy("query_key").agg(F.array_sort(F.collect_list(F.struct("rank", "candidate"))).alias("ranked"))
     hidden = expand_candidates(windows.select("n", "ngram")).select("n", "blank_pos", "query_key", "candidate")
-    counted = maybe_among(hidden, "query_key", top.where("rank = 1")).groupBy(*hidden.columns).agg(
+    stored = maybe_among(hidden, "query_key", top.where("rank = 1"))
+    counted = null_unless_among(stored, "query_key", "candidate", top).groupBy(*hidden.columns).agg(
         F.count("*").alias("blanks"))
     return counted.join(packed.withColumn("ranked", F.col("ranked.candidate")).hint("merge"), "query_key")
 

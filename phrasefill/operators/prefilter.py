@@ -1,4 +1,4 @@
-"""Dropping rows whose key is surely not in a table, before they are shuffled.
+"""Dropping rows or values whose key is surely not in a table, before they are shuffled.
 
 Most n-grams of a text are in no book count and most of its blanks in no store,
 so a join would move many rows only to drop them. A bitmap with one bit per
@@ -37,3 +37,14 @@ def maybe_among(rows: DataFrame, key: str, keys: DataFrame, keys_column: str | N
     placed = rows.select("*", block.alias("_block"), bit.alias("_bit"))
     found = F.getbit(F.get("_words", F.shiftright("_bit", 6).cast("int")), F.col("_bit").bitwiseAND(F.lit(63)).cast("int"))
     return placed.join(F.broadcast(bitmap), "_block").where(found == 1).select(*rows.columns)
+
+
+def null_unless_among(rows: DataFrame, key: str, column: str, keys: DataFrame) -> DataFrame:
+    """All ``rows``, with null in ``column`` for most of those whose ``key`` and ``column`` are in no row of ``keys``."""
+    pair = F.struct(key, column).alias("_pair")
+    bitmap = key_bitmap(keys.select(pair), "_pair").select(F.col("block").alias("_block"), F.col("words").alias("_words"))
+    block, bit = _place("_pair")
+    placed = rows.select("*", pair).select(*rows.columns, block.alias("_block"), bit.alias("_bit"))
+    found = F.getbit(F.get("_words", F.shiftright("_bit", 6).cast("int")), F.col("_bit").bitwiseAND(F.lit(63)).cast("int"))
+    return placed.join(F.broadcast(bitmap), "_block", "left").withColumn(
+        column, F.when(found == 1, F.col(column))).select(*rows.columns)
