@@ -50,20 +50,25 @@ def _change_cells(spark: SparkSession, root: str, tag: str) -> None:
     postings = spark.read.parquet(*[f"{path}/postings" for t, path in versions.items() if t.startswith("batch=")])
     removed = spark.read.parquet(*[f"{path}/ids" for path in removals.values()])
 
-    (postings.join(spark.read.parquet(f"{removals[tag]}/ids"), "sentence_id", "left_semi")
-     .select("ngram").distinct().write.parquet(f"{attempt}/ngrams"))
-    touched = spark.read.parquet(f"{attempt}/ngrams")
+    # Where an n-gram with a '_' word goes, another such n-gram may get its cell, so one reading
+    # finds the n-grams of the leaving sentences and those with a '_' that stay.
+    leaving = spark.read.parquet(f"{removals[tag]}/ids").withColumn("leaves", F.lit(True))
+    may_follow = F.col("ngram").contains(BLANK_TOKEN) & F.array_contains(F.split("ngram", r"\s+"), BLANK_TOKEN)
+    gone = removed.distinct().join(leaving, "sentence_id", "left").withColumn("gone", F.lit(True))
+    (postings.join(gone, "sentence_id", "left").where(F.col("leaves") | may_follow)
+     .groupBy("ngram", "freq").agg(F.max("leaves").alias("touched"), F.max(F.col("gone").isNull()).alias("stays"))
+     .write.parquet(f"{attempt}/ngrams"))
+    found = spark.read.parquet(f"{attempt}/ngrams")
+    touched = found.where("touched").select("ngram")
     keys = expand_candidates(touched).select("query_key", F.col("candidate").alias("qualifier"), "ngram")
     changed = (newest_cells(spark, list(versions.values()), keys, ("ngram", "n_ids")).select(*CELL, "old.ngram", "old.n_ids")
                .join(keys, [*CELL, "ngram"], "left_semi").select(*CELL, F.col("n_ids").alias("n_before")))
 
-    # Where an n-gram with a '_' word goes, another such n-gram may get its cell.
-    may_follow = F.array_contains(F.split("ngram", r"\s+"), BLANK_TOKEN)
-    (postings.join(touched.withColumn("touched", F.lit(True)), "ngram", "left")
-     .where(F.col("touched") | may_follow).drop("touched")
+    # Saved before the lists are made, so that a common n-gram's postings can be split over tasks.
+    (postings.join(found.select("ngram"), "ngram", "left_semi")
      .join(removed, "sentence_id", "left_anti").write.parquet(f"{attempt}/remaining"))
     remaining = spark.read.parquet(f"{attempt}/remaining")
-    cells = unwritten_cells(joined_ngrams(remaining), CANDIDATE_BUCKETS, remaining, keep=("ngram",)).select(
+    cells = unwritten_cells(joined_ngrams(remaining), CANDIDATE_BUCKETS, found.where("stays"), keep=("ngram",)).select(
         *CELL, "ngram", "freq", "n_ids", "sentence_ids")
     new = add_salt(changed.join(cells, CELL, "left"), "query_key", CANDIDATE_BUCKETS).withColumns({
         "family": F.lit(FAMILY), "n_ids": F.coalesce("n_ids", F.lit(0)), "n_new": F.lit(0)})

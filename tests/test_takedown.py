@@ -69,6 +69,16 @@ def test_no_sentence_removed(spark, totals, tmp_path):
     assert cells(extend.current_cells(spark, str(tmp_path))) == one_build(spark, totals, ROWS)
 
 
+def test_ngrams_with_a_blank_word_come_from_a_short_table(spark, totals, tmp_path, monkeypatch):
+    extend.add_sentences(spark, str(tmp_path), table(spark, ROWS), totals, "0")
+    counted, make = [], takedown.unwritten_cells
+    monkeypatch.setattr(takedown, "unwritten_cells", lambda ngrams, buckets, few, **kw: counted.append(few) or make(
+        ngrams, buckets, few, **kw))
+    takedown.remove_sentences(spark, str(tmp_path), table(spark, ROWS[3:4]), "owner")  # the only one with 'b _'
+    assert {r["ngram"] for r in counted[0].collect()} == {"a _", "_ a", "_ _", "_ b"}
+    assert all("/ngrams/" in file for file in counted[0].inputFiles())
+
+
 def test_cells_are_found_without_their_values(spark, totals, tmp_path):
     written = extend.add_sentences(spark, str(tmp_path), table(spark, ROWS), totals, "0")
     paths = list(extend.batches(spark, str(tmp_path), "cells").values())
